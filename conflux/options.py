@@ -23,6 +23,16 @@ DELIMITER_PRESETS = {
 # is enclosed in double quotes and an inner quote is doubled.
 RFC4180_OPTIONS = {"quote": '"', "escape": '"'}
 
+# Delimited text that reads back exactly as written: NULL is written as \N so
+# that an empty string stays an empty string, spaces are kept, and quoted
+# fields may span lines (which makes such files unsplittable, so it is opt-in).
+LOSSLESS_CSV_OPTIONS = {
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+}
+
 # Writing text formats keeps timestamps to the microsecond.
 TEXT_TIMESTAMP_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

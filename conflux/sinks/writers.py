@@ -23,6 +23,9 @@ Sink config keys:
     Catalog table name; with ``options.path`` the table is stored there.
 ``connection``, ``database_type``
     Named database connection for ``jdbc``; its vendor must match its URL.
+``batch_size``, ``parallelism``
+    Rows per database batch, and the number of tasks writing (a round-robin
+    repartition; Spark's ``numPartitions`` option still caps connections).
 
 Several sinks get the same rows: the result is materialised once into the
 shared checkpoint folder before the first write, so a lost executor or a
@@ -112,6 +115,9 @@ def _writer(df: DataFrame, sink: dict, connections=None):
         options.setdefault("timestampFormat", TEXT_TIMESTAMP_OPTIONS["timestampFormat"])
     if kind == "jdbc":
         options = jdbc_sink_options(sink, connections)
+    if sink.get("parallelism"):
+        # Spread the write over this many tasks (a database sink's concurrent connections).
+        df = df.repartition(int(sink["parallelism"]))
     fmt = "parquet" if kind in CATALOG_TYPES else kind
     if kind in CATALOG_TYPES and sink.get("format"):
         fmt = sink["format"]
