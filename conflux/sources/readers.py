@@ -22,6 +22,18 @@ Source config keys (all optional except ``type``):
 ``path``, ``url``, ``table``, ``user``, ``password``
     The flat spelling: a csv source given a flat ``path`` reads with a header
     and inferred types; a flat jdbc source names its table directly.
+``files`` (type ``delivered_files``)
+    A manifest of delimited files with per-file ``preset`` and ``header``.
+``drop_header_repeats``
+    For csv with a header: also drop later lines that repeat the header.
+``infer``
+    ``basic`` for csv: read text, then type columns as bigint, double,
+    boolean or text in one aggregate pass (dates stay text).
+``allow_missing``
+    With a schema: a path glob that matches nothing gives an empty table.
+``column_case``
+    ``lower`` or ``upper``: rename columns, for databases that upper-case
+    unquoted identifiers.
 """
 
 from __future__ import annotations
@@ -52,7 +64,13 @@ def _read_file_like(spark: SparkSession, source: dict, fmt: str, options: dict)
     reader = _schema(spark.read.format(fmt), source).options(**options)
     if path is None:
         return reader.load()
-    return reader.load(path)
+    try:
+        return reader.load(path)
+    except Exception as exc:
+        # A landing-zone glob that matches no file yet is an empty source, given a schema.
+        if source.get("allow_missing") and source.get("schema") is not None and "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], source["schema"])
+        raise
 
 
 def _read_csv(spark: SparkSession, source: dict) -> DataFrame:
@@ -104,9 +122,22 @@ def _read_jdbc(spark: SparkSession, source: dict, connections=None) -> DataFrame
     return _schema(spark.read.format("jdbc"), source).options(**options).load()
 
 
+def _sql_in_database(spark: SparkSession, sql: str, database: str | None) -> DataFrame:
+    """Analyse ``sql`` with ``database`` as the current database, then restore it."""
+    if database is None:
+        return spark.sql(sql)
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+
+
 def _read_catalog(spark: SparkSession, source: dict) -> DataFrame:
     if source.get("sql") is not None:
-        return spark.sql(source["sql"])
+        options = source.get("options") or {}
+        return _sql_in_database(spark, source["sql"], options.get("database", source.get("database")))
     options = source.get("options") or {}
     table = options.get("table", source.get("table"))
     database = options.get("database", source.get("database"))
@@ -125,7 +156,16 @@ def _read_one(spark: SparkSession, source: dict, connections=None) -> DataFrame:
     if kind == "spark_sql":
         if source.get("sql") is None:
             raise ConfigError("a spark_sql source needs sql")
-        return spark.sql(source["sql"])
+        options = source.get("options") or {}
+        return _sql_in_database(spark, source["sql"], options.get("database", source.get("database")))
+    if kind == "delivered_files":
+        from conflux.sources.files import read_delivered_files
+
+        df = read_delivered_files(
+            spark, source["files"], schema=source.get("schema"), options=source.get("options"),
+            tag_preset=source.get("tag_preset", False),
+        )
+        return _apply_source_sql(spark, df, source)
     if kind in CATALOG_TYPES:
         return _read_catalog(spark, source)
     if kind == "jdbc":
@@ -145,17 +185,53 @@ def _read_one(spark: SparkSession, source: dict, connections=None) -> DataFrame:
         if source.get("path") is not None:
             options.setdefault("path", source["path"])
         df = _read_file_like(spark, source, kind, options)
-    if source.get("sql") is not None:
-        view = source.get("name", "df")
-        df.createOrReplaceTempView(view)
-        df = spark.sql(source["sql"])
+    if kind == "csv" and source.get("drop_header_repeats"):
+        df = _drop_header_repeats(df)
+    if kind == "csv" and source.get("infer") == "basic":
+        from conflux.sources.infer import infer_types
+
+        df = infer_types(df)
+    return _apply_source_sql(spark, df, source)
+
+
+def _apply_source_sql(spark: SparkSession, df: DataFrame, source: dict) -> DataFrame:
+    """A file source's own query, run over the file visible under the source's name."""
+    if source.get("sql") is None:
+        return df
+    from conflux.operators.steps import ViewScope
+
+    scope = ViewScope(spark)
+    try:
+        scope.register(source.get("name", "df"), df)
+        return spark.sql(source["sql"])
+    finally:
+        scope.close()
+
+
+def _drop_header_repeats(df: DataFrame) -> DataFrame:
+    """Drop rows that repeat the header line: text columns equal their names, typed ones NULL."""
+    from pyspark.sql import functions as F
+
+    cond = F.lit(True)
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        cond = cond & (F.coalesce(c == F.lit(f.name), F.lit(False)) if f.dataType.simpleString() == "string" else c.isNull())
+    return df.filter(~cond)
+
+
+def _finish(df: DataFrame, source: dict) -> DataFrame:
+    case = source.get("column_case")
+    if case == "lower":
+        df = df.toDF(*[c.lower() for c in df.columns])
+    elif case == "upper":
+        df = df.toDF(*[c.upper() for c in df.columns])
     return df
 
 
 def read_source(spark: SparkSession, source: dict, *, job: str | None = None, connections=None) -> DataFrame:
     """Read one source. Failures name the job and the source, never its options."""
     try:
-        return _read_one(spark, source, connections)
+        return _finish(_read_one(spark, source, connections), source)
     except ConfigError:
         raise
     except Exception as exc:  # the reader's own error, with secrets removed

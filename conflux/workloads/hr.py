@@ -429,3 +429,44 @@ WHERE name IS NOT NULL ORDER BY n_chars DESC, record_id LIMIT 10
 
 ID_HISTORY_WINDOW_DUCKDB_SQL = ID_HISTORY_WINDOW_SQL
 DEPARTMENT_TOTALS_DUCKDB_SQL = DEPARTMENT_TOTALS_SQL
+
+
+# ------------------------------------------------------- load with quarantine
+
+
+def employee_load_with_quarantine(spark: SparkSession, tables_dir: str, valid_path: str | None = None,
+                                  rejects_path: str | None = None, audit: dict | None = None) -> DataFrame:
+    """Validate, write valid rows by department and rejects apart, and append reconciled audit rows.
+
+    Validation is one projection; both writes read the same deterministic
+    plan. The audit counts rows read, valid and rejected rows, and what each
+    sink reads back, in one Spark job; read equals valid plus rejected and
+    each sink equals its validate count.
+    """
+    from conflux.plans.audit import audit_rows
+    from conflux.session import scratch_path
+    from conflux.sinks.writers import read_back, write_sink
+
+    raw = _raw(spark, tables_dir)
+    checked = V.check(raw, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"], raw_prefix="raw_")
+    valid = V.valid_rows(checked, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"])
+    rejects = V.reject_rows(checked, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"])
+    valid_sink = {"name": "valid_parquet", "type": "parquet", "partition_by": ["department"],
+                  "options": {"path": valid_path or scratch_path(spark, "employees-valid")}}
+    rejects_sink = {"name": "rejects_json", "type": "json", "options": {"path": rejects_path or scratch_path(spark, "employees-rejected")}}
+    write_sink(valid, valid_sink)
+    write_sink(rejects, rejects_sink)
+    rows = audit_rows(
+        spark,
+        "employee_load",
+        [
+            ("load", "employee_raw", raw),
+            ("validate", "valid", checked.filter(F.col("valid"))),
+            ("validate", "rejected", checked.filter(~F.col("valid"))),
+            ("write", "valid_parquet", read_back(spark, valid_sink)),
+            ("write", "rejects_json", read_back(spark, rejects_sink)),
+        ],
+    )
+    audit = audit or {"name": "audit", "type": "parquet", "options": {"path": scratch_path(spark, "employee-audit")}}
+    write_sink(rows, {**audit, "mode": "append"})
+    return rows.select("job", "stage", "name", "row_count")

@@ -79,3 +79,21 @@ def revenue_by_segment_from_tables(spark: SparkSession, customer_path: str, tabl
     out = scratch_path(spark, "revenue")
     back, _ = run_revenue_by_segment(spark, customer_path, table_path(tables_dir, "orders"), out)
     return back
+
+
+def profile_revenue_job(spark: SparkSession, customer_path: str, tables_dir: str) -> DataFrame:
+    """Row count and output columns of every step of the job, planned but not written."""
+    from conflux.operators.profile import profile
+    from conflux.plans.jobs import build_job
+
+    job = revenue_by_segment_job(customer_path, table_path(tables_dir, "orders"), {"type": "noop"})
+    built = build_job(spark, job, "revenue_by_segment")
+    return profile(built.steps)
+
+
+def audit_revenue_job(spark: SparkSession, customer_path: str, tables_dir: str, audit_path: str | None = None) -> DataFrame:
+    """Run the job as segment_revenue_job with an audit table; return the rows this run appended."""
+    audit = {"name": "audit", "type": "parquet", "options": {"path": audit_path or scratch_path(spark, "audit")}}
+    out = scratch_path(spark, "revenue")
+    _, run = run_revenue_by_segment(spark, customer_path, table_path(tables_dir, "orders"), out, audit=audit, name="segment_revenue_job")
+    return run.audit
