@@ -62,7 +62,7 @@ def count_rows(frames: dict, stage_of: dict | None = None) -> DataFrame:
 
 def preview(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
     """The first ``n`` rows in a stated order (a top-k, so no full sort is shuffled)."""
-    if order_by:
-        cols = [order_by] if isinstance(order_by, (str, Column)) else list(order_by)
-        return df.orderBy(*cols).limit(n)
-    return df.limit(n)
+    if order_by is None:
+        return df.limit(n)
+    cols = [order_by] if isinstance(order_by, (str, Column)) else list(order_by)
+    return df.orderBy(*cols).limit(n) if cols else df.limit(n)
