@@ -29,19 +29,24 @@ def _java_regex_escape(ch: str) -> str:
 
 
 def field_pattern(delimiter: str) -> str:
-    """Regular expression whose group 1 is each successive field of a line."""
+    """Regular expression whose group 1 is each field of a line that has the delimiter prepended.
+
+    Every match starts with the delimiter, so no match is empty and an empty
+    first field is not skipped.
+    """
     d = _java_regex_escape(delimiter)
-    return f'(?:^|{d})("(?:[^"]|"")*"|[^{d}]*)'
+    return f'{d}("(?:[^"]|"")*"|[^{d}]*)'
 
 
 def split_fields(line: Column, delimiter: str) -> Column:
     """array<string> of the RFC 4180 fields of ``line``."""
-    raw = F.regexp_extract_all(line, F.lit(field_pattern(delimiter)), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field_pattern(delimiter)), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-        return F.when(f == F.lit(""), F.lit(None).cast("string")).when(quoted, inner).otherwise(f)
+        value = F.when(quoted, inner).otherwise(f)
+        return F.when(value == F.lit(""), F.lit(None).cast("string")).otherwise(value)
 
     return F.transform(raw, unquote)
 
