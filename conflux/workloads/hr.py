@@ -294,7 +294,31 @@ def sql_subquery_cte(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sql_over_tables(spark, tables_dir, ["employee_raw"], TOP_SALARY_PER_DEPARTMENT_SQL, "top_salary")
 
 
+# Record ids per slice among changes without a time, and where those slices start (before any hour).
+ID_BLOCK = 100_000
+NO_TIME_SLICES = -(1 << 60)
+
+
 def sql_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row number, previous salary and id size per employee id by change time.
+
+    Same result as ``ID_HISTORY_WINDOW_SQL``, computed so that an id carried
+    by a large share of rows is split over several tasks.
+    """
+    from conflux.operators.ranking import ordered_positions
+
+    rows = _raw(spark, tables_dir).filter(F.col("employee_id").isNotNull()).select("record_id", "employee_id", "updated_at", "salary")
+    # Slices follow the ordering: hours since 1970 of the change; rows without a change time
+    # come first, in blocks of record ids.
+    hours = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("updated_at"))
+    split_by = [F.coalesce(hours, F.lit(NO_TIME_SLICES) + F.floor(F.col("record_id") / F.lit(ID_BLOCK)))]
+    out = ordered_positions(rows, "employee_id", ["updated_at", "record_id"], "salary", split_by,
+                            rn="rn", prev="prev_salary", size="n_in_id")
+    return out.select("record_id", "employee_id", "rn", "prev_salary", "n_in_id")
+
+
+def sql_window_single_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same result with Spark's window operator: one task per employee id."""
     return sql_over_tables(spark, tables_dir, ["employee_raw"], ID_HISTORY_WINDOW_SQL, "id_history")
 
 
