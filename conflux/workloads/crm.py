@@ -6,11 +6,14 @@ their preset and header flag in ``landing_files``; API change files as
 directly (see :mod:`conflux.sources.delimited`), so each file keeps its own
 preset and line numbers, all in one pass. Per-customer results take the
 latest version with one aggregate, which is safe for a customer that
-appears in many files.
+appears in many files. Where one parse feeds two sinks, the checked rows
+are persisted (memory, then disk) for the two writes; a lost copy is
+recomputed from the same deterministic plan.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from conflux.functions import paths as P
 from conflux.functions.validation import parse_date
 from conflux.operators.latest import latest_per_key, merge_latest
 from conflux.plans.audit import audit_rows
-from conflux.session import read_table, scratch_path
+from conflux.session import read_table, scratch_path, spread
 from conflux.sinks.writers import read_back, write_sink
 from conflux.sources.delimited import check_presets, parse_landed_lines
 
@@ -55,7 +58,7 @@ def typed_extract_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     signup_date ``yyyy-MM-dd``, active true or false in any case. Empty
     fields are NULL and acceptable. Typed values are NULL on rejected lines.
     """
-    parsed = parse_landed_lines(lines, manifest, CUSTOMER_FIELDS)
+    parsed = parse_landed_lines(spread(lines), manifest, CUSTOMER_FIELDS)
     balance = F.when(F.col("balance").rlike(AMOUNT_PATTERN), F.col("balance").try_cast("decimal(18,2)"))
     signup = parse_date(F.col("signup_date"))
     active_text = F.lower(F.col("active"))
@@ -85,9 +88,12 @@ def quarantine_extracts(spark: SparkSession, tables_dir: str, target: dict, reje
     """Load typed extract lines to ``target`` and raw rejected lines to ``rejects``; return the status per line."""
     manifest = extract_manifest(spark, tables_dir).select("file_id", "preset", "header")
     check_presets(manifest)
-    typed = typed_extract_lines(_t(spark, tables_dir, "customer_lines"), manifest)
-    write_sink(typed.filter(F.col("status") == "loaded").select("file_id", "line_no", *CUSTOMER_FIELDS), target)
-    write_sink(typed.filter(F.col("status") == "rejected").select("file_id", "line_no", "line"), rejects)
+    typed = typed_extract_lines(_t(spark, tables_dir, "customer_lines"), manifest).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_sink(typed.filter(F.col("status") == "loaded").select("file_id", "line_no", *CUSTOMER_FIELDS), target)
+        write_sink(typed.filter(F.col("status") == "rejected").select("file_id", "line_no", "line"), rejects)
+    finally:
+        typed.unpersist()
     loaded = read_back(spark, target).select("file_id", "line_no", F.lit("loaded").alias("status"))
     rejected = read_back(spark, rejects).select("file_id", "line_no", F.lit("rejected").alias("status"))
     return loaded.unionByName(rejected)
@@ -136,7 +142,7 @@ def customer_extracts_to_lake(spark: SparkSession, tables_dir: str, audit: dict
         "file_id", "preset", "header", P.path_date(F.col("file_name")).alias("extract_date")
     )
     check_presets(kept)
-    typed = typed_extract_lines(_t(spark, tables_dir, "customer_lines"), kept)
+    typed = typed_extract_lines(_t(spark, tables_dir, "customer_lines"), kept).persist(StorageLevel.MEMORY_AND_DISK)
     lake = {"name": "lake", "type": "parquet", "partition_by": ["extract_date"], "options": {"path": scratch_path(spark, "customer-lake")}}
     rejects = {"name": "rejects", "type": "json", "options": {"path": scratch_path(spark, "customer-lake-rejects")}}
     loaded = typed.filter(F.col("status") == "loaded").select("file_id", "extract_date", *CUSTOMER_FIELDS)
@@ -150,6 +156,7 @@ def customer_extracts_to_lake(spark: SparkSession, tables_dir: str, audit: dict
             [("read", "customer_lines", typed), ("load", "lake", back), ("reject", "rejects", read_back(spark, rejects))],
         )
         write_sink(rows, {**audit, "mode": "append"})
+    typed.unpersist()
     return back.select("file_id", "extract_date", *CUSTOMER_FIELDS)
 
 
@@ -207,16 +214,23 @@ def typed_json_columns(v: Column) -> list:
 
 
 def customer_json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed change lines to the target, raw rejected lines to a reject sink; status per line."""
+    """Typed change lines to the target, raw rejected lines to a reject sink; status per line.
+
+    Each line is parsed once: the checked lines (status and typed fields in
+    one projection) are persisted for the two writes, since filtering them
+    directly would make Spark re-parse the JSON inside each filter.
+    """
     lines = _t(spark, tables_dir, "customer_json_lines").join(api_manifest(spark, tables_dir), "file_id", "left_semi")
-    checked = json_line_status(lines)
+    checked = json_line_status(spread(lines)).select(
+        "file_id", "line_no", "line", "status", *typed_json_columns(F.col("__v"))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     target = {"name": "changes", "type": "parquet", "options": {"path": scratch_path(spark, "changes-loaded")}}
     rejects = {"name": "rejects", "type": "parquet", "options": {"path": scratch_path(spark, "changes-rejected")}}
-    write_sink(
-        checked.filter(F.col("status") == "loaded").select("file_id", "line_no", *typed_json_columns(F.col("__v"))),
-        target,
-    )
-    write_sink(checked.filter(F.col("status") == "rejected").select("file_id", "line_no", "line"), rejects)
+    try:
+        write_sink(checked.filter(F.col("status") == "loaded").drop("line", "status"), target)
+        write_sink(checked.filter(F.col("status") == "rejected").select("file_id", "line_no", "line"), rejects)
+    finally:
+        checked.unpersist()
     loaded = read_back(spark, target).select("file_id", "line_no", F.lit("loaded").alias("status"))
     rejected = read_back(spark, rejects).select("file_id", "line_no", F.lit("rejected").alias("status"))
     return loaded.unionByName(rejected)
@@ -263,7 +277,7 @@ def upsert_customers(current: DataFrame | None, changes: DataFrame) -> DataFrame
 
 def customer_upsert_from_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the API change feed into a current customer table and read it back."""
-    changes = api_changes(_t(spark, tables_dir, "customer_json_lines"))
+    changes = api_changes(spread(_t(spark, tables_dir, "customer_json_lines")))
     sink = {"name": "customer_current", "type": "parquet", "options": {"path": scratch_path(spark, "api-current")}}
     write_sink(upsert_customers(None, changes), sink)
     return read_back(spark, sink).select(*UPSERT_COLUMNS)
@@ -271,7 +285,7 @@ def customer_upsert_from_api(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per tag of each change object, with its position, customer id and city."""
-    lines = _t(spark, tables_dir, "customer_json_lines")
+    lines = spread(_t(spark, tables_dir, "customer_json_lines"))
     v = J.parse_line(F.col("line"))
     staged = lines.withColumn("__v", v).filter(J.is_object(F.col("__v")))
     vv = F.col("__v")

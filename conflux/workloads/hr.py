@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conflux.functions import validation as V
-from conflux.session import read_table
+from conflux.session import read_table, spread
 from conflux.workloads.common import sql_over_tables
 
 EMPLOYEE_TEXT_FIELDS = ("name", "email", "date_of_birth", "salary", "department", "elected_benefits")
@@ -30,7 +30,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_employees(raw: DataFrame) -> DataFrame:
     """record_id, valid, errors and the seven typed fields (NULL on rejected rows)."""
-    return V.validate(raw, V.EMPLOYEE, keep=["record_id"])
+    return V.validate(spread(raw), V.EMPLOYEE, keep=["record_id"])
 
 
 def employee_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,46 +187,45 @@ def shared_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: rows, nulls, empties, approximate distinct count and text lengths.
 
-    One aggregate over the table computes every statistic of every column
-    (partial aggregates per task, HyperLogLog++ sketches for distinct
-    counts), then the single result row is unpivoted into one row per
-    column, in table order.
+    Each row is unpivoted into one ``(position, value as text)`` pair per
+    column and grouped by position: partial aggregates per task, one
+    HyperLogLog++ sketch per column (relative error ``rsd``), and one small
+    row per column reaches the final aggregate. Text lengths count code
+    points; empties count text that is empty after trimming spaces.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    text_cols = []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        is_text = f.dataType.simpleString() == "string"
-        text_cols.append(is_text)
-        aggs.append(F.count(F.when(c.isNull(), F.lit(1))).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
-        if is_text:
-            aggs.append(F.count(F.when(F.trim(c) == F.lit(""), F.lit(1))).alias(f"e{i}"))
-            aggs.append(F.min(F.char_length(c)).alias(f"mn{i}"))
-            aggs.append(F.max(F.char_length(c)).alias(f"mx{i}"))
-    stats = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(df.schema.fields):
-        is_text = text_cols[i]
-        rows.append(
-            F.struct(
-                F.lit(i + 1).alias("position"),
-                F.lit(f.name).alias("column_name"),
-                F.col("__rows").alias("rows"),
-                F.col(f"n{i}").alias("nulls"),
-                (F.col(f"e{i}") if is_text else F.lit(0).cast("bigint")).alias("empties"),
-                F.col(f"d{i}").alias("distinct_approx"),
-                (F.col(f"mn{i}") if is_text else F.lit(None).cast("int")).alias("min_len"),
-                (F.col(f"mx{i}") if is_text else F.lit(None).cast("int")).alias("max_len"),
+    fields = df.schema.fields
+    names = F.array(*[F.lit(f.name) for f in fields])
+    pairs = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("position"),
+                        F.col(f"`{f.name}`").cast("string").alias("value"),
+                        F.lit(f.dataType.simpleString() == "string").alias("is_text"),
+                    )
+                    for i, f in enumerate(fields)
+                ]
             )
         )
-    return stats.select(F.inline(F.array(*rows))).select(
-        "column_name", "rows", "nulls", "empties", "distinct_approx", "min_len", "max_len"
+    )
+    text = F.when(F.col("is_text"), F.col("value"))
+    stats = pairs.groupBy("position").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),
+        F.count(F.when(F.trim(text) == F.lit(""), 1)).alias("empties"),
+        F.approx_count_distinct("value", rsd).alias("distinct_approx"),
+        F.min(F.char_length(text)).alias("min_len"),
+        F.max(F.char_length(text)).alias("max_len"),
+    )
+    return stats.orderBy("position").select(
+        F.element_at(names, F.col("position") + 1).alias("column_name"),
+        "rows", "nulls", "empties", "distinct_approx", "min_len", "max_len",
     )
 
 
 def column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return column_profile(_raw(spark, tables_dir))
+    return column_profile(spread(_raw(spark, tables_dir)))
 
 
 # ------------------------------------------------- SQL steps over employee_raw
@@ -471,8 +470,11 @@ def employee_load_with_quarantine(spark: SparkSession, tables_dir: str, valid_pa
     from conflux.session import scratch_path
     from conflux.sinks.writers import read_back, write_sink
 
+    from pyspark import StorageLevel
+
     raw = _raw(spark, tables_dir)
-    checked = V.check(raw, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"], raw_prefix="raw_")
+    checked = V.check(spread(raw), V.EMPLOYEE, keep=["record_id", "file_id", "line_no"], raw_prefix="raw_")
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     valid = V.valid_rows(checked, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"])
     rejects = V.reject_rows(checked, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"])
     valid_sink = {"name": "valid_parquet", "type": "parquet", "partition_by": ["department"],
@@ -493,4 +495,5 @@ def employee_load_with_quarantine(spark: SparkSession, tables_dir: str, valid_pa
     )
     audit = audit or {"name": "audit", "type": "parquet", "options": {"path": scratch_path(spark, "employee-audit")}}
     write_sink(rows, {**audit, "mode": "append"})
+    checked.unpersist()
     return rows.select("job", "stage", "name", "row_count")
