@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from conflux.errors import ConfigError
 from conflux.options import DELIMITER_PRESETS
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def _java_regex_escape(ch: str) -> str:

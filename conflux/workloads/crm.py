@@ -302,7 +302,7 @@ def sql_nested_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_tags(spark, tables_dir)
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------------- cross-check SQL (DuckDB dialect)
 
 CUSTOMER_TAGS_DUCKDB_SQL = """
 WITH p AS (

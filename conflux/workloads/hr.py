@@ -325,7 +325,7 @@ def sql_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sql_over_tables(spark, tables_dir, ["employee_raw"], DEPARTMENT_TOTALS_SQL, "department_totals")
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------------- cross-check SQL (DuckDB dialect)
 # Independent statements of what the jobs above return, used by the tests.
 
 _DUCKDB_UUID = "regexp_full_match(employee_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')"

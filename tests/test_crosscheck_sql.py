@@ -1,10 +1,10 @@
-"""Every job that has reference SQL returns exactly what DuckDB returns, on two table sets."""
+"""Every job that has cross-check SQL returns exactly what DuckDB returns, on two table sets."""
 
 import pytest
 
 from conflux.workloads import configured as C
 from conflux.workloads import crm, deliveries as D, hr as H
-from tests.reference import assert_same
+from tests.crosscheck import assert_same
 
 CASES = [
     (H.employee_validation, H.EMPLOYEE_VALIDATION_DUCKDB_SQL),
@@ -45,10 +45,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_crosscheck_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_tables(spark, odd, job, sql):
+def test_matches_crosscheck_sql_on_odd_tables(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)

@@ -14,6 +14,7 @@ RAW_SCHEMA = (
 
 
 def check_rows(spark, rows):
+    """Validate made-up employee records (names, emails and ids are invented for the test)."""
     df = spark.createDataFrame(rows, RAW_SCHEMA)
     return {r["record_id"]: r for r in V.validate(df, V.EMPLOYEE, keep=["record_id"]).collect()}
 
@@ -59,6 +60,7 @@ def test_number_and_boolean_spellings(spark):
 
 
 def test_email_is_matched_as_given(spark):
+    # Made-up addresses, some deliberately malformed.
     df = spark.createDataFrame(
         [(s,) for s in ["A.B@EXAMPLE.COM", "a..b@x.com", "a@x", "a@x.com ", "ü@x.com", "a+b@sub.x.org", None]], "s string"
     )
