@@ -55,6 +55,8 @@ class BuiltJob:
     sources: dict
     steps: dict
     context: JobContext
+    rejects: dict = field(default_factory=dict)
+    persisted: list = field(default_factory=list)
 
 
 @dataclass
@@ -98,6 +100,42 @@ def check_config(config) -> dict:
     return {"etl_config": etl_config, "etl_dags": dags}
 
 
+def _source_list(source) -> list:
+    if isinstance(source, dict):
+        return [source]
+    return list(source or [])
+
+
+def _quarantine_sources(spark: SparkSession, source, job: str):
+    """Read sources that have a reject sink: write malformed rows there, keep the rest.
+
+    Returns the source config with those sources replaced by their loaded
+    rows (type ``frame``), the reject frames by source name, and the parsed
+    frames to unpersist after the run.
+    """
+    from conflux.sinks.writers import write_sink
+    from conflux.sources.readers import read_with_rejects
+
+    rejects: dict = {}
+    persisted: list = []
+    replaced = []
+    for src in _source_list(source):
+        if not isinstance(src, dict) or src.get("rejects") is None:
+            replaced.append(src)
+            continue
+        loaded, bad, parsed = read_with_rejects(spark, src, job=job)
+        persisted.append(parsed)
+        try:
+            write_sink(bad, src["rejects"])
+        except Exception as exc:
+            raise JobError(job, "extract", f"reject sink failed: {type(exc).__name__}") from None
+        rejects[src.get("name") or "df"] = bad
+        replaced.append({k: v for k, v in src.items() if k != "rejects"} | {"type": "frame", "frame": loaded})
+    if isinstance(source, dict):
+        return replaced[0], rejects, persisted
+    return replaced, rejects, persisted
+
+
 def _expect_frame(value, job: str, stage: str) -> DataFrame:
     if not isinstance(value, DataFrame):
         raise JobError(job, stage, f"callback returned {type(value).__name__}, not a DataFrame")
@@ -119,6 +157,8 @@ def build_job(
     scope = scope or ViewScope(spark)
     try:
         extract_cb = job.get("extract_callback")
+        rejects: dict = {}
+        persisted: list = []
         if extract_cb is not None:
             df = _expect_frame(extract_cb(ctx, source=job.get("source")), name, "extract")
             src = job.get("source")
@@ -126,7 +166,8 @@ def build_job(
             if isinstance(src, dict) and src.get("name"):
                 sources[src["name"]] = df
         else:
-            sources = read_sources(spark, job.get("source"), job=name, connections=connections)
+            source, rejects, persisted = _quarantine_sources(spark, job.get("source"), name)
+            sources = read_sources(spark, source, job=name, connections=connections)
         ctx.df = sources["df"]
         ctx.frames = dict(sources)
         transform_cb = job.get("transform_callback")
@@ -145,7 +186,7 @@ def build_job(
                 raise JobError(name, "transform", f"{type(exc).__name__}: {exc}") from None
         ctx.df = output
         ctx.frames.update(step_frames)
-        return BuiltJob(name, output, sources, step_frames, ctx)
+        return BuiltJob(name, output, sources, step_frames, ctx, rejects, persisted)
     finally:
         if own_scope:
             scope.close()
@@ -206,11 +247,15 @@ def run_job(
         if job.get("load_callback") is None:
             for sink in normalise_sinks(job["sink"]):
                 entries.append(("load", sink["name"], read_back(spark, sink, connections=connections)))
+        for src_name, bad in built.rejects.items():
+            entries.append(("reject", src_name, bad))
         audit_df = audit_rows(spark, name, entries, run_id or new_run_id())
         try:
             append_audit(audit_df, audit)
         except Exception as exc:
             raise JobError(name, "audit", f"{type(exc).__name__}", written) from None
+    for frame in built.persisted:
+        frame.unpersist()
     return JobRun(name, built.output, written, audit_df, built)
 
 

@@ -34,6 +34,10 @@ Source config keys (all optional except ``type``):
 ``column_case``
     ``lower`` or ``upper``: rename columns, for databases that upper-case
     unquoted identifiers.
+``frame`` (type)
+    ``{"type": "frame", "frame": df}``: use an existing DataFrame as the source.
+``rejects`` (csv and json, with ``schema``)
+    A sink for rows that do not fit the schema; see :func:`split_rejects`.
 """
 
 from __future__ import annotations
@@ -153,6 +157,9 @@ def _read_one(spark: SparkSession, source: dict, connections=None) -> DataFrame:
     if kind is None:
         raise ConfigError("a source needs a type")
     kind = str(kind)
+    if kind == "frame":
+        # A DataFrame given directly, for example rows already read and checked.
+        return _apply_source_sql(spark, source["frame"], source)
     if kind == "spark_sql":
         if source.get("sql") is None:
             raise ConfigError("a spark_sql source needs sql")
@@ -267,3 +274,32 @@ def read_sources(spark: SparkSession, sources, *, job: str | None = None, connec
         frames[name] = read_source(spark, source, job=job, connections=connections)
     frames.setdefault("df", frames[names[0]])
     return frames
+
+
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def read_with_rejects(spark: SparkSession, source: dict, *, job: str | None = None):
+    """Read a csv or json source with its schema, keeping malformed rows apart.
+
+    Returns ``(loaded, rejects)``: rows that fit the schema, and one row per
+    malformed line with its raw text in ``line``. The parsed frame is
+    persisted (memory, then disk) before it is split, since Spark decides
+    which rows are malformed from the columns a query reads.
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    if source.get("type") not in ("csv", "json") or source.get("schema") is None:
+        raise ConfigError("rejects need a csv or json source with a schema")
+    schema = source["schema"]
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType(), True)])
+    options = {**(source.get("options") or {}), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    parsed = read_source(spark, {**source, "schema": with_corrupt, "options": options, "rejects": None, "sql": None}, job=job)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    loaded = parsed.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+    rejects = parsed.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("line"))
+    return loaded, rejects, parsed

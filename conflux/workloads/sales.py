@@ -97,3 +97,48 @@ def audit_revenue_job(spark: SparkSession, customer_path: str, tables_dir: str,
     out = scratch_path(spark, "revenue")
     _, run = run_revenue_by_segment(spark, customer_path, table_path(tables_dir, "orders"), out, audit=audit, name="segment_revenue_job")
     return run.audit
+
+
+def revenue_chain_config(customer_path: str, orders_path: str, spend_path: str, out_path: str) -> dict:
+    """The job split in two: ``spend`` writes the priced orders, ``segment_revenue`` reads and groups them."""
+    first = revenue_by_segment_job(customer_path, orders_path, {"name": "spend", "type": "parquet", "options": {"path": spend_path}})
+    first["transformations"] = list(REVENUE_STEPS[:2])
+    return {
+        "etl_dags": {"jobs_order": ["spend", "segment_revenue"]},
+        "etl_config": {
+            "spend": first,
+            "segment_revenue": {
+                "source": {"name": "spend", "type": "parquet", "options": {"path": spend_path}},
+                "transformations": [REVENUE_STEPS[2]],
+                "sink": {"name": "json_out", "type": "json", "options": {"path": out_path}},
+            },
+        },
+    }
+
+
+def run_revenue_chain(spark: SparkSession, customer_path: str, tables_dir: str) -> DataFrame:
+    """Run both jobs in order in one session; return the final result read back."""
+    from conflux.plans.jobs import run_jobs
+
+    config = revenue_chain_config(
+        customer_path, table_path(tables_dir, "orders"), scratch_path(spark, "spend"), scratch_path(spark, "revenue")
+    )
+    run_jobs(spark, config)
+    sink = config["etl_config"]["segment_revenue"]["sink"]
+    return read_back(spark, sink, schema="c_mktsegment string, customers bigint, n_orders bigint, revenue double")
+
+
+def quarantine_customers(spark: SparkSession, customer_path: str, rejects_path: str, out_path: str):
+    """Load delimited customers with their schema; lines that do not fit go to a reject sink.
+
+    Returns the loaded rows and the rejected raw lines, both read back.
+    """
+    rejects = {"name": "rejects", "type": "json", "options": {"path": rejects_path}}
+    sink = {"name": "customers", "type": "parquet", "options": {"path": out_path}}
+    job = {
+        "source": {"name": "customer", "type": "csv", "preset": "pipe", "schema": CUSTOMER_SCHEMA,
+                   "options": {"path": customer_path, "header": "true"}, "rejects": rejects},
+        "sink": sink,
+    }
+    run_job(spark, job, "customer_quarantine")
+    return read_back(spark, sink), read_back(spark, rejects, schema="line string")
