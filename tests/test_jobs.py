@@ -143,3 +143,28 @@ def test_profile_and_preview(spark, sf0001):
         ("a", 1, "file_id", "bigint"), ("a", 2, "file_name", "string"), ("b", 1, "file_id", "bigint"), ("b", 2, "file_name", "string")]
     assert [r.file_id for r in preview(built.output, 2, F.col("file_id").desc()).collect()] == sorted(
         [r.file_id for r in built.output.collect()], reverse=True)[:2]
+
+
+def test_malformed_rows_go_to_the_reject_sink(spark, tmp_dir):
+    # Made-up delimited lines; the second has a balance that is not a number.
+    path = f"{tmp_dir}/in.csv"
+    with open(path, "w") as fh:
+        fh.write("id|balance\n1|10.5\n2|n/a\n3|-4\n")
+    rejects = {"name": "rejects", "type": "json", "options": {"path": f"{tmp_dir}/rejects"}}
+    sink = {"name": "out", "type": "parquet", "options": {"path": f"{tmp_dir}/out"}}
+    audit = {"type": "parquet", "options": {"path": f"{tmp_dir}/audit"}}
+    job = {"source": {"name": "src", "type": "csv", "preset": "pipe", "schema": "id int, balance double",
+                      "options": {"path": path, "header": "true"}, "rejects": rejects,
+                      "sql": "select id, balance from src where id > 0"},
+           "sink": sink}
+    run = run_job(spark, job, "q", audit=audit)
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out").collect()) == [(1, 10.5), (3, -4.0)]
+    assert [r.line for r in spark.read.json(f"{tmp_dir}/rejects").collect()] == ["2|n/a"]
+    counts = {(r.stage, r.name): r.row_count for r in run.audit.collect()}
+    assert counts[("extract", "src")] == 2 and counts[("reject", "src")] == 1 and counts[("load", "out")] == 2
+
+
+def test_frame_source(spark):
+    df = spark.range(5)
+    built = build_job(spark, {"source": {"type": "frame", "frame": df}, "transformations": [{"sql": "select sum(id) as s from df"}]})
+    assert built.output.first()["s"] == 10
