@@ -10,6 +10,8 @@ separate sinks.
 
 Run them with ``available_now=True`` to process what is there and stop (a
 scheduled job), or without it for a continuously running query.
+``max_files_per_trigger`` bounds the files per micro-batch (default: all
+files available).
 """
 
 from __future__ import annotations
@@ -46,12 +48,15 @@ def _run(query_builder, checkpoint: str, available_now: bool, processing_time: s
 
 def validate_employee_feed(spark: SparkSession, watch_dir: str, schema, valid_path: str, rejects_path: str,
                            checkpoint: str, *, available_now: bool = True, processing_time: str | None = None,
-                           max_files_per_trigger: int = 1):
+                           max_files_per_trigger: int | None = None):
     """Validate HR export files (Parquet) as they arrive; valid rows and rejects to separate folders.
 
     Rejects keep their raw values (``raw_<field>``) next to the errors.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(watch_dir)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(watch_dir)
 
     def split(batch: DataFrame):
         checked = V.check(batch, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"], raw_prefix="raw_")
@@ -89,17 +94,16 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def ingest_customer_changes(spark: SparkSession, watch_dir: str, loaded_path: str, rejects_path: str,
                             checkpoint: str, *, available_now: bool = True, processing_time: str | None = None,
-                            max_files_per_trigger: int = 1):
+                            max_files_per_trigger: int | None = None):
     """Ingest API change files (JSON Lines) as they arrive; unparseable lines to the reject sink.
 
     Each file is read whole (one row per file, change files are small) so
     that its lines keep their numbers.
     """
-    stream = (
-        spark.readStream.format("text").option("wholetext", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger).load(watch_dir)
-        .select("value", "_metadata")
-    )
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.load(watch_dir).select("value", "_metadata")
 
     def split(batch: DataFrame):
         from conflux.workloads.crm import api_customer_id
