@@ -74,7 +74,10 @@ class ViewScope:
         df.createOrReplaceTempView(name)
 
     def _is_temp(self, name: str) -> bool:
-        return any(t.name == name and t.isTemporary for t in self.spark.catalog.listTables())
+        try:
+            return bool(self.spark.catalog.getTable(name).isTemporary)
+        except Exception:
+            return False
 
     def close(self) -> None:
         for name in reversed(self._names):

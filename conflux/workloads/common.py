@@ -15,5 +15,5 @@ def table_sources(tables_dir: str, names) -> list:
 
 def sql_over_tables(spark: SparkSession, tables_dir: str, tables, sql: str, name: str) -> DataFrame:
     """Plan one named SQL step over the given tables and return its lazy output."""
-    job = {"source": table_sources(tables_dir, tables), "transformations": [{"name": name, "sql": sql}], "sink": {"type": "noop"}}
+    job = {"source": table_sources(tables_dir, tables), "transformations": [{"name": name, "sql": sql}]}
     return build_job(spark, job, name).output
