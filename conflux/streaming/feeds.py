@@ -27,9 +27,16 @@ VALIDATION_COLUMNS = ["record_id", "valid", "errors", *V.EMPLOYEE.field_names]
 
 def _batch_writer(split, valid_path: str, rejects_path: str, fmt: str = "parquet"):
     def write(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split(batch)
-        good.write.format(fmt).mode("overwrite").save(f"{valid_path}/batch_id={batch_id}")
-        bad.write.format(fmt).mode("overwrite").save(f"{rejects_path}/batch_id={batch_id}")
+        from pyspark import StorageLevel
+
+        # The batch feeds two sinks; keep it (memory, then disk) instead of reading its files twice.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good, bad = split(batch)
+            good.write.format(fmt).mode("overwrite").save(f"{valid_path}/batch_id={batch_id}")
+            bad.write.format(fmt).mode("overwrite").save(f"{rejects_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 
