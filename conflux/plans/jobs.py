@@ -214,6 +214,33 @@ def _load(built: BuiltJob, job: dict, connections=None) -> list:
     return done
 
 
+def _audit(spark, built: BuiltJob, job: dict, name: str, written: list, connections, audit, run_id):
+    """Count every source, step, sink and reject set of the run and append the rows to ``audit``."""
+    if audit is None:
+        return None
+    entries = []
+    src = job.get("source")
+    if isinstance(src, (list, tuple)):
+        for s in src:
+            entries.append(("extract", s["name"], built.sources[s["name"]]))
+    else:
+        label = (src or {}).get("name") if isinstance(src, dict) else None
+        entries.append(("extract", label or "df", built.sources["df"]))
+    for step_name, frame in built.steps.items():
+        entries.append(("transform", step_name, frame))
+    if job.get("load_callback") is None:
+        for sink in normalise_sinks(job["sink"]):
+            entries.append(("load", sink["name"], read_back(spark, sink, connections=connections)))
+    for src_name, bad in built.rejects.items():
+        entries.append(("reject", src_name, bad))
+    rows = audit_rows(spark, name, entries, run_id or new_run_id())
+    try:
+        append_audit(rows, audit)
+    except Exception as exc:
+        raise JobError(name, "audit", f"{type(exc).__name__}", written) from None
+    return rows
+
+
 def run_job(
     spark: SparkSession,
     job: dict,
@@ -231,31 +258,12 @@ def run_job(
     taken from what is read back. The rows are also returned.
     """
     built = build_job(spark, job, name, connections=connections, shared_context=shared_context)
-    written = _load(built, job, connections)
-    audit_df = None
-    if audit is not None:
-        entries = []
-        src = job.get("source")
-        if isinstance(src, (list, tuple)):
-            for s in src:
-                entries.append(("extract", s["name"], built.sources[s["name"]]))
-        else:
-            label = (src or {}).get("name") if isinstance(src, dict) else None
-            entries.append(("extract", label or "df", built.sources["df"]))
-        for step_name, frame in built.steps.items():
-            entries.append(("transform", step_name, frame))
-        if job.get("load_callback") is None:
-            for sink in normalise_sinks(job["sink"]):
-                entries.append(("load", sink["name"], read_back(spark, sink, connections=connections)))
-        for src_name, bad in built.rejects.items():
-            entries.append(("reject", src_name, bad))
-        audit_df = audit_rows(spark, name, entries, run_id or new_run_id())
-        try:
-            append_audit(audit_df, audit)
-        except Exception as exc:
-            raise JobError(name, "audit", f"{type(exc).__name__}", written) from None
-    for frame in built.persisted:
-        frame.unpersist()
+    try:
+        written = _load(built, job, connections)
+        audit_df = _audit(spark, built, job, name, written, connections, audit, run_id)
+    finally:
+        for frame in built.persisted:
+            frame.unpersist()
     return JobRun(name, built.output, written, audit_df, built)
 
 
