@@ -15,8 +15,9 @@ Rules: NULL is missing and an empty string is present. Dates are exactly
 an optional exponent, or NaN / Infinity in any case, after trimming spaces.
 Booleans are true/t/yes/y/1 or false/f/no/n/0 in any case, after trimming.
 Enums and emails are matched as given, without trimming. A missing UUID is
-filled with a repeatable id formatted from the ``md5`` of a key column; a
-malformed one is an error, not replaced.
+filled with a repeatable id formatted from the ``md5`` of a key column (or a
+fresh random UUID when the field names no key); a malformed one is an
+error, not replaced.
 """
 
 from __future__ import annotations
@@ -167,8 +168,10 @@ def field_checks(df: DataFrame, contract: Contract):
         else:
             err = F.when(F.lit(False), F.struct(F.lit(f.name).alias("field"), F.lit("missing").alias("code")))
         err = err.when(c.isNotNull() & bad, F.struct(F.lit(f.name).alias("field"), F.lit(code).alias("code")))
-        if not f.required and f.default_key is not None:
-            typed = F.when(c.isNull(), key_uuid(F.col(f.default_key))).otherwise(typed)
+        if not f.required and f.kind == "uuid":
+            # A repeatable id from the key column when there is one, else a fresh random one.
+            default = key_uuid(F.col(f.default_key)) if f.default_key is not None else F.uuid()
+            typed = F.when(c.isNull(), default).otherwise(typed)
         out.append((f.name, typed, err))
     return out
 

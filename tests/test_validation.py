@@ -98,3 +98,10 @@ def test_json_documents_parse_to_the_typed_values(spark, sf0001):
         t = typed[rid]
         assert a["employee_id"] == t["employee_id"] and a["date_of_birth"] == t["date_of_birth"].isoformat()
         assert a["elected_benefits"] == t["elected_benefits"]
+
+
+def test_ids_without_a_key_are_fresh_and_unique(spark):
+    contract = V.Contract("ids", (V.Field("id", "uuid", required=False), V.Field("name", "text")))
+    df = spark.createDataFrame([(None, f"n{i}") for i in range(500)], "id string, name string")
+    ids = [r.id for r in V.validate(df, contract).collect()]
+    assert len(set(ids)) == 500 and all(len(i) == 36 and i.count("-") == 4 for i in ids)
