@@ -317,3 +317,32 @@ WITH p AS (
 SELECT file_id, line_no, customer_id, city, CAST(unnest(range(len(tags))) AS INTEGER) AS pos, unnest(tags) AS tag
 FROM t
 """
+
+
+def header_drift(lines: DataFrame, manifest: DataFrame, expected_fields=CUSTOMER_FIELDS) -> DataFrame:
+    """Header line of each delivery flagged ``header``: its fields, and those missing or unexpected.
+
+    The header is line 1, split with the delivery's own preset (byte-order
+    mark and carriage return removed). ``matches`` is true when the fields
+    equal the expected layout in order.
+    """
+    from conflux.sources.delimited import BOM, split_by_preset
+
+    flagged = manifest.filter(F.col("header")).select("file_id", "preset")
+    firsts = lines.filter(F.col("line_no") == 1).join(flagged, "file_id")
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r\\z", ""), "^" + BOM, "")
+    expected = F.array(*[F.lit(c) for c in expected_fields])
+    fields = split_by_preset(text, F.col("preset"))
+    return firsts.select("file_id", "preset", fields.alias("header_fields")).select(
+        "file_id",
+        "preset",
+        "header_fields",
+        (F.col("header_fields") == expected).alias("matches"),
+        F.array_except(expected, F.col("header_fields")).alias("missing"),
+        F.array_except(F.col("header_fields"), expected).alias("unexpected"),
+    )
+
+
+def extract_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header lines of the CRM extract deliveries checked against the customer layout."""
+    return header_drift(_t(spark, tables_dir, "customer_lines"), extract_manifest(spark, tables_dir))

@@ -312,3 +312,49 @@ SELECT file_name, any_value(deliveries) AS deliveries,
   count(DISTINCT s) = 1 AS same_content
 FROM sig GROUP BY file_name
 """
+
+
+# ------------------------------------------------------------ data quality
+
+
+def delivery_line_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery with content: line numbers present, the highest one, and how many are missing or repeated.
+
+    A delivery should hold lines 1..n once each. Missing numbers point at a
+    truncated or partly landed file; repeated ones at a file landed twice.
+    Everything is aggregated per file_id (partial aggregation first).
+    """
+    parts = []
+    for name in (*LINE_TABLES, "employee_raw"):
+        parts.append(_t(spark, tables_dir, name).select("file_id", "line_no"))
+    lines = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    per_number = lines.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_number.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("line_numbers"),
+        F.max("line_no").alias("max_line_no"),
+        F.sum(F.col("n") - 1).alias("repeated_lines"),
+    )
+    landing = _t(spark, tables_dir, "landing_files").select("file_id", "source_system")
+    return landing.join(per_file, "file_id").select(
+        "file_id",
+        "source_system",
+        "line_numbers",
+        "max_line_no",
+        (F.col("max_line_no") - F.col("line_numbers")).alias("missing_lines"),
+        F.col("repeated_lines").cast("bigint").alias("repeated_lines"),
+    )
+
+
+DELIVERY_LINE_GAPS_DUCKDB_SQL = """
+WITH lines AS (
+  SELECT file_id, line_no FROM customer_lines UNION ALL SELECT file_id, line_no FROM customer_json_lines
+  UNION ALL SELECT file_id, line_no FROM employee_raw
+), per_file AS (
+  SELECT file_id, count(DISTINCT line_no) AS line_numbers, max(line_no) AS max_line_no,
+    count(*) - count(DISTINCT line_no) AS repeated_lines
+  FROM lines GROUP BY file_id
+)
+SELECT l.file_id, l.source_system, p.line_numbers, p.max_line_no, p.max_line_no - p.line_numbers AS missing_lines,
+  CAST(p.repeated_lines AS BIGINT) AS repeated_lines
+FROM landing_files l JOIN per_file p USING (file_id)
+"""

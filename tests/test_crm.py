@@ -67,3 +67,14 @@ def test_snapshot_keeps_latest_line_per_customer(spark, sf001):
         if r.customer_id not in best or k > best[r.customer_id][0]:
             best[r.customer_id] = (k, r.file_id)
     assert snap == {c: v[1] for c, v in best.items()}
+
+
+def test_header_drift_on_made_up_headers(spark):
+    # Made-up header lines: one as expected (with a byte-order mark), one renamed, one short.
+    lines = spark.createDataFrame(
+        [(1, 1, "﻿id|name\r"), (2, 1, "id,full_name"), (3, 1, "id"), (3, 2, "7")],
+        "file_id long, line_no long, line string")
+    manifest = spark.createDataFrame([(1, "pipe", True), (2, "csv", True), (3, "csv", True), (4, "csv", False)],
+                                     "file_id long, preset string, header boolean")
+    got = {r.file_id: (r.matches, r.missing, r.unexpected) for r in crm.header_drift(lines, manifest, ["id", "name"]).collect()}
+    assert got == {1: (True, [], []), 2: (False, ["name"], ["full_name"]), 3: (False, ["name"], [])}

@@ -41,6 +41,7 @@ CASES = [
     (C.callback_load, C.HR_DELIVERIES_TWICE_DUCKDB_SQL),
     (C.sink_jdbc_connection, C.CONNECTIONS_DUCKDB_SQL),
     (crm.sql_nested_json, crm.CUSTOMER_TAGS_DUCKDB_SQL),
+    (D.delivery_line_gaps, D.DELIVERY_LINE_GAPS_DUCKDB_SQL),
 ]
 
 
