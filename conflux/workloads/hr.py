@@ -184,13 +184,16 @@ def shared_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ profile
 
 
-def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, rsd: float = 0.02, buckets: int = 64) -> DataFrame:
     """Per column: rows, nulls, empties, approximate distinct count and text lengths.
 
     Each row is unpivoted into one ``(position, value as text)`` pair per
-    column and grouped by position: partial aggregates per task, one
-    HyperLogLog++ sketch per column (relative error ``rsd``), and one small
-    row per column reaches the final aggregate. Text lengths count code
+    column. Values are split by a hash of their text into ``buckets``
+    disjoint buckets, so the number of distinct values of a column is the
+    sum over its buckets: one small HyperLogLog++ sketch (relative error
+    ``rsd``) per (column, bucket) keeps the final merge spread over many
+    tasks, and the summed estimate is about ``rsd / sqrt(buckets)`` off.
+    Every aggregate is partial per task first. Text lengths count code
     points; empties count text that is empty after trimming spaces.
     """
     fields = df.schema.fields
@@ -210,7 +213,7 @@ def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         )
     )
     text = F.when(F.col("is_text"), F.col("value"))
-    stats = pairs.groupBy("position").agg(
+    per_bucket = pairs.groupBy("position", F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),
         F.count(F.when(F.trim(text) == F.lit(""), 1)).alias("empties"),
@@ -218,6 +221,11 @@ def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.min(F.char_length(text)).alias("min_len"),
         F.max(F.char_length(text)).alias("max_len"),
     )
+    stats = per_bucket.groupBy("position").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "nulls", "empties", "distinct_approx")],
+        F.min("min_len").alias("min_len"),
+        F.max("max_len").alias("max_len"),
+    )
     return stats.orderBy("position").select(
         F.element_at(names, F.col("position") + 1).alias("column_name"),
         "rows", "nulls", "empties", "distinct_approx", "min_len", "max_len",

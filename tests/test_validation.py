@@ -105,3 +105,24 @@ def test_ids_without_a_key_are_fresh_and_unique(spark):
     df = spark.createDataFrame([(None, f"n{i}") for i in range(500)], "id string, name string")
     ids = [r.id for r in V.validate(df, contract).collect()]
     assert len(set(ids)) == 500 and all(len(i) == 36 and i.count("-") == 4 for i in ids)
+
+
+def test_column_profile_is_exact_where_stated_and_close_for_distinct_counts(spark, sf001):
+    from conflux.workloads.hr import column_profile_approx
+
+    raw = spark.read.parquet(f"{sf001}/employee_raw.parquet")
+    got = {r.column_name: r for r in column_profile_approx(spark, sf001).collect()}
+    assert list(got) == raw.columns
+    for f in raw.schema.fields:
+        c = F.col(f.name)
+        is_text = f.dataType.simpleString() == "string"
+        exp = raw.agg(
+            F.count(F.lit(1)).alias("rows"), F.count(F.when(c.isNull(), 1)).alias("nulls"),
+            F.count_distinct(c).alias("d"),
+            (F.count(F.when(F.trim(c) == "", 1)) if is_text else F.lit(0)).alias("empties"),
+            (F.min(F.char_length(c)) if is_text else F.lit(None)).alias("mn"),
+            (F.max(F.char_length(c)) if is_text else F.lit(None)).alias("mx"),
+        ).first()
+        r = got[f.name]
+        assert (r.rows, r.nulls, r.empties, r.min_len, r.max_len) == (exp.rows, exp.nulls, exp.empties, exp.mn, exp.mx)
+        assert abs(r.distinct_approx - exp.d) <= 0.05 * exp.d
