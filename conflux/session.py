@@ -60,3 +60,25 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def recommended_conf(shuffle_partitions: int = 4000, partition_bytes: str = "256m") -> dict:
+    """Session settings these jobs assume on a large cluster; pass to ``SparkSession.builder.config(map=...)``.
+
+    Adaptive execution re-plans at run time: it coalesces small shuffle
+    partitions, splits skewed join partitions (a hot key on the large side
+    of a join), and switches to a broadcast when a side turns out small.
+    Broadcasts are only taken below Spark's measured size threshold. Set
+    ``spark.checkpoint.dir`` yourself to shared storage (not a local disk).
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.sources.bucketing.enabled": "true",
+    }
