@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conflux.errors import ConfigError
+from conflux.functions.once import with_column_once
 from conflux.options import DELIMITER_PRESETS
 
 BOM = "\ufeff"
@@ -80,8 +81,7 @@ def parse_landed_lines(lines: DataFrame, manifest: DataFrame, columns) -> DataFr
     text = _strip_bom(_strip_cr(F.col("line")), F.col("line_no"))
     staged = joined.withColumn("__text", text).filter(F.col("__text") != F.lit(""))
     staged = staged.filter(~((F.col("line_no") == 1) & F.coalesce(F.col("header"), F.lit(False))))
-    fields = split_by_preset(F.col("__text"), F.col("preset"))
-    staged = staged.withColumn("__fields", fields)
+    staged = with_column_once(staged, "__fields", split_by_preset(F.col("__text"), F.col("preset")))
     extra = [c for c in manifest.columns if c != "file_id"]
     return staged.select(
         "file_id",

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from conflux.functions import json_fields as J
 from conflux.functions import validation as V
+from conflux.functions.once import with_column_once
 
 VALIDATION_COLUMNS = ["record_id", "valid", "errors", *V.EMPLOYEE.field_names]
 
@@ -115,7 +116,7 @@ def ingest_customer_changes(spark: SparkSession, watch_dir: str, loaded_path: st
     def split(batch: DataFrame):
         from conflux.workloads.crm import api_customer_id
 
-        lines = file_lines(batch).withColumn("__v", J.parse_line(F.col("raw")))
+        lines = with_column_once(file_lines(batch), "__v", J.parse_line(F.col("raw")))
         ok = J.is_object(F.col("__v"))
         v = F.col("__v")
         good = lines.filter(ok).select(

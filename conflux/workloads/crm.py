@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from conflux.functions import json_fields as J
 from conflux.functions import paths as P
+from conflux.functions.once import with_column_once
 from conflux.functions.validation import parse_date
 from conflux.operators.latest import latest_per_key, merge_latest
 from conflux.plans.audit import audit_rows
@@ -178,8 +179,7 @@ def json_line_status(lines: DataFrame) -> DataFrame:
     for tags; a number fitting decimal(18,2) for balance; a boolean for
     active. Missing keys and nulls are acceptable; unknown keys are ignored.
     """
-    v = J.parse_line(F.col("line"))
-    staged = lines.filter(~F.col("line").rlike(r"^\s*\z")).withColumn("__v", v)
+    staged = with_column_once(lines.filter(~F.col("line").rlike(r"^\s*\z")), "__v", J.parse_line(F.col("line")))
     vv = F.col("__v")
     bad = ~J.is_object(vv)
     for f in JSON_TEXT_FIELDS:
@@ -246,8 +246,7 @@ def api_customer_id(v: Column) -> Column:
 
 def api_changes(lines: DataFrame) -> DataFrame:
     """Parsed change objects: file_id, line_no, customer_id, fields and updated_at in UTC."""
-    v = J.parse_line(F.col("line"))
-    staged = lines.withColumn("__v", v).filter(J.is_object(F.col("__v")))
+    staged = with_column_once(lines, "__v", J.parse_line(F.col("line"))).filter(J.is_object(F.col("__v")))
     vv = F.col("__v")
     return staged.select(
         "file_id",
@@ -270,7 +269,8 @@ UPSERT_COLUMNS = ["customer_id", "name", "email", "city", "country", "segment",
 
 def upsert_customers(current: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Apply change objects to a current table: latest updated_at wins, ties by (file_id, line_no)."""
-    usable = changes.filter(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
+    usable = with_column_once(changes, "__usable", F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
+    usable = usable.filter(F.col("__usable"))
     cols = [*UPSERT_COLUMNS, "file_id", "line_no"]
     return merge_latest(current, usable.select(*cols), "customer_id", ["updated_at", "file_id", "line_no"])
 
@@ -286,8 +286,7 @@ def customer_upsert_from_api(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per tag of each change object, with its position, customer id and city."""
     lines = spread(_t(spark, tables_dir, "customer_json_lines"))
-    v = J.parse_line(F.col("line"))
-    staged = lines.withColumn("__v", v).filter(J.is_object(F.col("__v")))
+    staged = with_column_once(lines, "__v", J.parse_line(F.col("line"))).filter(J.is_object(F.col("__v")))
     vv = F.col("__v")
     return staged.select(
         "file_id",

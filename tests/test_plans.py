@@ -46,3 +46,9 @@ def test_bucketed_grouping_needs_no_exchange_and_window_splits_hot_ids(spark, sf
     assert "Exchange" not in plan_text(sink_bucketed(spark, sf0001))
     window_plan = plan_text(H.sql_window(spark, sf0001))
     assert "hashpartitioning(employee_id" in window_plan and "__s0" in window_plan
+
+
+def test_each_json_line_is_parsed_once(spark, sf0001):
+    changes = crm.api_changes(spark.read.parquet(f"{sf0001}/customer_json_lines.parquet"))
+    assert plan_text(crm.upsert_customers(None, changes)).count("parseJson") == 1
+    assert plan_text(crm.customer_tags(spark, sf0001)).count("parseJson") == 1
