@@ -27,6 +27,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from conflux.functions.once import with_column_once
+
 # Whole-text email syntax (ASCII local part and dotted domain, letters-only top level).
 EMAIL_PATTERN = r"^[A-Za-z0-9_%+-]+([.][A-Za-z0-9_%+-]+)*@([A-Za-z0-9-]+[.])+[A-Za-z]{2,}\z"
 # Whole-text UUID syntax, hex digits of any case in 8-4-4-4-12 groups.
@@ -119,36 +121,40 @@ def enum_ok(c: Column, values) -> Column:
 
 def key_uuid(key: Column) -> Column:
     """Repeatable UUID text: the md5 hex digest of the key's decimal text, split 8-4-4-4-12."""
-    h = F.md5(key.cast("string"))
-    return F.concat_ws(
-        "-",
-        F.substring(h, 1, 8),
-        F.substring(h, 9, 4),
-        F.substring(h, 13, 4),
-        F.substring(h, 17, 4),
-        F.substring(h, 21, 12),
+    return F.regexp_replace(
+        F.md5(key.cast("string")), r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"
     )
 
 
-def _typed_and_bad(f: Field, c: Column):
-    """(typed value, condition that a present value fails, error code)."""
-    if f.kind == "text":
-        return c, F.lit(False), "type"
-    if f.kind == "email":
-        return c, ~email_ok(c), "email"
+def _typed(f: Field, c: Column) -> Column:
+    """The field's typed value (before the valid-row check); NULL when it does not coerce."""
     if f.kind == "date":
         typed = parse_date(c)
-        return typed, typed.isNull(), "type"
-    if f.kind == "double":
+    elif f.kind == "double":
         typed = parse_double(c)
-        return typed, typed.isNull(), "type"
-    if f.kind == "boolean":
+    elif f.kind == "boolean":
         typed = parse_boolean(c)
-        return typed, typed.isNull(), "type"
+    else:
+        typed = c
+    if not f.required and f.kind == "uuid":
+        # A repeatable id from the key column when there is one, else a fresh random one.
+        default = key_uuid(F.col(f.default_key)) if f.default_key is not None else F.uuid()
+        typed = F.when(c.isNull(), default).otherwise(typed)
+    return typed
+
+
+def _bad(f: Field, c: Column, typed: Column):
+    """(condition that a present value fails, error code), given the typed value."""
+    if f.kind == "text":
+        return F.lit(False), "type"
+    if f.kind == "email":
+        return ~email_ok(c), "email"
+    if f.kind in ("date", "double", "boolean"):
+        return typed.isNull(), "type"
     if f.kind == "enum":
-        return c, ~enum_ok(c, f.values), "enum"
+        return ~enum_ok(c, f.values), "enum"
     if f.kind == "uuid":
-        return c, ~uuid_ok(c), "uuid"
+        return ~uuid_ok(c), "uuid"
     raise ValueError(f.kind)
 
 
@@ -157,27 +163,12 @@ def _source_col(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
-def field_checks(df: DataFrame, contract: Contract):
-    """Per field: (name, typed value or default, error struct or NULL)."""
-    out = []
-    for f in contract.fields:
-        c = _source_col(df, f.name)
-        typed, bad, code = _typed_and_bad(f, c)
-        if f.required:
-            err = F.when(c.isNull(), F.struct(F.lit(f.name).alias("field"), F.lit("missing").alias("code")))
-        else:
-            err = F.when(F.lit(False), F.struct(F.lit(f.name).alias("field"), F.lit("missing").alias("code")))
-        err = err.when(c.isNotNull() & bad, F.struct(F.lit(f.name).alias("field"), F.lit(code).alias("code")))
-        if not f.required and f.kind == "uuid":
-            # A repeatable id from the key column when there is one, else a fresh random one.
-            default = key_uuid(F.col(f.default_key)) if f.default_key is not None else F.uuid()
-            typed = F.when(c.isNull(), default).otherwise(typed)
-        out.append((f.name, typed, err))
-    return out
-
-
-def errors_column(checks) -> Column:
-    return F.array_compact(F.array(*[err for _, _, err in checks]))
+def _error(f: Field, c: Column, typed: Column) -> Column:
+    bad, code = _bad(f, c, typed)
+    err = F.when(F.lit(False), F.lit(None).cast("struct<field:string,code:string>"))
+    if f.required:
+        err = F.when(c.isNull(), F.struct(F.lit(f.name).alias("field"), F.lit("missing").alias("code")))
+    return err.when(c.isNotNull() & bad, F.struct(F.lit(f.name).alias("field"), F.lit(code).alias("code")))
 
 
 def check(df: DataFrame, contract: Contract, keep=None, raw_prefix: str | None = None) -> DataFrame:
@@ -185,23 +176,23 @@ def check(df: DataFrame, contract: Contract, keep=None, raw_prefix: str | None =
 
     With ``raw_prefix`` the original field values are kept too, as
     ``<prefix><field>``, so rejects can be written with what was received.
+    Typed values and then errors are produced once per row each (as
+    generated columns), so filtering on ``valid`` later does not repeat the
+    parsing and pattern matching.
     """
     keep = list(keep or [])
-    checks = field_checks(df, contract)
-    errors = errors_column(checks)
-    staged = df.select(
-        *[F.col(k) for k in keep],
-        *([_source_col(df, f.name).alias(f"{raw_prefix}{f.name}") for f in contract.fields] if raw_prefix else []),
-        errors.alias("errors"),
-        *[typed.alias(f"__typed_{name}") for name, typed, _ in checks],
-    )
-    valid = F.size(F.col("errors")) == 0
+    raw = {f.name: _source_col(df, f.name) for f in contract.fields}
+    typed = F.struct(*[_typed(f, raw[f.name]).alias(f.name) for f in contract.fields])
+    staged = with_column_once(df, "__typed", typed)
+    errors = F.array_compact(F.array(*[_error(f, raw[f.name], F.col(f"__typed.{f.name}")) for f in contract.fields]))
+    staged = with_column_once(staged, "__errors", errors)
+    valid = F.size(F.col("__errors")) == 0
     return staged.select(
         *[F.col(k) for k in keep],
-        *([F.col(f"{raw_prefix}{f.name}") for f in contract.fields] if raw_prefix else []),
+        *([raw[f.name].alias(f"{raw_prefix}{f.name}") for f in contract.fields] if raw_prefix else []),
         valid.alias("valid"),
-        F.col("errors"),
-        *[F.when(valid, F.col(f"__typed_{name}")).alias(name) for name, _, _ in checks],
+        F.col("__errors").alias("errors"),
+        *[F.when(valid, F.col(f"__typed.{f.name}")).alias(f.name) for f in contract.fields],
     )
 
 
