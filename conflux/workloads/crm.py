@@ -64,24 +64,28 @@ def typed_extract_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     signup = parse_date(F.col("signup_date"))
     active_text = F.lower(F.col("active"))
     active = F.when(active_text == "true", F.lit(True)).when(active_text == "false", F.lit(False))
+    typed = with_column_once(
+        parsed, "__t", F.struct(balance.alias("balance"), signup.alias("signup_date"), active.alias("active"))
+    )
     bad = (
         (F.col("n_fields") != 8)
-        | (F.col("balance").isNotNull() & balance.isNull())
-        | (F.col("signup_date").isNotNull() & signup.isNull())
-        | (F.col("active").isNotNull() & active.isNull())
+        | (F.col("balance").isNotNull() & F.col("__t.balance").isNull())
+        | (F.col("signup_date").isNotNull() & F.col("__t.signup_date").isNull())
+        | (F.col("active").isNotNull() & F.col("__t.active").isNull())
     )
-    loaded = ~bad
+    typed = with_column_once(typed, "__loaded", ~bad)
+    loaded = F.col("__loaded")
     manifest_cols = [c for c in manifest.columns if c != "file_id"]
-    return parsed.select(
+    return typed.select(
         "file_id",
         *manifest_cols,
         "line_no",
         "line",
         F.when(loaded, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
         *[F.when(loaded, F.col(c)).alias(c) for c in TEXT_FIELDS],
-        F.when(loaded, balance).alias("balance"),
-        F.when(loaded, signup).alias("signup_date"),
-        F.when(loaded, active).alias("active"),
+        F.when(loaded, F.col("__t.balance")).alias("balance"),
+        F.when(loaded, F.col("__t.signup_date")).alias("signup_date"),
+        F.when(loaded, F.col("__t.active")).alias("active"),
     )
 
 
