@@ -10,7 +10,6 @@ from conflux.options import LOSSLESS_CSV_OPTIONS, delimited_options
 from conflux.sinks import read_back, write_sink, write_sinks
 from conflux.sources import read_source
 from conflux.sources.delimited import parse_landed_lines, split_fields
-from conflux.sources.infer import infer_types
 from conflux.workloads import roundtrips as R
 
 AWKWARD_SCHEMA = "id int, v string"
