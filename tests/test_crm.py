@@ -78,3 +78,64 @@ def test_header_drift_on_made_up_headers(spark):
                                      "file_id long, preset string, header boolean")
     got = {r.file_id: (r.matches, r.missing, r.unexpected) for r in crm.header_drift(lines, manifest, ["id", "name"]).collect()}
     assert got == {1: (True, [], []), 2: (False, ["name"], ["full_name"]), 3: (False, ["name"], [])}
+
+
+def _kind_ok(o):
+    for k in ("customer_id", "name", "email", "segment", "updated_at"):
+        if o.get(k) is not None and not isinstance(o[k], str):
+            return False
+    a = o.get("address")
+    if a is not None and (not isinstance(a, dict) or any(a.get(k) is not None and not isinstance(a[k], str)
+                                                        for k in ("street", "city", "country"))):
+        return False
+    t = o.get("tags")
+    if t is not None and (not isinstance(t, list) or any(not isinstance(x, str) for x in t)):
+        return False
+    b = o.get("balance")
+    if b is not None and (isinstance(b, bool) or not isinstance(b, (int, float)) or abs(b) >= 1e16):
+        return False
+    return o.get("active") is None or isinstance(o["active"], bool)
+
+
+def test_json_quarantine_matches_brute_force(spark, sf001):
+    got = Counter(tuple(r) for r in crm.customer_json_quarantine(spark, sf001).collect())
+    lines = _pdf(spark, sf001, "customer_json_lines")
+    manifest = _pdf(spark, sf001, "landing_files")
+    api = set(manifest[manifest.source_system == "crm_api"].file_id)
+    expected = Counter()
+    for fid, ln, line in zip(lines.file_id, lines.line_no, lines.line):
+        if fid not in api or line.strip() == "":
+            continue
+        try:
+            obj = json.loads(line.strip())
+        except ValueError:
+            obj = None
+        ok = isinstance(obj, dict) and _kind_ok(obj)
+        expected[(fid, ln, "loaded" if ok else "rejected")] += 1
+    assert got == expected
+
+
+def test_lake_takes_each_path_from_its_latest_delivery(spark, sf001):
+    lake = crm.customer_extracts_to_lake(spark, sf001)
+    manifest = _pdf(spark, sf001, "landing_files")
+    crm_files = manifest[manifest.source_system == "crm_extract"]
+    latest = crm_files.sort_values(["arrived_at", "file_id"]).groupby("file_name").tail(1)
+    kept = set(latest.file_id)
+    got_files = {r.file_id for r in lake.select("file_id").distinct().collect()}
+    assert got_files <= kept and len(got_files) == len(kept)
+    typed = crm.typed_extract_lines(spark.read.parquet(f"{sf001}/customer_lines.parquet"),
+                                    crm.extract_manifest(spark, sf001).select("file_id", "preset", "header"))
+    loaded = typed.filter("status = 'loaded'").filter(typed.file_id.isin(*kept))
+    assert lake.count() == loaded.count()
+    assert lake.filter("extract_date is null").count() == 0
+
+
+def test_config_runner_runs_jobs_in_order_with_audit(spark, sf0001):
+    from conflux.workloads.config_runner import run_config_jobs
+
+    rows = run_config_jobs(spark, sf0001).collect()
+    assert [r.job for r in rows if r.stage == "extract"][:1] == ["validate_records"]
+    counts = {(r.job, r.stage, r.name): r.row_count for r in rows}
+    raw = spark.read.parquet(f"{sf0001}/employee_raw.parquet").count()
+    assert counts[("validate_records", "load", "checked_records")] == raw
+    assert counts[("department_summary", "extract", "checked")] == raw
