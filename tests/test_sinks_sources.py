@@ -116,3 +116,21 @@ def test_missing_glob_is_empty_with_schema(spark, tmp_dir):
     df = read_source(spark, {"type": "hdfs", "format": "csv", "schema": "a string", "allow_missing": True,
                              "options": {"path": f"file://{tmp_dir}/nothing/*.csv"}})
     assert df.count() == 0
+
+
+def test_timestamps_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from collections import Counter as C
+
+    from conflux.workloads import crm
+
+    raw = spark.read.parquet(f"{sf0001}/employee_raw.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert C(tuple(r) for r in R.sink_json(spark, sf0001).collect()) == C(tuple(r) for r in raw.collect())
+        assert C(tuple(r) for r in R.sink_jdbc(spark, sf0001).collect()) == C(tuple(r) for r in raw.collect())
+        ny = sorted(tuple(r) for r in crm.customer_upsert_from_api(spark, sf0001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = sorted(tuple(r) for r in crm.customer_upsert_from_api(spark, sf0001).collect())
+    assert ny == utc
