@@ -306,7 +306,7 @@ ID_BLOCK = 100_000
 NO_TIME_SLICES = -(1 << 60)
 
 
-def sql_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_window(spark: SparkSession, tables_dir: str, max_slice_rows: int = 1_000_000) -> DataFrame:
     """Row number, previous salary and id size per employee id by change time.
 
     Same result as ``ID_HISTORY_WINDOW_SQL``, computed so that an id carried
@@ -319,7 +319,11 @@ def sql_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     # come first, in blocks of record ids.
     hours = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("updated_at"))
     split_by = [F.coalesce(hours, F.lit(NO_TIME_SLICES) + F.floor(F.col("record_id") / F.lit(ID_BLOCK)))]
+    # Within a heavy slice, seconds of the change time (record ids for rows without one).
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("updated_at"))
+    refine = F.coalesce(seconds, F.col("record_id"))
     out = ordered_positions(rows, "employee_id", ["updated_at", "record_id"], "salary", split_by,
+                            refine_by=refine, max_slice_rows=max_slice_rows,
                             rn="rn", prev="prev_salary", size="n_in_id")
     return out.select("record_id", "employee_id", "rn", "prev_salary", "n_in_id")
 

@@ -80,3 +80,31 @@ def test_unknown_preset_fails(spark, tmp_dir):
 
     with pytest.raises(ConfigError):
         read_source(spark, {"type": "csv", "preset": "Pipe", "options": {"path": tmp_dir}})
+
+
+def test_heavy_slices_are_refined_and_results_unchanged(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(300):
+        key = "hot" if i % 4 else "cold"
+        when = None if i % 23 == 0 else dt.datetime(2026, 1, 1, 9, rnd.randrange(60), rnd.randrange(60))
+        rows.append((i, key, when, f"v{i}"))
+    df = spark.createDataFrame(rows, "id long, key string, at timestamp_ntz, value string")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    split = [F.coalesce(F.timestamp_diff("HOUR", epoch, F.col("at")), F.lit(-(1 << 60)) + F.floor(F.col("id") / 1000))]
+    refine = F.coalesce(F.timestamp_diff("SECOND", epoch, F.col("at")), F.col("id"))
+    out = ordered_positions(df, "key", ["at", "id"], "value", split, refine_by=refine, max_slice_rows=5)
+    got = {r.id: (r.rn, r.prev, r.size) for r in out.collect()}
+    expected = {}
+    for key in ("hot", "cold"):
+        group = sorted((r for r in rows if r[1] == key), key=lambda r: (r[2] is not None, r[2] or dt.datetime.min, r[0]))
+        for n, r in enumerate(group, start=1):
+            expected[r[0]] = (n, group[n - 2][3] if n > 1 else None, len(group))
+    assert got == expected
+
+
+def test_window_job_with_small_slices_matches_sql(spark, sf001):
+    from conflux.workloads import hr
+    from tests.crosscheck import assert_same
+
+    assert_same(hr.sql_window(spark, sf001, max_slice_rows=20), sf001, hr.ID_HISTORY_WINDOW_DUCKDB_SQL)
