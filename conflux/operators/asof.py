@@ -1,9 +1,8 @@
 """As-of join: for each event, the latest mark at or before its time.
 
 Spark has no native as-of join. Marks (for example file deliveries) become
-validity intervals ``[time, next time)``, computed with one ordered window
-over the distinct mark times; the number of marks grows with deliveries,
-not with rows. Each interval is exploded onto the calendar days it covers
+validity intervals ``[time, next time)``, computed with windows within each
+day and over one row per day with marks. Each interval is exploded onto the calendar days it covers
 and events join on their day, with the interval test as an extra join
 condition. The large side is never sorted as a whole or gathered per key:
 the join is a broadcast or a shuffle on the day (split by adaptive skew
@@ -17,12 +16,22 @@ from pyspark.sql import functions as F
 
 
 def mark_intervals(marks: DataFrame, time_col: str, value_col: str) -> DataFrame:
-    """``(valid_from, valid_to, value, day)`` rows, one per covered day; ties keep the greatest value."""
+    """``(valid_from, valid_to, value, day)`` rows, one per covered day; ties keep the greatest value.
+
+    The next mark time comes from a window within each day; the last mark of
+    a day takes the first mark of the next day with marks, from a window over
+    one row per such day. Neither window holds more than one day's marks or
+    the calendar's days.
+    """
     latest = marks.filter(F.col(time_col).isNotNull()).groupBy(F.col(time_col).alias("valid_from")).agg(
         F.max(value_col).alias("value")
+    ).withColumn("mark_day", F.to_date("valid_from"))
+    within_day = latest.withColumn("next_same_day", F.lead("valid_from").over(Window.partitionBy("mark_day").orderBy("valid_from")))
+    days = latest.groupBy("mark_day").agg(F.min("valid_from").alias("first_of_day"))
+    next_day = days.withColumn("first_of_next_day", F.lead("first_of_day").over(Window.orderBy("mark_day")))
+    intervals = within_day.join(next_day.select("mark_day", "first_of_next_day"), "mark_day").select(
+        "valid_from", "value", F.coalesce("next_same_day", "first_of_next_day").alias("valid_to")
     )
-    ordered = Window.orderBy("valid_from")
-    intervals = latest.withColumn("valid_to", F.lead("valid_from").over(ordered))
     last_day = F.to_date(F.coalesce(F.col("valid_to"), F.col("valid_from")))
     return intervals.withColumn("day", F.explode(F.sequence(F.to_date("valid_from"), last_day)))
 
