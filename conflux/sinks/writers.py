@@ -151,11 +151,24 @@ def write_sink(df: DataFrame, sink: dict, *, connections=None) -> None:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and return the stored copy."""
-    from conflux.session import checkpoint_root
+    """Compute ``df`` once into the shared checkpoint folder and return the stored copy.
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    The copy is a Parquet table (columnar and compressed) under
+    ``spark.checkpoint.dir``; a frame with a type Parquet cannot store is
+    checkpointed instead.
+    """
+    from conflux.session import checkpoint_root, scratch_path
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    path = scratch_path(spark, "fanout")
+    try:
+        df.write.parquet(path)
+    except Exception as exc:
+        if "UNSUPPORTED_DATA_TYPE" not in str(exc) and "INVALID_COLUMN_NAME" not in str(exc):
+            raise
+        return df.checkpoint(eager=True)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_sinks(df: DataFrame, sinks, *, job: str = "job", connections=None, materialise_fanout: bool = True) -> list:
