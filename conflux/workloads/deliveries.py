@@ -201,17 +201,20 @@ FULL OUTER JOIN departments d ON e.department = d.dept_code
 """
 
 # Extract lines by preset and header flag with subtotals; lines are counted per delivery first.
+# A missing header flag means no header, so a NULL in the result always marks a subtotal.
 LINES_BY_PRESET_CUBE_SQL = """
 WITH per_file AS (SELECT file_id, count(*) AS n FROM customer_lines GROUP BY file_id)
-SELECT f.preset, f.header, CAST(sum(p.n) AS BIGINT) AS n
-FROM per_file p JOIN landing_files f ON f.file_id = p.file_id
-GROUP BY CUBE (f.preset, f.header)
+SELECT preset, header, CAST(sum(n) AS BIGINT) AS n
+FROM (SELECT f.preset, coalesce(f.header, false) AS header, p.n
+      FROM per_file p JOIN landing_files f ON f.file_id = p.file_id)
+GROUP BY CUBE (preset, header)
 """
 
 LINES_BY_PRESET_CUBE_DUCKDB_SQL = """
-SELECT f.preset, f.header, count(*) AS n
-FROM customer_lines c JOIN landing_files f ON f.file_id = c.file_id
-GROUP BY CUBE (f.preset, f.header)
+SELECT preset, header, count(*) AS n
+FROM (SELECT f.preset, coalesce(f.header, false) AS header
+      FROM customer_lines c JOIN landing_files f ON f.file_id = c.file_id)
+GROUP BY CUBE (preset, header)
 """
 
 LATEST_EXPORT_BEFORE_CHANGE_DUCKDB_SQL = """
