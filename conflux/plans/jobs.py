@@ -27,6 +27,7 @@ dropped when it finishes, restoring any the caller had under those names.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,10 @@ from conflux.sinks.writers import materialise, normalise_sinks, read_back, write
 from conflux.sources.readers import read_sources
 
 
+# Stage messages name jobs, stages, sources and sinks only; options, URLs and secrets never appear.
+logger = logging.getLogger("conflux.jobs")
+
+
 @dataclass
 class JobContext:
     spark: SparkSession
@@ -100,6 +105,14 @@ def check_config(config) -> dict:
     return {"etl_config": etl_config, "etl_dags": dags}
 
 
+def _source_names(source) -> list:
+    names = []
+    for src in _source_list(source):
+        if isinstance(src, dict):
+            names.append(f"{src.get('name') or 'df'} ({src.get('type')})")
+    return names
+
+
 def _source_list(source) -> list:
     if isinstance(source, dict):
         return [source]
@@ -257,9 +270,12 @@ def run_job(
     appended there: ``(run_id, job, stage, name, row_count)``, sink counts
     taken from what is read back. The rows are also returned.
     """
+    logger.info("job %s: extract %s", name, ", ".join(sorted(k for k in _source_names(job.get("source")))))
     built = build_job(spark, job, name, connections=connections, shared_context=shared_context)
+    logger.info("job %s: transform %d step(s)", name, len(built.steps))
     try:
         written = _load(built, job, connections)
+        logger.info("job %s: load wrote %s", name, ", ".join(written) or "nothing")
         audit_df = _audit(spark, built, job, name, written, connections, audit, run_id)
     finally:
         for frame in built.persisted:
@@ -284,6 +300,7 @@ def run_jobs(spark: SparkSession, config, *, connections=None, audit: dict | Non
     shared: dict = {}
     for name in job_order(config):
         job = config["etl_config"][name]
+        logger.info("running job %s", name)
         try:
             runs[name] = run_job(spark, job, name, connections=connections, audit=audit, shared_context=shared)
         except JobError:

@@ -168,3 +168,16 @@ def test_frame_source(spark):
     df = spark.range(5)
     built = build_job(spark, {"source": {"type": "frame", "frame": df}, "transformations": [{"sql": "select sum(id) as s from df"}]})
     assert built.output.first()["s"] == 10
+
+
+def test_stage_logs_name_jobs_and_sinks_but_no_secrets(spark, sf0001, tmp_dir, caplog):
+    import logging
+
+    # made-up password for the test
+    job = {"source": {**landing(sf0001), "name": "files", "password": "p4ss-made-up"},
+           "sink": {"name": "copy", "type": "parquet", "options": {"path": f"{tmp_dir}/c"}}}
+    with caplog.at_level(logging.INFO, logger="conflux.jobs"):
+        run_job(spark, job, "logged")
+    text = caplog.text
+    assert "job logged: extract files (parquet)" in text and "load wrote copy" in text
+    assert "p4ss-made-up" not in text and tmp_dir not in text
