@@ -48,6 +48,11 @@ def ensure_database(spark: SparkSession, database: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
+def mark_own_table(name: str) -> None:
+    """Record that this process created catalog table ``name`` (so a rerun may replace it)."""
+    _OWN_TABLES.add(name)
+
+
 def replace_own_table(spark: SparkSession, name: str) -> None:
     """Drop a catalog table only if this process created it earlier."""
     if name in _OWN_TABLES and spark.catalog.tableExists(name):
@@ -62,7 +67,7 @@ def save_catalog_table(spark: SparkSession, df: DataFrame, database: str, table:
     sink = {"name": table, "type": "hive", "database": database, "table": table,
             "options": {"path": scratch_path(spark, f"table-{table}")}, **sink_keys}
     write_sink(df, sink)
-    _OWN_TABLES.add(name)
+    mark_own_table(name)
     return sink
 
 
