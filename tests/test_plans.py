@@ -52,3 +52,13 @@ def test_each_json_line_is_parsed_once(spark, sf0001):
     changes = crm.api_changes(spark.read.parquet(f"{sf0001}/customer_json_lines.parquet"))
     assert plan_text(crm.upsert_customers(None, changes)).count("parseJson") == 1
     assert plan_text(crm.customer_tags(spark, sf0001)).count("parseJson") == 1
+
+
+def test_a_copy_job_does_not_shuffle(spark, sf0001, tmp_dir):
+    staged = f"{tmp_dir}/landing_csv"
+    write_sink(spark.read.parquet(table_path(sf0001, "landing_files")),
+               {"type": "csv", "preset": "csv", "options": {"path": staged, "header": "true"}})
+    job = {"source": {"type": "csv", "preset": "csv", "schema": "file_id bigint, file_name string, format string, "
+                      "preset string, header boolean, arrived_at timestamp_ntz, source_system string",
+                      "options": {"path": staged, "header": "true"}}}
+    assert "Exchange" not in plan_text(build_job(spark, job).output)
