@@ -134,3 +134,26 @@ def test_timestamps_do_not_depend_on_the_session_time_zone(spark, sf0001):
         spark.conf.set("spark.sql.session.timeZone", before)
     utc = sorted(tuple(r) for r in crm.customer_upsert_from_api(spark, sf0001).collect())
     assert ny == utc
+
+
+def test_split_fields_round_trips_random_rfc4180_rows(spark):
+    import io
+    import random
+
+    from conflux.options import DELIMITER_PRESETS
+
+    rnd = random.Random(2024)
+    # Made-up field values drawn from characters that stress quoting.
+    alphabet = ['a', 'Z', '0', ' ', '"', ',', '\t', '|', ':', 'é', '東', '\\', "'"]
+    for preset, opts in DELIMITER_PRESETS.items():
+        delim = opts["delimiter"]
+        rows = []
+        for _ in range(2000):
+            fields = ["".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 6))) for _ in range(rnd.randrange(1, 6))]
+            buf = io.StringIO()
+            csv.writer(buf, delimiter=delim, quotechar='"', doublequote=True, lineterminator="\n").writerow(fields)
+            rows.append((buf.getvalue()[:-1], fields))
+        df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(rows)], "i int, line string")
+        got = {r.i: r.f for r in df.select("i", split_fields(F.col("line"), delim).alias("f")).collect()}
+        for i, (line, fields) in enumerate(rows):
+            assert got[i] == [v if v != "" else None for v in fields], (preset, line)
