@@ -139,3 +139,38 @@ def test_config_runner_runs_jobs_in_order_with_audit(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/employee_raw.parquet").count()
     assert counts[("validate_records", "load", "checked_records")] == raw
     assert counts[("department_summary", "extract", "checked")] == raw
+
+
+def test_extract_quarantine_status_matches_brute_force(spark, sf001):
+    import csv
+    import datetime as dt
+    import re
+
+    delims = {"csv": ",", "tsv": "\t", "pipe": "|", "colon": ":"}
+    amount = re.compile(r"[+-]?[0-9]+([.][0-9]{1,2})?")
+    lines = _pdf(spark, sf001, "customer_lines")
+    manifest = _pdf(spark, sf001, "landing_files")
+    expected = Counter()
+    for _, f in manifest[manifest.source_system == "crm_extract"].iterrows():
+        part = lines[lines.file_id == f.file_id]
+        for ln, line in zip(part.line_no, part.line):
+            text = line[:-1] if line.endswith("\r") else line
+            text = text[1:] if ln == 1 and text.startswith("﻿") else text
+            if text == "" or (ln == 1 and f.header is True):
+                continue
+            fields = next(csv.reader([text], delimiter=delims[f.preset], strict=False))
+            ok = len(fields) == 8
+            if ok:
+                bal, day, act = fields[5], fields[6], fields[7]
+                if bal and not amount.fullmatch(bal):
+                    ok = False
+                if day:
+                    try:
+                        ok = ok and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", day) is not None and bool(dt.date.fromisoformat(day))
+                    except ValueError:
+                        ok = False
+                if act and act.lower() not in ("true", "false"):
+                    ok = False
+            expected[(f.file_id, ln, "loaded" if ok else "rejected")] += 1
+    got = Counter(tuple(r) for r in crm.customer_files_quarantine(spark, sf001).collect())
+    assert got == expected
