@@ -126,3 +126,25 @@ def test_column_profile_is_exact_where_stated_and_close_for_distinct_counts(spar
         r = got[f.name]
         assert (r.rows, r.nulls, r.empties, r.min_len, r.max_len) == (exp.rows, exp.nulls, exp.empties, exp.mn, exp.mx)
         assert abs(r.distinct_approx - exp.d) <= 0.05 * exp.d
+
+
+def test_records_to_struct_packs_the_typed_values(spark, sf0001):
+    from conflux.workloads.hr import employee_validation, records_to_struct
+
+    packed = {r.record_id: tuple(r.record) for r in records_to_struct(spark, sf0001).collect()}
+    typed = {r.record_id: tuple(r[f.name] for f in V.EMPLOYEE.fields)
+             for r in employee_validation(spark, sf0001).filter("valid").collect()}
+    assert packed.keys() == typed.keys()
+    for rid, values in packed.items():
+        assert all((a == b) or (a != a and b != b) for a, b in zip(values, typed[rid]))
+
+
+def test_load_with_quarantine_reconciles(spark, sf0001):
+    from conflux.workloads.hr import employee_load_with_quarantine
+
+    rows = {(r.stage, r.name): r.row_count for r in employee_load_with_quarantine(spark, sf0001).collect()}
+    read = rows[("load", "employee_raw")]
+    assert read == spark.read.parquet(f"{sf0001}/employee_raw.parquet").count()
+    assert rows[("validate", "valid")] + rows[("validate", "rejected")] == read
+    assert rows[("write", "valid_parquet")] == rows[("validate", "valid")]
+    assert rows[("write", "rejects_json")] == rows[("validate", "rejected")]
