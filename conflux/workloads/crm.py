@@ -154,13 +154,13 @@ def customer_extracts_to_lake(spark: SparkSession, tables_dir: str, audit: dict
     write_sink(loaded, lake)
     write_sink(typed.filter(F.col("status") == "rejected").select("file_id", "line_no", "line"), rejects)
     back = read_back(spark, lake, schema="file_id bigint, " + TYPED_COLUMNS + ", extract_date date")
-    if audit is not None:
-        rows = audit_rows(
-            spark,
-            "customer_extracts_to_lake",
-            [("read", "customer_lines", typed), ("load", "lake", back), ("reject", "rejects", read_back(spark, rejects))],
-        )
-        write_sink(rows, {**audit, "mode": "append"})
+    audit = audit or {"name": "audit", "type": "parquet", "options": {"path": scratch_path(spark, "lake-audit")}}
+    rows = audit_rows(
+        spark,
+        "customer_extracts_to_lake",
+        [("read", "customer_lines", typed), ("load", "lake", back), ("reject", "rejects", read_back(spark, rejects))],
+    )
+    write_sink(rows, {**audit, "mode": "append"})
     typed.unpersist()
     return back.select("file_id", "extract_date", *CUSTOMER_FIELDS)
 
