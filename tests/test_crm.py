@@ -174,3 +174,11 @@ def test_extract_quarantine_status_matches_brute_force(spark, sf001):
             expected[(f.file_id, ln, "loaded" if ok else "rejected")] += 1
     got = Counter(tuple(r) for r in crm.customer_files_quarantine(spark, sf001).collect())
     assert got == expected
+
+
+def test_lake_audit_reconciles(spark, sf0001, tmp_dir):
+    audit = {"type": "parquet", "options": {"path": f"{tmp_dir}/audit"}}
+    lake = crm.customer_extracts_to_lake(spark, sf0001, audit=audit)
+    rows = {(r.stage, r.name): r.row_count for r in spark.read.parquet(f"{tmp_dir}/audit").collect()}
+    assert rows[("load", "lake")] == lake.count()
+    assert rows[("read", "customer_lines")] == rows[("load", "lake")] + rows[("reject", "rejects")]
