@@ -67,12 +67,9 @@ def validate_employee_feed(spark: SparkSession, watch_dir: str, schema, valid_pa
     stream = reader.parquet(watch_dir)
 
     def split(batch: DataFrame):
-        checked = V.check(batch, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"], raw_prefix="raw_")
-        good = checked.filter(F.col("valid")).select(*VALIDATION_COLUMNS)
-        bad = checked.filter(~F.col("valid")).select(
-            *VALIDATION_COLUMNS, *[F.col(f"raw_{n}") for n in V.EMPLOYEE.field_names]
-        )
-        return good, bad
+        from conflux.workloads.hr import split_validated
+
+        return split_validated(V.check(batch, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"], raw_prefix="raw_"))
 
     return _run(stream.writeStream.foreachBatch(_batch_writer(split, valid_path, rejects_path)),
                 checkpoint, available_now, processing_time)

@@ -33,9 +33,43 @@ def validate_employees(raw: DataFrame) -> DataFrame:
     return V.validate(spread(raw), V.EMPLOYEE, keep=["record_id"])
 
 
-def employee_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every employee record checked against the employee contract."""
-    return validate_employees(_raw(spark, tables_dir))
+VALIDATION_COLUMNS = ["record_id", "valid", "errors", *V.EMPLOYEE.field_names]
+
+
+def split_validated(checked: DataFrame):
+    """(valid rows, rejects) of a check made with ``raw_prefix="raw_"``; rejects keep the raw values."""
+    good = checked.filter(F.col("valid")).select(*VALIDATION_COLUMNS)
+    bad = checked.filter(~F.col("valid")).select(*VALIDATION_COLUMNS, *[F.col(f"raw_{n}") for n in V.EMPLOYEE.field_names])
+    return good, bad
+
+
+def employee_validation(spark: SparkSession, tables_dir: str, valid_path: str | None = None,
+                        rejects_path: str | None = None) -> DataFrame:
+    """Every employee record checked against the employee contract.
+
+    Valid typed rows go to one Parquet sink and rejects, with their raw
+    values and errors, to another; the checked rows are persisted for the two
+    writes. Returns every row read back from both sinks (valid plus rejected
+    equals the rows read).
+    """
+    from pyspark import StorageLevel
+
+    from conflux.session import scratch_path
+
+    keep = ["record_id", "file_id", "line_no"]
+    checked = V.check(spread(_raw(spark, tables_dir)), V.EMPLOYEE, keep=keep, raw_prefix="raw_")
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    valid_path = valid_path or scratch_path(spark, "employees-valid")
+    rejects_path = rejects_path or scratch_path(spark, "employees-rejected")
+    try:
+        good, bad = split_validated(checked)
+        good.write.parquet(valid_path)
+        bad.write.parquet(rejects_path)
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(valid_path).select(*VALIDATION_COLUMNS).unionByName(
+        spark.read.parquet(rejects_path).select(*VALIDATION_COLUMNS)
+    )
 
 
 def validate_types(spark: SparkSession, tables_dir: str) -> DataFrame:

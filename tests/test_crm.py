@@ -182,3 +182,10 @@ def test_lake_audit_reconciles(spark, sf0001, tmp_dir):
     rows = {(r.stage, r.name): r.row_count for r in spark.read.parquet(f"{tmp_dir}/audit").collect()}
     assert rows[("load", "lake")] == lake.count()
     assert rows[("read", "customer_lines")] == rows[("load", "lake")] + rows[("reject", "rejects")]
+
+
+def test_snapshot_merge_is_idempotent(spark, sf0001):
+    changes = crm.extract_changes(spark, sf0001)
+    once = crm.customer_snapshot(changes)
+    twice = crm.customer_snapshot(changes, once)
+    assert Counter(tuple(r) for r in once.collect()) == Counter(tuple(r) for r in twice.collect())
