@@ -349,3 +349,65 @@ def header_drift(lines: DataFrame, manifest: DataFrame, expected_fields=CUSTOMER
 def extract_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header lines of the CRM extract deliveries checked against the customer layout."""
     return header_drift(_t(spark, tables_dir, "customer_lines"), extract_manifest(spark, tables_dir))
+
+
+# ------------------------------------------------------------ customer history
+
+HISTORY_FIELDS = ["name", "email", "country", "segment", "balance", "active"]
+
+
+def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dated customer version from both feeds, with the tracked fields.
+
+    Extract lines date from their delivery's arrival; API changes from their
+    own ``updated_at`` (UTC).
+    """
+    extracts = extract_changes(spark, tables_dir).select(
+        "customer_id", *HISTORY_FIELDS, F.col("arrived_at").alias("changed_at"),
+        F.lit("extract").alias("source"), "file_id", "line_no",
+    )
+    api = api_changes(spread(_t(spark, tables_dir, "customer_json_lines"))).filter(
+        F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull()
+    ).select(
+        "customer_id", *HISTORY_FIELDS, F.col("updated_at").alias("changed_at"),
+        F.lit("api").alias("source"), "file_id", "line_no",
+    )
+    return extracts.unionByName(api)
+
+
+def customer_history(versions: DataFrame) -> DataFrame:
+    """Type-2 history: one row per version whose tracked fields differ from the previous one.
+
+    Versions of a customer are ordered by (changed_at, file_id, line_no).
+    ``valid_to`` is the next kept version's ``valid_from`` (NULL for the
+    current one). Both passes number versions per customer in time slices,
+    so a customer with very many changes is spread over many tasks.
+    """
+    from conflux.operators.ranking import ordered_positions
+
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("changed_at"))
+    base = versions.withColumn("__attrs", F.struct(*[F.col(c) for c in HISTORY_FIELDS]))
+    hours = F.timestamp_diff("HOUR", epoch, F.col("changed_at"))
+    seconds = F.timestamp_diff("SECOND", epoch, F.col("changed_at"))
+    order = ["changed_at", "file_id", "line_no"]
+    forward = ordered_positions(base, "customer_id", order, "__attrs", [hours], refine_by=seconds,
+                                rn="__rn", prev="__prev", size="__n")
+    kept = forward.filter(~F.col("__attrs").eqNullSafe(F.col("__prev"))).drop("__rn", "__prev", "__n")
+    # Reversed order: the previous version in it is the next one in time.
+    backward_in = kept.select("*", (-micros).alias("__o1"), (-F.col("file_id")).alias("__o2"),
+                              (-F.col("line_no")).alias("__o3"))
+    backward = ordered_positions(backward_in, "customer_id", ["__o1", "__o2", "__o3"], "changed_at",
+                                 [-hours], refine_by=-seconds, rn="__rn", prev="__next", size="__n")
+    return backward.select(
+        "customer_id", *HISTORY_FIELDS,
+        F.col("changed_at").alias("valid_from"), F.col("__next").alias("valid_to"),
+        F.col("__next").isNull().alias("is_current"), "source", "file_id", "line_no",
+    )
+
+
+def customer_history_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer history over both feeds, stored and read back."""
+    sink = {"name": "customer_history", "type": "parquet", "options": {"path": scratch_path(spark, "customer-history")}}
+    write_sink(customer_history(customer_versions(spark, tables_dir)), sink)
+    return read_back(spark, sink)

@@ -189,3 +189,23 @@ def test_snapshot_merge_is_idempotent(spark, sf0001):
     once = crm.customer_snapshot(changes)
     twice = crm.customer_snapshot(changes, once)
     assert Counter(tuple(r) for r in once.collect()) == Counter(tuple(r) for r in twice.collect())
+
+
+def test_customer_history_matches_brute_force(spark, sf001):
+    from collections import defaultdict
+
+    rows = crm.customer_history(crm.customer_versions(spark, sf001)).collect()
+    by = defaultdict(list)
+    for v in (tuple(r) for r in crm.customer_versions(spark, sf001).collect()):
+        by[v[0]].append(v)
+    expected = []
+    for cid, versions in by.items():
+        versions.sort(key=lambda v: (v[7], v[9], v[10]))
+        kept = []
+        for v in versions:
+            if not kept or v[1:7] != kept[-1][1:7]:
+                kept.append(v)
+        for i, v in enumerate(kept):
+            nxt = kept[i + 1][7] if i + 1 < len(kept) else None
+            expected.append((cid, *v[1:7], v[7], nxt, nxt is None, v[8], v[9], v[10]))
+    assert sorted((tuple(r) for r in rows), key=repr) == sorted(expected, key=repr)
