@@ -18,6 +18,7 @@ from conflux.sinks.writers import read_back
 
 
 def parquet_source(tables_dir: str, table: str, name: str | None = None) -> dict:
+    """A Parquet source for one table of the folder, optionally named."""
     src = {"type": "parquet", "options": {"path": table_path(tables_dir, table)}}
     if name:
         src["name"] = name
@@ -70,6 +71,7 @@ ARRIVAL_COLUMNS_DUCKDB_SQL = (
 
 
 def step_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the CSV deliveries that have a header line, with a filter step."""
     job = {
         "source": parquet_source(tables_dir, "landing_files"),
         "transformations": [{"name": "csv_with_header", "type": "filter", "condition": CSV_WITH_HEADER_CONDITION}],
@@ -78,6 +80,7 @@ def step_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def step_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the arrival day and lower-case the file name, with a map step."""
     job = {
         "source": parquet_source(tables_dir, "landing_files"),
         "transformations": [{"name": "arrival", "type": "map", "columns": dict(ARRIVAL_COLUMNS)}],
@@ -112,6 +115,7 @@ RECORDS_PER_DEPARTMENT_DUCKDB_SQL = (
 
 
 def callback_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count distinct records per department; the source comes from an extract callback."""
     job = {
         "source": {"type": "callback", "table": "employee_raw"},
         "extract_callback": distinct_records,
@@ -146,10 +150,12 @@ def callback_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_parquet(ctx, sink=None) -> None:
+    """Load callback: archive the step result as Parquet."""
     ctx.df.write.parquet(ctx.shared_context["archive_parquet"])
 
 
 def archive_json(ctx, sink=None) -> None:
+    """Load callback: archive the step result as JSON Lines, microseconds kept."""
     ctx.df.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(ctx.shared_context["archive_json"])
 
 

@@ -105,6 +105,7 @@ def quarantine_extracts(spark: SparkSession, tables_dir: str, target: dict, reje
 
 
 def customer_files_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status per extract line, after loading typed lines and setting rejects aside."""
     target = {"name": "customers", "type": "parquet", "options": {"path": scratch_path(spark, "customers-loaded")}}
     rejects = {"name": "rejects", "type": "parquet", "options": {"path": scratch_path(spark, "customers-rejected")}}
     return quarantine_extracts(spark, tables_dir, target, rejects)
@@ -172,6 +173,7 @@ ADDRESS_FIELDS = ["street", "city", "country"]
 
 
 def api_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File ids of the customer API deliveries."""
     return _t(spark, tables_dir, "landing_files").filter(F.col("source_system") == "crm_api").select("file_id")
 
 
@@ -204,6 +206,7 @@ def json_line_status(lines: DataFrame) -> DataFrame:
 
 
 def typed_json_columns(v: Column) -> list:
+    """The change object's fields, typed by the fixed schema."""
     return [
         J.get(v, "$.customer_id", "string").alias("customer_id"),
         J.get(v, "$.name", "string").alias("name"),
@@ -302,6 +305,7 @@ def customer_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_nested_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags of each customer change object, one row per tag with its position."""
     return customer_tags(spark, tables_dir)
 
 

@@ -43,6 +43,7 @@ def delivery_paths(landing: DataFrame) -> DataFrame:
 
 
 def sql_scalar_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base name, extension, path date, arrival month and days late per delivery."""
     return delivery_paths(_t(spark, tables_dir, "landing_files"))
 
 
@@ -262,24 +263,29 @@ FROM landing_files l LEFT JOIN s USING (file_id)
 
 
 def sql_project_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """March CSV deliveries of CRM extracts and HR exports, with their header kind."""
     return sql_over_tables(spark, tables_dir, ["landing_files"], MARCH_CSV_DELIVERIES_SQL, "march_csv")
 
 
 def sql_join_semi_anti(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries that have extract lines but no empty line."""
     return sql_over_tables(spark, tables_dir, ["landing_files", "customer_lines"], DELIVERIES_WITHOUT_EMPTY_LINES_SQL, "no_empty_lines")
 
 
 def sql_set_ops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery ids with content, known to the manifest, that are not a repeat of an earlier path."""
     tables = ["landing_files", "customer_lines", "customer_json_lines", "employee_raw"]
     return sql_over_tables(spark, tables_dir, tables, FIRST_DELIVERIES_WITH_CONTENT_SQL, "first_deliveries")
 
 
 def sql_join_equi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee records with their delivery and department; departments without records once each."""
     tables = ["employee_raw", "landing_files", "departments"]
     return sql_over_tables(spark, tables_dir, tables, RECORDS_BY_DEPARTMENT_SQL, "records_by_department")
 
 
 def sql_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract lines by delimiter preset and header flag, with subtotals."""
     return sql_over_tables(spark, tables_dir, ["customer_lines", "landing_files"], LINES_BY_PRESET_CUBE_SQL, "lines_cube")
 
 

@@ -98,11 +98,13 @@ def validate_required(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's email with whether it is a well-formed address (NULL stays NULL)."""
     raw = _raw(spark, tables_dir)
     return raw.select("record_id", "email", V.email_ok(F.col("email")).alias("email_ok"))
 
 
 def validate_enum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's department with whether it is one of the fixed departments."""
     raw = _raw(spark, tables_dir)
     return raw.select("record_id", "department", V.enum_ok(F.col("department"), V.DEPARTMENTS).alias("dept_ok"))
 
@@ -120,6 +122,7 @@ def validate_uuid_default(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_employee_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The checked records that are valid."""
     return validate_employees(_raw(spark, tables_dir)).filter(F.col("valid"))
 
 
@@ -267,6 +270,7 @@ def column_profile(df: DataFrame, rsd: float = 0.02, buckets: int = 64) -> DataF
 
 
 def column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of every employee_raw column."""
     return column_profile(spread(_raw(spark, tables_dir)))
 
 
@@ -328,10 +332,12 @@ HAVING count(*) > 10
 
 
 def sql_sort_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten records with the longest names."""
     return sql_over_tables(spark, tables_dir, ["employee_raw"], LONGEST_NAMES_SQL, "longest_names")
 
 
 def sql_subquery_cte(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose salary is the highest of their department."""
     return sql_over_tables(spark, tables_dir, ["employee_raw"], TOP_SALARY_PER_DEPARTMENT_SQL, "top_salary")
 
 
@@ -368,6 +374,7 @@ def sql_window_single_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, distinct ids, distinct records and last load per department text."""
     return sql_over_tables(spark, tables_dir, ["employee_raw"], DEPARTMENT_TOTALS_SQL, "department_totals")
 
 

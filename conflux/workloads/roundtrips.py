@@ -38,6 +38,7 @@ DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
 def new_table_name(prefix: str) -> str:
+    """A table name that is new in this process."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
@@ -75,18 +76,21 @@ def save_catalog_table(spark: SparkSession, df: DataFrame, database: str, table:
 
 
 def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer change lines written as Parquet and read back."""
     sink = {"type": "parquet", "options": {"path": scratch_path(spark, "sink-parquet")}}
     write_sink(read_table(spark, tables_dir, "customer_json_lines"), sink)
     return read_back(spark, sink)
 
 
 def sink_orc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivery manifest written as ORC and read back."""
     sink = {"type": "orc", "options": {"path": scratch_path(spark, "sink-orc")}}
     write_sink(read_table(spark, tables_dir, "landing_files"), sink)
     return read_back(spark, sink)
 
 
 def sink_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee records written as JSON Lines and read back with their schema."""
     df = read_table(spark, tables_dir, "employee_raw")
     sink = {"type": "json", "options": {"path": scratch_path(spark, "sink-json")}}
     write_sink(df, sink)
@@ -94,6 +98,7 @@ def sink_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lossless_csv_sink(path: str, preset: str = "csv") -> dict:
+    """A delimited-text sink whose files read back exactly (NULL, empty text, spaces, newlines)."""
     return {"type": "csv", "preset": preset, "options": {"path": path, "header": "true", **LOSSLESS_CSV_OPTIONS}}
 
 
@@ -161,6 +166,7 @@ def sink_partitioned(spark: SparkSession, tables_dir: str, value: str = "IT") ->
 
 
 def sink_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee records saved as catalog table hr.employee_raw_copy and read back by name."""
     df = read_table(spark, tables_dir, "employee_raw")
     save_catalog_table(spark, df, "hr", "employee_raw_copy")
     return spark.table("hr.employee_raw_copy")
@@ -180,6 +186,7 @@ def sink_bucketed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def jdbc_sink(table: str, *, batch_size: int = 1000, parallelism: int = 4) -> dict:
+    """A sink into a new table of the in-process database, written in batches from several tasks."""
     return {
         "type": "jdbc",
         "url": derby_url(),
