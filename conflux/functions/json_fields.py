@@ -21,6 +21,7 @@ def parse_line(line: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """Whether a parsed line is a JSON object (false for arrays, scalars and unparsed lines)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
@@ -30,14 +31,17 @@ def kind(v: Column, path: str) -> Column:
 
 
 def absent_or_null(k: Column) -> Column:
+    """Whether a field kind means the key is missing or holds JSON null."""
     return k.isNull() | (k == F.lit(NULL_KIND))
 
 
 def is_number_kind(k: Column) -> Column:
+    """Whether a field kind is a JSON number."""
     return k.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | k.startswith("DECIMAL")
 
 
 def get(v: Column, path: str, type_: str) -> Column:
+    """A field of the parsed line cast to ``type_``, or NULL when it does not fit."""
     return F.try_variant_get(v, path, type_)
 
 

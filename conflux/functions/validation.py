@@ -51,6 +51,7 @@ KINDS = ("text", "email", "date", "double", "boolean", "enum", "uuid")
 
 @dataclass(frozen=True)
 class Field:
+    """One contract field: its name, kind, whether a value is required, enum values and default key."""
     name: str
     kind: str = "text"
     required: bool = True
@@ -64,6 +65,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Contract:
+    """A named, ordered list of fields that every valid record must satisfy."""
     name: str
     fields: tuple = field(default_factory=tuple)
 
@@ -112,10 +114,12 @@ def email_ok(c: Column) -> Column:
 
 
 def uuid_ok(c: Column) -> Column:
+    """NULL for NULL, else whether the whole text is a UUID in any hex case."""
     return c.rlike(UUID_PATTERN)
 
 
 def enum_ok(c: Column, values) -> Column:
+    """NULL for NULL, else whether the text is exactly one of ``values``."""
     return c.isin(*values)
 
 

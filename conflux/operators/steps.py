@@ -90,6 +90,7 @@ class ViewScope:
 
 @contextmanager
 def view_scope(spark: SparkSession):
+    """A :class:`ViewScope` closed when the block ends."""
     scope = ViewScope(spark)
     try:
         yield scope

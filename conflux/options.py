@@ -150,6 +150,7 @@ def resolve_connection(connections, name: str) -> dict:
 
 
 def vendor_col(database_type: Column) -> Column:
+    """Column form: the configured vendor trimmed, lower-cased and with aliases resolved."""
     v = F.lower(F.trim(database_type))
     expr = v
     for alias, canonical in VENDOR_ALIASES.items():
@@ -158,6 +159,7 @@ def vendor_col(database_type: Column) -> Column:
 
 
 def url_vendor_col(url: Column) -> Column:
+    """Column form: the vendor named by a JDBC URL prefix, or NULL."""
     expr = F.when(url.startswith("jdbc:"), F.regexp_extract(url, r"^jdbc:([^:]*):", 1))
     expr = F.when(expr == F.lit(""), F.lit(None)).otherwise(expr)
     for prefix, vendor in URL_VENDOR_ALIASES.items():
@@ -166,6 +168,7 @@ def url_vendor_col(url: Column) -> Column:
 
 
 def default_driver_col(vendor: Column) -> Column:
+    """Column form: the default JDBC driver class of a vendor, or NULL."""
     expr = F.lit(None).cast("string")
     for v, driver in VENDOR_DRIVERS.items():
         expr = F.when(vendor == F.lit(v), F.lit(driver)).otherwise(expr)

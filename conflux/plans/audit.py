@@ -19,6 +19,7 @@ AUDIT_SCHEMA = "run_id string, job string, stage string, name string, row_count
 
 
 def new_run_id() -> str:
+    """A new identifier shared by all audit rows of one run."""
     return uuid.uuid4().hex
 
 
@@ -45,4 +46,5 @@ def append_audit(rows: DataFrame, sink: dict) -> None:
 
 
 def select_audit(rows: DataFrame, columns=("run_id", "job", "stage", "name", "row_count")) -> DataFrame:
+    """Audit rows with their standard columns, in order."""
     return rows.select(*[F.col(c) for c in columns])

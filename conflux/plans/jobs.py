@@ -45,6 +45,7 @@ logger = logging.getLogger("conflux.jobs")
 
 @dataclass
 class JobContext:
+    """What callbacks receive: the session, the job's name and config, its frames and a shared dict."""
     spark: SparkSession
     job: str
     config: dict
@@ -55,6 +56,7 @@ class JobContext:
 
 @dataclass
 class BuiltJob:
+    """A planned job: its output, named sources and steps, rejects and frames to release afterwards."""
     name: str
     output: DataFrame
     sources: dict
@@ -66,6 +68,7 @@ class BuiltJob:
 
 @dataclass
 class JobRun:
+    """A finished job: its output, the sinks written and the audit rows of the run."""
     name: str
     output: DataFrame
     sinks_written: list
@@ -284,6 +287,7 @@ def run_job(
 
 
 def job_order(config: dict) -> list:
+    """Job names in ``etl_dags.jobs_order``, else in the order the configuration lists them."""
     dags = config.get("etl_dags") or {}
     order = dags.get("jobs_order") if isinstance(dags, dict) else None
     return list(order) if order is not None else list(config["etl_config"].keys())

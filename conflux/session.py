@@ -46,6 +46,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table of a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -54,6 +54,7 @@ CATALOG_TYPES = ("hive", "catalog", "table")
 
 
 def source_secrets(source: dict) -> list:
+    """Secret values of a source config, to keep out of messages."""
     opts = source.get("options") or {}
     return [v for k, v in {**source, **opts}.items() if k in SECRET_KEYS and v]
 

@@ -131,4 +131,5 @@ def ingest_customer_changes(spark: SparkSession, watch_dir: str, loaded_path: st
 
 
 def read_ingested(spark: SparkSession, loaded_path: str) -> DataFrame:
+    """Every line the ingest stream loaded, with its columns."""
     return spark.read.parquet(loaded_path).select(*INGEST_COLUMNS)
