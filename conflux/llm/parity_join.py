@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.llm.stored import stored
-from conflux.llm.words import SPACES, gram_hashes, hashed_words, mixed
+from conflux.llm.words import SPACES, gram_hashes, hashed_words, in_parts, mixed
 from conflux.session import read_table
 
 SHINGLE_WORDS = 5
@@ -91,27 +91,25 @@ def shingle_nodes(documents: DataFrame) -> DataFrame:
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
-                words = hashed_words(batch.column(2), SPACES)
-                sizes, nodes, parities, keys = [], [], [], []
-                for i in range(batch.num_rows):
-                    found = shingles(words.of(i))
-                    node = int(mixed(found).sum().astype(np.int64)) if len(found) else None
-                    new = node is not None and node not in seen
-                    seen.add(node)
-                    sizes.append(len(found))
-                    nodes.append(node)
-                    parities.append(parity(found).tobytes() if new else None)
-                    keys.append(cells(found).view(np.int64) if new else None)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                        pa.array(parities, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
-                    ],
-                    ["id", "text_hash", "n_shingles", "node", "parity", "cells"],
-                )
+        for batch in in_parts(batches, 2, 2000):
+            words = hashed_words(batch.column(2), SPACES)
+            sizes, nodes, parities, keys = [], [], [], []
+            for i in range(batch.num_rows):
+                found = shingles(words.of(i))
+                node = int(mixed(found).sum().astype(np.int64)) if len(found) else None
+                new = node is not None and node not in seen
+                seen.add(node)
+                sizes.append(len(found))
+                nodes.append(node)
+                parities.append(parity(found).tobytes() if new else None)
+                keys.append(cells(found).view(np.int64) if new else None)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                    pa.array(parities, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                ],
+                ["id", "text_hash", "n_shingles", "node", "parity", "cells"],
+            )
 
     kind = documents.schema["id"].dataType.simpleString()
     return documents.select("id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
@@ -182,18 +180,16 @@ def verified(pairs: DataFrame, described: DataFrame, documents: DataFrame) -> Da
     )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                texts = whole.column(0).slice(at, 1000)
-                words = hashed_words(texts, SPACES)
-                found = [shingles(words.of(i)) for i in range(len(texts))]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([int(mixed(each).sum().astype(np.int64)) for each in found], pa.int64()),
-                        pa.array([each.tobytes() for each in found], pa.binary()),
-                    ],
-                    ["node", "found"],
-                )
+        for batch in in_parts(batches, 0, 1000):
+            words = hashed_words(batch.column(0), SPACES)
+            found = [shingles(words.of(i)) for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([int(mixed(each).sum().astype(np.int64)) for each in found], pa.int64()),
+                    pa.array([each.tobytes() for each in found], pa.binary()),
+                ],
+                ["node", "found"],
+            )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,6 +6,7 @@ that end between words, so memory beyond one hash per word stays bounded however
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 PUNCTUATION = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
+#: Bytes of text in one part of a batch, and in one block of hashing.
+PART_BYTES = 16_000_000
 _BLOCK = 2_000_000
 _random = np.random.default_rng(20240229)
 _BYTE_VALUES = _random.integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -24,6 +27,22 @@ _PLACES = _random.integers(0, 1 << 64, 4096, dtype=np.uint64) | np.uint64(1)
 _GRAM_PLACES = _random.integers(0, 1 << 64, 64, dtype=np.uint64) | np.uint64(1)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], column: int, rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has at most `rows` rows and about PART_BYTES of text in a column.
+
+    A longer text is alone in its batch.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            full = np.searchsorted(ends, (ends[at - 1] if at else 0) + PART_BYTES, side="right")
+            stop = min(max(int(full), at + 1), at + rows)
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 @dataclass
 class Words:
     """Word hashes of a batch of texts; text i has the words from first[i] up to first[i + 1]."""
