@@ -12,9 +12,11 @@ similarity of exactly 0.75 a cell agrees, and is not empty, with a probability a
 missed only if all 48 differ, which has a probability below 1e-10. Sets of up to 16 shingles show
 enough single shingles to make a miss impossible.
 
-Documents with equal sets are one node from the start. If many nodes share a cell, all are compared
-with one of them first. Only where that leaves more than one component are the others compared,
-by a bit sketch whose Hamming distance also bounds the symmetric difference from below.
+Documents with equal sets are one node from the start. Before whole sets are compared, candidates must
+pass a bit sketch with one parity bit per place, whose Hamming distance bounds the symmetric difference
+from below as well. Where many nodes share a cell, the sketches also show which pairs are certain to
+link; a spanning tree of those stands for all of them, so a large group of near copies gives a number of
+pairs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -35,7 +37,6 @@ SHINGLE_WORDS = 5
 CELLS, PER_CELL, TINY = 48, 1.9, 16
 #: Nodes that share a cell and are all compared with each other at once.
 NARROW = 16
-PARITY_BITS = 1024
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -77,11 +78,18 @@ def cells(found: np.ndarray) -> np.ndarray:
 
 
 def parity(found: np.ndarray) -> np.ndarray:
-    """A bit per place, set if an odd number of shingles fall there."""
-    odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    """A bit per place, set if an odd number of shingles fall there; at least two places per shingle."""
+    places = max(256, 1 << (2 * len(found) - 1).bit_length())
+    odd = np.bincount((found % np.uint64(places)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8))
 
 
+def folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of equal length: places of the longer ones are joined as a shorter one has them."""
+    words = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(each, np.uint64).reshape(-1, words)) for each in sketches])
+
+
 def shingle_nodes(documents: DataFrame) -> DataFrame:
     """Describe each document's set: (id, text_hash, n_shingles, node, parity, cells).
 
@@ -119,45 +127,37 @@ def shingle_nodes(documents: DataFrame) -> DataFrame:
 
 
 def candidates(described: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a cell: (a, b, cell), a < b.
-
-    A cell shared by more than NARROW nodes gives pairs with its smallest node only, and one row
-    per node with a null a.
-    """
+    """Nodes that share a cell: pairs (a, b), a < b, or rows (b, cell) where more than NARROW share it."""
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, members, count = None, [], 0
+        cell, members = None, []
         for batch in batches:
             cells, nodes, sizes = (column.to_numpy() for column in batch.columns)
             a, b, shared = [], [], []
             changes = np.flatnonzero(np.diff(cells)) + 1
             for begin, end in zip([0, *changes], [*changes, len(cells)], strict=True):
                 if cells[begin] != cell:
-                    if end - begin == 1:
-                        cell, members, count = cells[begin], [(nodes[begin], sizes[begin])], 1
-                        continue
-                    cell, members, count = cells[begin], [], 0
+                    cell, members = cells[begin], []
                 for node, size in zip(nodes[begin:end], sizes[begin:end], strict=True):
                     if members and members[-1][0] == node:
                         continue
-                    count += 1
-                    if count == NARROW + 1:
+                    if len(members) == NARROW:
                         a += [None] * NARROW
                         b += [other for other, _ in members]
                         shared += [cell] * NARROW
-                        members = [members[0], members[-1]]
-                    for other, other_size in members if count <= NARROW else members[:1]:
+                    if len(members) >= NARROW:
+                        a.append(None)
+                        b.append(node)
+                        shared.append(cell)
+                        # From here on only the last member is needed, to pass over its repetitions.
+                        members = [*[(None, 0)] * NARROW, (node, size)]
+                        continue
+                    for other, other_size in members:
                         if similar(min(size, other_size), size, other_size):
                             a.append(other)
                             b.append(node)
                             shared.append(None)
-                    if count > NARROW:
-                        a.append(None)
-                        b.append(node)
-                        shared.append(cell)
-                        members[1] = (node, size)
-                    else:
-                        members.append((node, size))
+                    members.append((node, size))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, pa.int64()) for values in (a, b, shared)], ["a", "b", "cell"]
             )
@@ -168,6 +168,78 @@ def candidates(described: DataFrame) -> DataFrame:
     )
 
 
+def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches differ in no more places than linked sets can."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            apart = []
+            for both in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist(), strict=True):
+                one, other = folded(list(both))
+                apart.append(int(np.bitwise_count(one ^ other).sum()))
+            keep = pa.array(7 * np.array(apart, np.int64) <= size, pa.bool_())
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(keep)
+
+    def end(name: str) -> DataFrame:
+        return sketches.selectExpr(f"node as {name}", f"n as n_{name}", f"parity as parity_{name}")
+
+    return pairs.join(end("a"), "a").join(end("b"), "b").select("a", "b", "n_a", "n_b", "parity_a", "parity_b").mapInArrow(
+        compared, "a bigint, b bigint"
+    )
+
+
+def spanning_pairs(members: DataFrame, certain_only: bool) -> DataFrame:
+    """Pairs (a, b) that decide all links among the nodes of each cell.
+
+    `members` has (cell, node, n, parity, tree). Nodes of one tree are taken as linked already. Sets that
+    differ so little that they link for certain join their trees, one pair each. Other pairs that may link
+    are given in full, unless they lie in one tree or only certain ones are asked for.
+    """
+
+    def spanned(members: pa.Table) -> pa.RecordBatch:
+        node, size, tree = (members.column(name).to_numpy().copy() for name in ("node", "n", "tree"))
+        bits = folded(members.column("parity").to_pylist())
+        places = 64 * bits.shape[1]
+        pairs, open_pairs = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
+        for i in range(1, len(node)):
+            other = np.flatnonzero(tree[:i] != tree[i])
+            both = size[other] + size[i]
+            apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            may = (7 * apart <= both) & similar(np.minimum(size[other], size[i]), size[other], size[i])
+            # Undo the expected loss to shingles that share a place, and leave a wide margin.
+            likely = -places / 2 * np.log1p(-np.minimum(2 * apart / places, 0.99))
+            certain = may & (7 * (1.15 * likely + 3) <= both)
+            _, first = np.unique(tree[other[certain]], return_index=True)
+            for j in other[certain][first]:
+                pairs.append(np.array([[j, i]]))
+                tree[tree == tree[i]] = tree[j]
+            rest = other[may & ~certain]
+            if not certain_only and len(rest):
+                open_pairs.append(np.stack([rest, np.full(len(rest), i)], axis=1))
+        left = np.concatenate(open_pairs)
+        chosen = np.concatenate([*pairs, left[tree[left[:, 0]] != tree[left[:, 1]]]])
+        a, b = node[chosen[:, 0]], node[chosen[:, 1]]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            cells = batch.column(0).to_numpy()
+            changes = [0, *(np.flatnonzero(np.diff(cells)) + 1), len(cells)]
+            for begin, end in zip(changes, changes[1:], strict=False):
+                if begin < end:
+                    if held and held[0].column(0)[0].as_py() != cells[begin]:
+                        yield spanned(pa.Table.from_batches(held))
+                        held = []
+                    held.append(batch.slice(begin, end - begin))
+        if held:
+            yield spanned(pa.Table.from_batches(held))
+
+    members = members.select("cell", "node", "n", "parity", "tree")
+    return members.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(grouped, "a bigint, b bigint")
+
+
 def verified(pairs: DataFrame, described: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs of nodes (a, b) whose whole sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -209,6 +281,19 @@ def verified(pairs: DataFrame, described: DataFrame, documents: DataFrame) -> Da
     return both.select("a", "b", "found_a", "found_b").mapInArrow(compared, "a bigint, b bigint").distinct()
 
 
+def wide_pairs(wide: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) that decide all links among nodes (node, cell) of widely shared cells.
+
+    Near copies share many cells. So that they aren't joined anew in each, every node first joins others
+    in one of its cells, and the trees found there are known in all cells.
+    """
+    once = wide.groupBy("node").agg(F.min("cell").alias("cell")).join(sketches, "node")
+    certain = stored(spanning_pairs(once.withColumn("tree", F.col("node")), certain_only=True), "certain-pairs")
+    trees = components(certain).withColumnRenamed("component", "tree")
+    members = wide.join(sketches, "node").join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node"))
+    return certain.union(spanning_pairs(members, certain_only=False))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): one row (node, component) per node, the smallest node.
 
@@ -238,49 +323,6 @@ def components(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
 
 
-def leftovers(wide: DataFrame, found: DataFrame, described: DataFrame) -> DataFrame:
-    """Pairs within widely shared cells that lie in different components so far and may still link."""
-    placed = wide.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    undecided = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    sketches = described.where("parity is not null").groupBy("node").agg(
-        F.min("n_shingles").alias("n"), F.min("parity").alias("parity")
-    )
-    members = placed.join(undecided.where("low <> high").select("cell"), "cell").join(sketches, "node")
-
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple] = []
-
-        def pairs(table: pa.Table) -> pa.RecordBatch:
-            node, component, size = (table.column(name).to_numpy() for name in ("node", "component", "n"))
-            bits = np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(len(node), -1)
-            a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for i in range(1, len(node)):
-                apart = np.bitwise_count(bits[:i] ^ bits[i]).sum(axis=1, dtype=np.int64)
-                both = size[:i] + size[i]
-                fits = (component[:i] != component[i]) & (7 * apart <= both) & (4 * np.minimum(size[:i], size[i]) >= 3 * np.maximum(size[:i], size[i]))
-                a.append(node[:i][fits])
-                b.append(np.full(int(fits.sum()), node[i]))
-            a, b = np.concatenate(a), np.concatenate(b)
-            return pa.RecordBatch.from_arrays([np.minimum(a, b), np.maximum(a, b)], ["a", "b"])
-
-        for batch in batches:
-            cells = batch.column(0).to_numpy()
-            changes = [0, *(np.flatnonzero(np.diff(cells)) + 1), len(cells)]
-            for begin, end in zip(changes, changes[1:], strict=False):
-                if kept and kept[0].column(0)[0].as_py() != cells[begin]:
-                    yield pairs(pa.Table.from_batches(kept))
-                    kept = []
-                kept.append(batch.slice(begin, end - begin))
-        if kept:
-            yield pairs(pa.Table.from_batches(kept))
-
-    return (
-        members.select("cell", "node", "component", "n", "parity")
-        .repartition("cell").sortWithinPartitions("cell", "node")
-        .mapInArrow(near, "a bigint, b bigint").distinct()
-    )
-
-
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents that are linked, directly or through others.
 
@@ -291,13 +333,14 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     documents = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     described = stored(shingle_nodes(documents), "shingle-nodes")
+    sketches = described.where("parity is not null").groupBy("node").agg(
+        F.min("n_shingles").alias("n"), F.min("parity").alias("parity")
+    )
     met = stored(candidates(described), "candidates")
-    links = stored(verified(met.where("a is not null").select("a", "b").distinct(), described, documents), "links")
-    found = stored(components(links), "components")
-    wide = met.where("a is null").select(F.col("b").alias("node"), "cell").distinct()
-    late = stored(leftovers(wide, found, described), "late-pairs")
-    if not late.isEmpty():
-        found = stored(components(links.union(verified(late, described, documents))), "components")
+    narrow = plausible(met.where("a is not null").select("a", "b").distinct(), sketches)
+    wide = wide_pairs(met.where("a is null").select(F.col("b").alias("node"), "cell"), sketches)
+    pairs = stored(narrow.union(wide).distinct(), "pairs")
+    found = stored(components(verified(pairs, described, documents)), "components")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("low"))
     groups = nodes.join(found, "node", "left").select("node", "low", F.coalesce("component", "node").alias("group"))
     lowest = groups.groupBy("group").agg(F.min("low").alias("component_id"))
