@@ -78,8 +78,8 @@ def cells(found: np.ndarray) -> np.ndarray:
 
 
 def parity(found: np.ndarray) -> np.ndarray:
-    """A bit per place, set if an odd number of shingles fall there; at least two places per shingle."""
-    places = max(256, 1 << (2 * len(found) - 1).bit_length())
+    """A bit per place, set if an odd number of shingles fall there; at least eight places per shingle."""
+    places = max(256, 1 << (8 * len(found) - 1).bit_length())
     odd = np.bincount((found % np.uint64(places)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8))
 
@@ -207,9 +207,9 @@ def spanning_pairs(members: DataFrame, certain_only: bool) -> DataFrame:
             both = size[other] + size[i]
             apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
             may = (7 * apart <= both) & similar(np.minimum(size[other], size[i]), size[other], size[i])
-            # Undo the expected loss to shingles that share a place, and leave a wide margin.
-            likely = -places / 2 * np.log1p(-np.minimum(2 * apart / places, 0.99))
-            certain = may & (7 * (1.15 * likely + 3) <= both)
+            # Two shingles in one place cancel out. Add what is lost that way, plus four deviations.
+            lost = -places / 2 * np.log1p(-np.minimum(2 * apart / places, 0.99)) - apart
+            certain = may & (7 * (apart + lost + 4 * np.sqrt(2 * lost)) <= both)
             _, first = np.unique(tree[other[certain]], return_index=True)
             for j in other[certain][first]:
                 pairs.append(np.array([[j, i]]))
@@ -290,7 +290,9 @@ def wide_pairs(wide: DataFrame, sketches: DataFrame) -> DataFrame:
     once = wide.groupBy("node").agg(F.min("cell").alias("cell")).join(sketches, "node")
     certain = stored(spanning_pairs(once.withColumn("tree", F.col("node")), certain_only=True), "certain-pairs")
     trees = components(certain).withColumnRenamed("component", "tree")
-    members = wide.join(sketches, "node").join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node"))
+    placed = wide.join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node"))
+    undecided = placed.groupBy("cell").agg(F.min("tree").alias("low"), F.max("tree").alias("high")).where("low <> high")
+    members = placed.join(undecided.select("cell"), "cell").join(sketches, "node")
     return certain.union(spanning_pairs(members, certain_only=False))
 
 
