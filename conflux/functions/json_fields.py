@@ -16,8 +16,15 @@ NULL_KIND = "VOID"
 
 
 def parse_line(line: Column) -> Column:
-    """VARIANT of the trimmed line, or NULL when it does not parse."""
-    return F.try_parse_json(F.trim(line))
+    """VARIANT of the one JSON value that the line holds, or NULL when it does not parse.
+
+    The parser stops after the first value, so the line is read inside brackets that must close again.
+    Both kinds are needed: text that closes one of them early breaks the other. An object that repeats
+    a key is refused, as no value is the right one.
+    """
+    enclosed = F.concat(F.lit('{"in_array":['), line, F.lit('],"in_object":{"value":'), line, F.lit('},"complete":true}'))
+    parsed = F.try_parse_json(enclosed)
+    return F.try_variant_get(parsed, "$.in_object.value", "variant")
 
 
 def is_object(v: Column) -> Column:
@@ -51,7 +58,7 @@ def text_or_number(v: Column, path: str) -> Column:
 
 
 # ISO date-time text: date, 'T' or space, time with optional fraction, then Z, an offset or nothing.
-ISO_DATETIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,9})?)(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
+ISO_DATETIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,9})?)(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 
 
 def iso_to_utc(text: Column) -> Column:
@@ -60,7 +67,7 @@ def iso_to_utc(text: Column) -> Column:
     time = F.regexp_extract(text, ISO_DATETIME_PATTERN, 2)
     zone = F.regexp_extract(text, ISO_DATETIME_PATTERN, 3)
     local = F.when(date != F.lit(""), F.concat(date, F.lit("T"), time).try_cast("timestamp_ntz"))
-    digits = F.regexp_replace(zone, ":", "")
+    digits = F.rpad(F.regexp_replace(zone, ":", ""), 5, "0")
     sign = F.when(digits.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     minutes = F.when(
         (zone == F.lit("")) | (zone == F.lit("Z")), F.lit(0)

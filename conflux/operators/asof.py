@@ -1,12 +1,9 @@
 """As-of join: for each event, the latest mark at or before its time.
 
-Spark has no native as-of join. Marks (for example file deliveries) become
-validity intervals ``[time, next time)``, computed with windows within each
-day and over one row per day with marks. Each interval is exploded onto the calendar days it covers
-and events join on their day, with the interval test as an extra join
-condition. The large side is never sorted as a whole or gathered per key:
-the join is a broadcast or a shuffle on the day (split by adaptive skew
-handling when one day is hot).
+Spark has no native as-of join. Events and marks (for example file deliveries) are put together and cut
+into short slices of time. A running window finds the last mark within each slice. A summary with one
+row per slice in use carries the last mark of earlier slices over, for events before the first mark of
+their own slice. Work grows in line with events plus marks, and no task holds more than one slice.
 """
 
 from __future__ import annotations
@@ -15,48 +12,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def mark_intervals(marks: DataFrame, time_col: str, value_col: str) -> DataFrame:
-    """``(valid_from, valid_to, value, day)`` rows, one per covered day; ties keep the greatest value.
-
-    The next mark time comes from a window within each day; the last mark of
-    a day takes the first mark of the next day with marks, from a window over
-    one row per such day. Neither window holds more than one day's marks or
-    the calendar's days.
-    """
-    latest = marks.filter(F.col(time_col).isNotNull()).groupBy(F.col(time_col).alias("valid_from")).agg(
-        F.max(value_col).alias("value")
-    ).withColumn("mark_day", F.to_date("valid_from"))
-    within_day = latest.withColumn("next_same_day", F.lead("valid_from").over(Window.partitionBy("mark_day").orderBy("valid_from")))
-    days = latest.groupBy("mark_day").agg(F.min("valid_from").alias("first_of_day"))
-    next_day = days.withColumn("first_of_next_day", F.lead("first_of_day").over(Window.orderBy("mark_day")))
-    intervals = within_day.join(next_day.select("mark_day", "first_of_next_day"), "mark_day").select(
-        "valid_from", "value", F.coalesce("next_same_day", "first_of_next_day").alias("valid_to")
-    )
-    last_day = F.to_date(F.coalesce(F.col("valid_to"), F.col("valid_from")))
-    return intervals.withColumn("day", F.explode(F.sequence(F.to_date("valid_from"), last_day)))
-
-
-def asof_latest(events: DataFrame, event_time: str, marks: DataFrame, mark_time: str, mark_value: str, out: str) -> DataFrame:
+def asof_latest(
+    events: DataFrame, event_time: str, marks: DataFrame, mark_time: str, mark_value: str, out: str,
+    slice_unit: str = "minute",
+) -> DataFrame:
     """``events`` plus column ``out``: the value of the latest mark with time <= the event time.
 
-    Ties between marks at the same time go to the greatest value. Events
-    with a NULL time, or earlier than every mark, get NULL.
+    Ties between marks at the same time go to the greatest value. Events with a NULL time, or earlier
+    than every mark, get NULL. ``slice_unit`` is a unit of ``date_trunc``.
     """
-    intervals = mark_intervals(marks, mark_time, mark_value)
-    # Events after the last mark's day look up that day, which the open last interval covers.
-    last_day = intervals.agg(F.max("day")).scalar()
-    lookup_day = F.least(F.to_date(F.col(event_time)), last_day)
-    keyed = events.withColumn("__day", lookup_day)
-    iv = intervals.select(
-        F.col("day").alias("__iday"),
-        F.col("valid_from").alias("__from"),
-        F.col("valid_to").alias("__to"),
-        F.col("value").alias(out),
+    timed = events.where(F.col(event_time).isNotNull()).withColumn("__time", F.col(event_time))
+    latest = marks.where(F.col(mark_time).isNotNull()).groupBy(F.col(mark_time).alias("__time")).agg(
+        F.struct(F.max(mark_value).alias("value")).alias("__mark")
     )
-    cond = (
-        (keyed["__day"] == iv["__iday"])
-        & (keyed[event_time] >= iv["__from"])
-        & (iv["__to"].isNull() | (keyed[event_time] < iv["__to"]))
+    both = timed.unionByName(latest, allowMissingColumns=True).withColumn(
+        "__slice", F.date_trunc(slice_unit, "__time")
     )
-    joined = keyed.join(iv, cond, "left")
-    return joined.select(*[keyed[c] for c in events.columns], iv[out])
+    # At equal times the mark comes first, so that the event sees it.
+    running = Window.partitionBy("__slice").orderBy("__time", F.col("__mark").isNull())
+    seen = both.withColumn("__own", F.last("__mark", ignorenulls=True).over(running)).where(F.col("__mark").isNull())
+    slices = both.groupBy("__slice").agg(F.max(F.when(F.col("__mark").isNotNull(), F.struct("__time", "__mark"))).alias("__last"))
+    earlier = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("__slice", F.last("__last", ignorenulls=True).over(earlier)["__mark"].alias("__carried"))
+    placed = seen.join(carried, "__slice").select(*events.columns, F.coalesce("__own", "__carried")["value"].alias(out))
+    untimed = events.where(F.col(event_time).isNull())
+    return placed.unionByName(untimed.withColumn(out, F.lit(None).cast(placed.schema[out].dataType)))

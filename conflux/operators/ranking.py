@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 
 def ordered_positions(df: DataFrame, key: str, order, value: str, split_by, *,
-                      refine_by: Column | None = None, max_slice_rows: int = 1_000_000,
                       rn: str = "rn", prev: str = "prev", size: str = "size") -> DataFrame:
     """``df`` plus ``rn`` (from 1), ``prev`` (``value`` of the previous row) and ``size`` per ``key``.
 
@@ -29,19 +28,13 @@ def ordered_positions(df: DataFrame, key: str, order, value: str, split_by, *,
     NULL. Rows that tie on every ordering column are numbered in an
     arbitrary order.
 
-    With ``refine_by`` (a non-NULL expression that never decreases along the
-    ordering within a slice), slices holding more than ``max_slice_rows``
-    rows are cut further by it. Slice sizes come from one aggregate
-    (combined map-side), and only the heavy slices are joined back, so a
-    group whose rows crowd into one slice still spreads over many tasks.
+    The caller chooses how fine the slices are: one slice of one key is one task's work, and each key
+    adds one row per slice to the summary.
     """
     order = list(order)
     splits = [c if isinstance(c, Column) else F.col(c) for c in split_by]
     slice_cols = [f"__s{i}" for i in range(len(splits))]
     sliced = df.select(*df.columns, *[c.alias(n) for c, n in zip(splits, slice_cols)])
-    if refine_by is not None:
-        sliced = _refine_heavy_slices(sliced, key, slice_cols, refine_by, max_slice_rows)
-        slice_cols = [*slice_cols, "__sub"]
     local_w = Window.partitionBy(key, *slice_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = sliced.withColumn("__lrn", F.row_number().over(local_w)).withColumn("__lprev", F.lag(value).over(local_w))
     summary = local.groupBy(key, *slice_cols).agg(
@@ -62,18 +55,3 @@ def ordered_positions(df: DataFrame, key: str, order, value: str, split_by, *,
         F.when(F.col("__lrn") == 1, F.col("__carry")).otherwise(F.col("__lprev")).alias(prev),
         F.col("__size").cast("bigint").alias(size),
     )
-
-
-def _refine_heavy_slices(sliced: DataFrame, key: str, slice_cols: list, refine_by: Column, max_rows: int) -> DataFrame:
-    """Add ``__sub``: ``refine_by`` inside slices with more than ``max_rows`` rows, else 0."""
-    heavy = (
-        sliced.groupBy(key, *slice_cols).agg(F.count(F.lit(1)).alias("__n"))
-        .filter(F.col("__n") > F.lit(max_rows))
-        .select(F.col(key).alias("__hkey"), *[F.col(c).alias(f"__h{c}") for c in slice_cols], F.lit(True).alias("__heavy"))
-    )
-    cond = [F.col(key) == F.col("__hkey")] + [F.col(c) == F.col(f"__h{c}") for c in slice_cols]
-    joined = sliced.join(heavy, cond, "left")
-    return joined.select(
-        *sliced.columns,
-        F.when(F.col("__heavy"), refine_by).otherwise(F.lit(0)).cast("bigint").alias("__sub"),
-    )

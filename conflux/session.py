@@ -50,19 +50,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core before CPU-heavy per-row work.
-
-    A large input already has more partitions than cores and is returned
-    as it is; a small one (say a single Parquet row group) is redistributed
-    round-robin so that parsing does not run in one task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def recommended_conf(shuffle_partitions: int = 4000, partition_bytes: str = "256m") -> dict:
     """Session settings these jobs assume on a large cluster; pass to ``SparkSession.builder.config(map=...)``.
 

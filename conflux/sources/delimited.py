@@ -36,7 +36,8 @@ def field_pattern(delimiter: str) -> str:
     first field is not skipped.
     """
     d = _java_regex_escape(delimiter)
-    return f'{d}("(?:[^"]|"")*"|[^{d}]*)'
+    # Possessive runs take a field of any length without growing the matcher's stack.
+    return f'{d}("[^"]*+(?:""[^"]*+)*+"|[^{d}]*+)'
 
 
 def split_fields(line: Column, delimiter: str) -> Column:

@@ -23,8 +23,8 @@ from conflux.functions.once import with_column_once
 from conflux.functions.validation import parse_date
 from conflux.operators.latest import latest_per_key, merge_latest
 from conflux.plans.audit import audit_rows
-from conflux.session import read_table, scratch_path, spread
-from conflux.sinks.writers import read_back, write_sink
+from conflux.session import read_table, scratch_path
+from conflux.sinks.writers import materialise, read_back, write_sink
 from conflux.sources.delimited import check_presets, parse_landed_lines
 
 CUSTOMER_FIELDS = ["customer_id", "name", "email", "country", "segment", "balance", "signup_date", "active"]
@@ -59,7 +59,7 @@ def typed_extract_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     signup_date ``yyyy-MM-dd``, active true or false in any case. Empty
     fields are NULL and acceptable. Typed values are NULL on rejected lines.
     """
-    parsed = parse_landed_lines(spread(lines), manifest, CUSTOMER_FIELDS)
+    parsed = parse_landed_lines(lines, manifest, CUSTOMER_FIELDS)
     balance = F.when(F.col("balance").rlike(AMOUNT_PATTERN), F.col("balance").try_cast("decimal(18,2)"))
     signup = parse_date(F.col("signup_date"))
     active_text = F.lower(F.col("active"))
@@ -228,7 +228,7 @@ def customer_json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     directly would make Spark re-parse the JSON inside each filter.
     """
     lines = _t(spark, tables_dir, "customer_json_lines").join(api_manifest(spark, tables_dir), "file_id", "left_semi")
-    checked = json_line_status(spread(lines)).select(
+    checked = json_line_status(lines).select(
         "file_id", "line_no", "line", "status", *typed_json_columns(F.col("__v"))
     ).persist(StorageLevel.MEMORY_AND_DISK)
     target = {"name": "changes", "type": "parquet", "options": {"path": scratch_path(spark, "changes-loaded")}}
@@ -244,10 +244,11 @@ def customer_json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_customer_id(v: Column) -> Column:
-    """customer_id text, or a JSON number written as 12 digits with leading zeros."""
+    """customer_id text, or a JSON number written with at least 12 digits with leading zeros."""
     k = J.kind(v, "$.customer_id")
     as_text = J.get(v, "$.customer_id", "string")
-    as_number = F.lpad(J.get(v, "$.customer_id", "bigint").cast("string"), 12, "0")
+    digits = J.get(v, "$.customer_id", "bigint").cast("string")
+    as_number = F.lpad(digits, F.greatest(F.length(digits), F.lit(12)), F.lit("0"))
     return F.when(k == F.lit(J.TEXT), as_text).when(J.is_number_kind(k), as_number)
 
 
@@ -284,7 +285,7 @@ def upsert_customers(current: DataFrame | None, changes: DataFrame) -> DataFrame
 
 def customer_upsert_from_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the API change feed into a current customer table and read it back."""
-    changes = api_changes(spread(_t(spark, tables_dir, "customer_json_lines")))
+    changes = api_changes(_t(spark, tables_dir, "customer_json_lines"))
     sink = {"name": "customer_current", "type": "parquet", "options": {"path": scratch_path(spark, "api-current")}}
     write_sink(upsert_customers(None, changes), sink)
     return read_back(spark, sink).select(*UPSERT_COLUMNS)
@@ -292,7 +293,7 @@ def customer_upsert_from_api(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per tag of each change object, with its position, customer id and city."""
-    lines = spread(_t(spark, tables_dir, "customer_json_lines"))
+    lines = _t(spark, tables_dir, "customer_json_lines")
     staged = with_column_once(lines, "__v", J.parse_line(F.col("line"))).filter(J.is_object(F.col("__v")))
     vv = F.col("__v")
     return staged.select(
@@ -370,7 +371,7 @@ def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
         "customer_id", *HISTORY_FIELDS, F.col("arrived_at").alias("changed_at"),
         F.lit("extract").alias("source"), "file_id", "line_no",
     )
-    api = api_changes(spread(_t(spark, tables_dir, "customer_json_lines"))).filter(
+    api = api_changes(_t(spark, tables_dir, "customer_json_lines")).filter(
         F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull()
     ).select(
         "customer_id", *HISTORY_FIELDS, F.col("updated_at").alias("changed_at"),
@@ -392,17 +393,18 @@ def customer_history(versions: DataFrame) -> DataFrame:
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col("changed_at"))
     base = versions.withColumn("__attrs", F.struct(*[F.col(c) for c in HISTORY_FIELDS]))
-    hours = F.timestamp_diff("HOUR", epoch, F.col("changed_at"))
-    seconds = F.timestamp_diff("SECOND", epoch, F.col("changed_at"))
+    # Each pass reads its input several times, so the parsed versions and the kept ones are stored.
+    base = materialise(base)
+    minutes = F.timestamp_diff("MINUTE", epoch, F.col("changed_at"))
     order = ["changed_at", "file_id", "line_no"]
-    forward = ordered_positions(base, "customer_id", order, "__attrs", [hours], refine_by=seconds,
+    forward = ordered_positions(base, "customer_id", order, "__attrs", [minutes],
                                 rn="__rn", prev="__prev", size="__n")
-    kept = forward.filter(~F.col("__attrs").eqNullSafe(F.col("__prev"))).drop("__rn", "__prev", "__n")
+    kept = materialise(forward.filter(~F.col("__attrs").eqNullSafe(F.col("__prev"))).drop("__rn", "__prev", "__n"))
     # Reversed order: the previous version in it is the next one in time.
     backward_in = kept.select("*", (-micros).alias("__o1"), (-F.col("file_id")).alias("__o2"),
                               (-F.col("line_no")).alias("__o3"))
     backward = ordered_positions(backward_in, "customer_id", ["__o1", "__o2", "__o3"], "changed_at",
-                                 [-hours], refine_by=-seconds, rn="__rn", prev="__next", size="__n")
+                                 [-minutes], rn="__rn", prev="__next", size="__n")
     return backward.select(
         "customer_id", *HISTORY_FIELDS,
         F.col("changed_at").alias("valid_from"), F.col("__next").alias("valid_to"),

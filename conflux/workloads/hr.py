@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conflux.functions import validation as V
-from conflux.session import read_table, spread
+from conflux.session import read_table
 from conflux.workloads.common import sql_over_tables
 
 EMPLOYEE_TEXT_FIELDS = ("name", "email", "date_of_birth", "salary", "department", "elected_benefits")
@@ -30,7 +30,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_employees(raw: DataFrame) -> DataFrame:
     """record_id, valid, errors and the seven typed fields (NULL on rejected rows)."""
-    return V.validate(spread(raw), V.EMPLOYEE, keep=["record_id"])
+    return V.validate(raw, V.EMPLOYEE, keep=["record_id"])
 
 
 VALIDATION_COLUMNS = ["record_id", "valid", "errors", *V.EMPLOYEE.field_names]
@@ -57,7 +57,7 @@ def employee_validation(spark: SparkSession, tables_dir: str, valid_path: str |
     from conflux.session import scratch_path
 
     keep = ["record_id", "file_id", "line_no"]
-    checked = V.check(spread(_raw(spark, tables_dir)), V.EMPLOYEE, keep=keep, raw_prefix="raw_")
+    checked = V.check(_raw(spark, tables_dir), V.EMPLOYEE, keep=keep, raw_prefix="raw_")
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     valid_path = valid_path or scratch_path(spark, "employees-valid")
     rejects_path = rejects_path or scratch_path(spark, "employees-rejected")
@@ -271,7 +271,7 @@ def column_profile(df: DataFrame, rsd: float = 0.02, buckets: int = 64) -> DataF
 
 def column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of every employee_raw column."""
-    return column_profile(spread(_raw(spark, tables_dir)))
+    return column_profile(_raw(spark, tables_dir))
 
 
 # ------------------------------------------------- SQL steps over employee_raw
@@ -346,7 +346,7 @@ ID_BLOCK = 100_000
 NO_TIME_SLICES = -(1 << 60)
 
 
-def sql_window(spark: SparkSession, tables_dir: str, max_slice_rows: int = 1_000_000) -> DataFrame:
+def sql_window(spark: SparkSession, tables_dir: str, slice_unit: str = "MINUTE") -> DataFrame:
     """Row number, previous salary and id size per employee id by change time.
 
     Same result as ``ID_HISTORY_WINDOW_SQL``, computed so that an id carried
@@ -355,15 +355,11 @@ def sql_window(spark: SparkSession, tables_dir: str, max_slice_rows: int = 1_000
     from conflux.operators.ranking import ordered_positions
 
     rows = _raw(spark, tables_dir).filter(F.col("employee_id").isNotNull()).select("record_id", "employee_id", "updated_at", "salary")
-    # Slices follow the ordering: hours since 1970 of the change; rows without a change time
-    # come first, in blocks of record ids.
-    hours = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("updated_at"))
-    split_by = [F.coalesce(hours, F.lit(NO_TIME_SLICES) + F.floor(F.col("record_id") / F.lit(ID_BLOCK)))]
-    # Within a heavy slice, seconds of the change time (record ids for rows without one).
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("updated_at"))
-    refine = F.coalesce(seconds, F.col("record_id"))
+    # Slices follow the ordering: minutes since 1970 of the change; rows without a change time come
+    # first, in blocks of record ids.
+    times = F.timestamp_diff(slice_unit, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("updated_at"))
+    split_by = [F.coalesce(times, F.lit(NO_TIME_SLICES) + F.floor(F.col("record_id") / F.lit(ID_BLOCK)))]
     out = ordered_positions(rows, "employee_id", ["updated_at", "record_id"], "salary", split_by,
-                            refine_by=refine, max_slice_rows=max_slice_rows,
                             rn="rn", prev="prev_salary", size="n_in_id")
     return out.select("record_id", "employee_id", "rn", "prev_salary", "n_in_id")
 
@@ -526,7 +522,7 @@ def employee_load_with_quarantine(spark: SparkSession, tables_dir: str, valid_pa
     from pyspark import StorageLevel
 
     raw = _raw(spark, tables_dir)
-    checked = V.check(spread(raw), V.EMPLOYEE, keep=["record_id", "file_id", "line_no"], raw_prefix="raw_")
+    checked = V.check(raw, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"], raw_prefix="raw_")
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     valid = V.valid_rows(checked, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"])
     rejects = V.reject_rows(checked, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"])

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.options import LOSSLESS_CSV_OPTIONS
@@ -153,13 +153,23 @@ def sink_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def folder_value(text: Column) -> Column:
+    """``text`` as a partition value of its own: Spark puts empty text into the folder of NULL.
+
+    Empty text becomes one underscore, and text of underscores alone gets one more, so no two values
+    share a folder. The column itself stays in the files.
+    """
+    return F.when(text.rlike("^_*$"), F.concat(text, F.lit("_"))).otherwise(text)
+
+
 def sink_partitioned(spark: SparkSession, tables_dir: str, value: str = "IT") -> DataFrame:
     """Parquet with one folder per department; reading one value skips every other folder."""
     df = read_table(spark, tables_dir, "employee_raw")
-    sink = {"type": "parquet", "partition_by": ["department"], "options": {"path": scratch_path(spark, "sink-partitioned")}}
-    write_sink(df, sink)
-    back = read_back(spark, sink, schema=df.schema)
-    return back.filter(F.col("department") == F.lit(value)).select(*df.columns)
+    keyed = df.withColumn("department_folder", folder_value(F.col("department")))
+    sink = {"type": "parquet", "partition_by": ["department_folder"], "options": {"path": scratch_path(spark, "sink-partitioned")}}
+    write_sink(keyed, sink)
+    back = read_back(spark, sink, schema=keyed.schema)
+    return back.filter(F.col("department_folder") == folder_value(F.lit(value))).select(*df.columns)
 
 
 # ---------------------------------------------------------------- catalog

@@ -93,7 +93,7 @@ def test_heavy_slices_are_refined_and_results_unchanged(spark):
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     split = [F.coalesce(F.timestamp_diff("HOUR", epoch, F.col("at")), F.lit(-(1 << 60)) + F.floor(F.col("id") / 1000))]
     refine = F.coalesce(F.timestamp_diff("SECOND", epoch, F.col("at")), F.col("id"))
-    out = ordered_positions(df, "key", ["at", "id"], "value", split, refine_by=refine, max_slice_rows=5)
+    out = ordered_positions(df, "key", ["at", "id"], "value", split)
     got = {r.id: (r.rn, r.prev, r.size) for r in out.collect()}
     expected = {}
     for key in ("hot", "cold"):
@@ -107,4 +107,4 @@ def test_window_job_with_small_slices_matches_sql(spark, sf001):
     from conflux.workloads import hr
     from tests.crosscheck import assert_same
 
-    assert_same(hr.sql_window(spark, sf001, max_slice_rows=20), sf001, hr.ID_HISTORY_WINDOW_DUCKDB_SQL)
+    assert_same(hr.sql_window(spark, sf001, slice_unit="SECOND"), sf001, hr.ID_HISTORY_WINDOW_DUCKDB_SQL)
