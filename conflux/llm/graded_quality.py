@@ -27,7 +27,7 @@ SAMPLE = 20_000
 WORD_BUCKETS = 1 << 18
 #: A word has a weight if at least so many documents of the sample have it.
 MIN_DOCUMENTS = 15
-STEPS, RATE, DECAY = 300, 0.1, 1e-4
+STEPS, RATE, DECAY = 300, 0.1, 1e-3
 
 #: Characters whose share of a text tells about its layout, by kind.
 _KINDS = {

@@ -446,10 +446,12 @@ def with_main_text(pages: DataFrame, html_column: str = "html", text_column: str
     others = [name for name in pages.columns if name not in (html_column, text_column)]
     source = pages.select(*others, F.col(html_column).cast("string").alias(text_column))
 
+    names = source.columns
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, len(others), 200):
             texts = extract(batch.column(len(others)).to_pylist(), sent.value)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], source.columns)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names)
 
     return source.mapInArrow(read, source.schema)
 
