@@ -27,6 +27,8 @@ BYTE_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
+_SPACE_LETTER = chr(_BYTE_LETTERS[0x20])
+
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" (?:\s|$)")
 _LATIN = re.compile(r"[\0-ɏ]*")
@@ -44,7 +46,12 @@ class _Pieces(dict):
         self.model = model
 
     def __missing__(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        if piece.isascii() and piece[1:].isalpha() and piece[0] == " ":
+            letters = _SPACE_LETTER + piece[1:]
+        elif piece.isascii() and piece.isalpha():
+            letters = piece
+        else:
+            letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
         ids = [token.id for token in self.model.tokenize(letters)]
         found = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= REMEMBERED_LENGTH:
@@ -72,7 +79,14 @@ class _Chunks(dict):
             lower = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).lower()
             found = b"".join([self.pieces[piece] for piece in WORD_PATTERN.findall(lower)])
         else:
-            found = b"".join([self.pieces[piece] for piece in BYTE_PATTERN.findall(chunk)])
+            # Most chunks are a word, perhaps with a stop or comma, which needs no pattern.
+            word = chunk.removeprefix(" ")
+            if word.isalpha():
+                found = self.pieces[chunk]
+            elif word[:-1].isalpha() and word[-1] in ".,":
+                found = self.pieces[chunk[:-1]] + self.pieces[chunk[-1]]
+            else:
+                found = b"".join([self.pieces[piece] for piece in BYTE_PATTERN.findall(chunk)])
         if len(chunk) <= REMEMBERED_LENGTH:
             self[chunk] = found
         return found
