@@ -1,0 +1,52 @@
+"""A stored table that changes are merged into, batch after batch.
+
+Every merge writes a complete new copy of the table into a folder of its own and then appends one row to
+a small log that names it. Readers follow the newest log row, so they see the table as it was before the
+merge or after it, never in between: a merge that fails midway leaves a folder that nothing refers to.
+One writer at a time is assumed. Earlier copies stay, for readers that still use them and for the owner of
+the folder to delete.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "version bigint, folder string"
+
+
+class StoredTable:
+    """The table kept under ``path``, a folder that every executor can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _newest(self):
+        """Version and folder of the newest complete copy; None before the first merge."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return None
+            raise
+        return log.agg(F.max(F.struct("version", "folder")).alias("newest")).first()["newest"]
+
+    def read(self) -> DataFrame | None:
+        """The table as the last complete merge left it; None if there was none."""
+        newest = self._newest()
+        return None if newest is None else self.spark.read.parquet(f"{self.path}/{newest['folder']}")
+
+    def merge(self, changes: DataFrame, merged: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Replace the table by ``merged(current, changes)``; ``current`` is None in the first merge."""
+        newest = self._newest()
+        current = None if newest is None else self.spark.read.parquet(f"{self.path}/{newest['folder']}")
+        folder = f"copy-{uuid.uuid4().hex}"
+        merged(current, changes).write.parquet(f"{self.path}/{folder}")
+        version = 1 if newest is None else newest["version"] + 1
+        entry = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(folder).alias("folder"))
+        entry.write.mode("append").parquet(f"{self.path}/log")

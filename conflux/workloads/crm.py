@@ -24,6 +24,7 @@ from conflux.functions.validation import parse_date
 from conflux.operators.latest import latest_per_key, merge_latest
 from conflux.plans.audit import audit_rows
 from conflux.session import read_table, scratch_path
+from conflux.sinks.stored_table import StoredTable
 from conflux.sinks.writers import materialise, read_back, write_sink
 from conflux.sources.delimited import check_presets, parse_landed_lines
 
@@ -48,6 +49,12 @@ def extract_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir, "landing_files").filter(F.col("source_system") == "crm_extract")
 
 
+def file_batches(rows: DataFrame) -> list[DataFrame]:
+    """The rows in two batches of whole files: the lower half of the file ids, then the upper half."""
+    middle = rows.agg(F.expr("(min(file_id) + max(file_id)) div 2")).first()[0]
+    return [rows.filter(F.col("file_id") <= middle), rows.filter(F.col("file_id") > middle)]
+
+
 # ------------------------------------------------------- delimited extracts
 
 
@@ -111,30 +118,29 @@ def customer_files_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return quarantine_extracts(spark, tables_dir, target, rejects)
 
 
-def extract_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loaded extract lines with a customer_id, with their delivery's arrival time."""
+def extract_changes(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """Loaded extract lines with a customer_id, with their delivery's arrival time; by default of all lines."""
     manifest = extract_manifest(spark, tables_dir).select("file_id", "preset", "header", "arrived_at")
     check_presets(manifest)
-    typed = typed_extract_lines(_t(spark, tables_dir, "customer_lines"), manifest)
+    typed = typed_extract_lines(_t(spark, tables_dir, "customer_lines") if lines is None else lines, manifest)
     return typed.filter((F.col("status") == "loaded") & F.col("customer_id").isNotNull())
 
 
 SNAPSHOT_ORDER = ["arrived_at", "file_id", "line_no"]
 
 
-def customer_snapshot(changes: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def customer_snapshot(current: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Current customers: per customer_id the latest delivered line (arrival, then file, then line)."""
     cols = ["customer_id", *CUSTOMER_FIELDS[1:], "file_id", "arrived_at", "line_no"]
-    merged = merge_latest(current, changes.select(*cols), "customer_id", SNAPSHOT_ORDER)
-    return merged
+    return merge_latest(current, changes.select(*cols), "customer_id", SNAPSHOT_ORDER)
 
 
-def customer_snapshot_from_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every extract into an empty current table, store it, and read it back."""
-    snapshot = customer_snapshot(extract_changes(spark, tables_dir))
-    sink = {"name": "customer_current", "type": "parquet", "options": {"path": scratch_path(spark, "customer-current")}}
-    write_sink(snapshot, sink)
-    return read_back(spark, sink).select(*CUSTOMER_FIELDS, "file_id")
+def customer_snapshot_from_extracts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Merge the extracts, in batches of files, into the current table stored at ``path`` and read it back."""
+    table = StoredTable(spark, path or scratch_path(spark, "customer-current"))
+    for lines in file_batches(_t(spark, tables_dir, "customer_lines")):
+        table.merge(extract_changes(spark, tables_dir, lines), customer_snapshot)
+    return table.read().select(*CUSTOMER_FIELDS, "file_id")
 
 
 def customer_extracts_to_lake(spark: SparkSession, tables_dir: str, audit: dict | None = None) -> DataFrame:
@@ -283,12 +289,56 @@ def upsert_customers(current: DataFrame | None, changes: DataFrame) -> DataFrame
     return merge_latest(current, usable.select(*cols), "customer_id", ["updated_at", "file_id", "line_no"])
 
 
-def customer_upsert_from_api(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the API change feed into a current customer table and read it back."""
-    changes = api_changes(_t(spark, tables_dir, "customer_json_lines"))
-    sink = {"name": "customer_current", "type": "parquet", "options": {"path": scratch_path(spark, "api-current")}}
-    write_sink(upsert_customers(None, changes), sink)
-    return read_back(spark, sink).select(*UPSERT_COLUMNS)
+def customer_upsert_from_api(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Merge the API changes, in batches of files, into the customer table stored at ``path`` and read it back."""
+    table = StoredTable(spark, path or scratch_path(spark, "api-current"))
+    for lines in file_batches(_t(spark, tables_dir, "customer_json_lines")):
+        table.merge(api_changes(lines), upsert_customers)
+    return table.read().select(*UPSERT_COLUMNS)
+
+
+# ------------------------------------------------------------ customer master
+
+MASTER_FIELDS = ["name", "email", "country", "segment", "balance", "active"]
+MASTER_ORDER = ["changed_at", "file_id", "line_no"]
+
+
+def master_versions_from_extracts(changes: DataFrame) -> DataFrame:
+    """Customer versions of loaded extract lines, changed when their delivery arrived."""
+    dated = changes.withColumn("changed_at", F.col("arrived_at"))
+    return dated.select("customer_id", *MASTER_FIELDS, *MASTER_ORDER, "signup_date", F.struct(*MASTER_ORDER).alias("signup_from"))
+
+
+def master_versions_from_api(changes: DataFrame) -> DataFrame:
+    """Customer versions of API changes with an id and a time; the API knows no sign-up date."""
+    dated = changes.withColumn("changed_at", F.col("updated_at")).filter("customer_id IS NOT NULL AND changed_at IS NOT NULL")
+    return dated.select(
+        "customer_id", *MASTER_FIELDS, *MASTER_ORDER, F.lit(None).cast("date").alias("signup_date"),
+        F.when(F.lit(False), F.struct(*MASTER_ORDER)).alias("signup_from"),
+    )
+
+
+def merge_master(current: DataFrame | None, versions: DataFrame) -> DataFrame:
+    """The newest version of each customer, with the sign-up date of its newest extract line.
+
+    ``signup_from`` keeps that line's place in the order, so batches can come in any order and again.
+    """
+    both = versions if current is None else current.unionByName(versions)
+    newest = F.max_by(F.struct(*MASTER_FIELDS, *MASTER_ORDER), F.struct(*MASTER_ORDER))
+    return both.groupBy("customer_id").agg(
+        newest.alias("newest"), F.max_by("signup_date", "signup_from").alias("signup_date"), F.max("signup_from").alias("signup_from")
+    ).select("customer_id", "newest.*", "signup_date", "signup_from")
+
+
+def customer_master_merge(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Fill the customer table stored at ``path`` from the extracts, merge the API changes and read it back."""
+    table = StoredTable(spark, path or scratch_path(spark, "customer-master"))
+    table.merge(master_versions_from_extracts(extract_changes(spark, tables_dir)), merge_master)
+    for lines in file_batches(_t(spark, tables_dir, "customer_json_lines")):
+        table.merge(master_versions_from_api(api_changes(lines)), merge_master)
+    return table.read().select(
+        "customer_id", "name", "email", "country", "segment", "balance", "signup_date", "active", *MASTER_ORDER
+    )
 
 
 def customer_tags(spark: SparkSession, tables_dir: str) -> DataFrame:

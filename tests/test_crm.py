@@ -186,8 +186,8 @@ def test_lake_audit_reconciles(spark, sf0001, tmp_dir):
 
 def test_snapshot_merge_is_idempotent(spark, sf0001):
     changes = crm.extract_changes(spark, sf0001)
-    once = crm.customer_snapshot(changes)
-    twice = crm.customer_snapshot(changes, once)
+    once = crm.customer_snapshot(None, changes)
+    twice = crm.customer_snapshot(once, changes)
     assert Counter(tuple(r) for r in once.collect()) == Counter(tuple(r) for r in twice.collect())
 
 
