@@ -52,7 +52,12 @@ def fit_trigrams(
 ) -> tuple[list[str], np.ndarray]:
     """Languages and log-probabilities of trigrams, from at most `sample` labelled texts chosen by hash."""
     texts = documents.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).dropna()
-    chosen = texts.orderBy(F.xxhash64("text")).limit(sample)
+    total = texts.count()
+    # Sorting takes up to `sample` whole texts from every task, so only the front of the order, about
+    # twice the sample, goes into it.
+    front = -(2**63) + (2**64 - 1) * min(2 * sample, total) // max(total, 1)
+    texts = texts.withColumn("place", F.xxhash64("text")).where(F.col("place") <= F.lit(front))
+    chosen = texts.orderBy("place").limit(sample).drop("place")
     counts: dict[str, np.ndarray] = {}
     for lang, text in chosen.toLocalIterator():
         counts.setdefault(lang, np.full(BUCKETS, 0.1))
