@@ -53,10 +53,15 @@ SECRET_KEYS = ("password",)
 CATALOG_TYPES = ("hive", "catalog", "table")
 
 
-def source_secrets(source: dict) -> list:
-    """Secret values of a source config, to keep out of messages."""
-    opts = source.get("options") or {}
-    return [v for k, v in {**source, **opts}.items() if k in SECRET_KEYS and v]
+def source_secrets(source: dict, connections=None) -> list:
+    """Secret values of a source config and of the connection it names, to keep out of messages."""
+    found = [*source.items(), *(source.get("options") or {}).items()]
+    if source.get("connection") is not None and connections is not None:
+        try:
+            found += resolve_connection(connections, source["connection"]).items()
+        except ConfigError:
+            pass  # an unusable connection was refused before its password was used
+    return [v for k, v in found if k in SECRET_KEYS and v]
 
 
 def _schema(reader, source: dict):
@@ -244,7 +249,7 @@ def read_source(spark: SparkSession, source: dict, *, job: str | None = None, co
         raise
     except Exception as exc:  # the reader's own error, with secrets removed
         label = source.get("name") or source.get("type") if isinstance(source, dict) else None
-        reason = scrub(f"cannot read source {label!r}: {type(exc).__name__}: {exc}", source_secrets(source))
+        reason = scrub(f"cannot read source {label!r}: {type(exc).__name__}: {exc}", source_secrets(source, connections))
         if job is not None:
             from conflux.errors import JobError
 

@@ -50,3 +50,14 @@ def test_resolving_the_connections_table_keeps_secrets_out(spark, sf0001):
     secrets = {r.password for r in spark.read.parquet(f"{sf0001}/sink_connections.parquet").collect() if r.password}
     text = " ".join(str(v) for r in out.collect() for v in r)
     assert not any(s in text for s in secrets)
+
+
+def test_read_errors_hide_the_password_of_a_named_connection(spark):
+    from conflux.sources import read_source
+
+    # Made-up connection whose driver class repeats the password, so that the error would show it.
+    connections = {"db": {"database_type": "postgresql", "url": "jdbc:postgresql://h/db", "password": "hushhush",
+                          "driver": "no.such.hushhush"}}
+    with pytest.raises(ConfigError) as err:
+        read_source(spark, {"type": "jdbc", "connection": "db", "table": "t"}, connections=connections)
+    assert "no.such." in str(err.value) and "hushhush" not in str(err.value)
