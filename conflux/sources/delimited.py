@@ -15,6 +15,10 @@ empty line yields no row; an empty field is NULL.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +98,37 @@ def parse_landed_lines(lines: DataFrame, manifest: DataFrame, columns) -> DataFr
     )
 
 
+def without_first_lines(lines: DataFrame) -> DataFrame:
+    """Text-file lines (column ``value``) without line 1 of each file.
+
+    Apply it directly to a text source. A file's first line is the first row of
+    its split at byte 0, which each task can tell without seeing other splits.
+    """
+
+    def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_path, last_start = None, None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            _, path, start = batch.columns
+            path_before = pa.concat_arrays([pa.array([last_path], path.type), path[:-1]])
+            start_before = pa.concat_arrays([pa.array([last_start], start.type), start[:-1]])
+            same_split = pc.and_(pc.equal(path, path_before), pc.equal(start, start_before))
+            first = pc.and_(pc.equal(start, 0), pc.invert(pc.fill_null(same_split, False)))
+            last_path, last_start = path[-1].as_py(), start[-1].as_py()
+            yield batch.select(["value"]).filter(pc.invert(first))
+
+    placed = lines.select("value", F.input_file_name().alias("path"), F.input_file_block_start().alias("start"))
+    return placed.mapInArrow(rest, "value string")
+
+
+def split_text_lines(lines: DataFrame, delimiter: str, columns) -> DataFrame:
+    """One row of text columns per non-empty line (column ``value``), lines of white space included."""
+    text = _strip_cr(F.col("value"))
+    fields = with_column_once(lines.filter(text != F.lit("")), "__fields", split_fields(text, delimiter))
+    return fields.select(*[F.get(F.col("__fields"), i).alias(name) for i, name in enumerate(columns)])
+
+
 def check_presets(manifest: DataFrame) -> None:
     """Fail if any delivery names a preset that is not known (names are case-sensitive)."""
     bad = manifest.filter(F.col("preset").isNull() | ~F.col("preset").isin(*DELIMITER_PRESETS.keys())).limit(1).collect()

@@ -24,7 +24,7 @@ def _entries(files) -> list:
 
 
 def read_delivered_files(spark: SparkSession, files, *, schema=None, options: dict | None = None,
-                         tag_preset: bool = False, rfc4180: bool = True) -> DataFrame:
+                         tag_preset: bool = False, rfc4180: bool = True, every_line: bool = False) -> DataFrame:
     """Union of every file read with its own preset and header flag (a NULL flag means no header).
 
     ``files``: list of dicts or a DataFrame with ``path``, ``preset``,
@@ -44,6 +44,7 @@ def read_delivered_files(spark: SparkSession, files, *, schema=None, options: di
             "type": "csv",
             "preset": preset,
             "rfc4180": rfc4180,
+            "every_line": every_line,
             "options": {"header": "true" if header else "false", **(options or {}), "path": paths},
         }
         if schema is not None:

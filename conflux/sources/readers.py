@@ -27,8 +27,12 @@ Source config keys (all optional except ``type``):
 ``drop_header_repeats``
     For csv with a header: also drop later lines that repeat the header.
 ``infer``
-    ``basic`` for csv: read text, then type columns as bigint, double,
-    boolean or text in one aggregate pass (dates stay text).
+    ``basic`` for csv: read text, then type columns as bigint, double, date,
+    boolean or text in one aggregate pass.
+``every_line``
+    For csv and json: one row per non-empty line. Spark's own readers drop
+    lines of white space and split a JSON array into rows. Fields are text;
+    csv takes the options ``path``, ``delimiter`` and ``header`` only.
 ``allow_missing``
     With a schema: a path glob that matches nothing gives an empty table.
 ``column_case``
@@ -83,6 +87,34 @@ def _read_file_like(spark: SparkSession, source: dict, fmt: str, options: dict)
         raise
 
 
+def _text_lines(spark: SparkSession, source: dict, path) -> DataFrame:
+    return _read_file_like(
+        spark, {"schema": "value string", "allow_missing": source.get("allow_missing")}, "text", {"path": path, "lineSep": "\n"}
+    )
+
+
+def _read_csv_lines(spark: SparkSession, source: dict, options: dict) -> DataFrame:
+    """Delimited text, one row per non-empty line, with the names of the schema or of the header."""
+    from pyspark.sql.types import StructType
+
+    from conflux.sources.delimited import split_text_lines, without_first_lines
+
+    other = set(options) - {"path", "delimiter", "sep", "header", "quote", "escape"}
+    if other:
+        raise ConfigError(f"every_line does not go with the csv options {sorted(other)}")
+    header = str(options.get("header", "false")).lower() == "true"
+    schema = source.get("schema")
+    if schema is not None:
+        names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+    elif header:
+        names = _read_file_like(spark, source, "csv", dict(options)).columns
+    else:
+        raise ConfigError("every_line needs a schema or a header line")
+    lines = _text_lines(spark, source, options["path"])
+    delimiter = options.get("sep", options.get("delimiter", ","))
+    return split_text_lines(without_first_lines(lines) if header else lines, delimiter, names)
+
+
 def _read_csv(spark: SparkSession, source: dict) -> DataFrame:
     options = dict(source.get("options") or {})
     flat_path = source.get("path")
@@ -94,6 +126,8 @@ def _read_csv(spark: SparkSession, source: dict) -> DataFrame:
         options["path"] = flat_path
     preset = source.get("default_option_template", source.get("preset"))
     merged = delimited_options(preset, options, rfc4180=source.get("rfc4180", True))
+    if source.get("every_line"):
+        return _read_csv_lines(spark, source, merged)
     merged.setdefault("timestampNTZFormat", TEXT_TIMESTAMP_OPTIONS["timestampNTZFormat"])
     return _read_file_like(spark, source, "csv", merged)
 
@@ -102,6 +136,10 @@ def _read_json(spark: SparkSession, source: dict) -> DataFrame:
     options = dict(source.get("options") or {})
     if source.get("path") is not None:
         options.setdefault("path", source["path"])
+    if source.get("every_line"):
+        from conflux.sources.json_lines import read_json_lines
+
+        return read_json_lines(_text_lines(spark, source, options["path"]))
     options.setdefault("timestampNTZFormat", TEXT_TIMESTAMP_OPTIONS["timestampNTZFormat"])
     return _read_file_like(spark, source, "json", options)
 
@@ -176,7 +214,7 @@ def _read_one(spark: SparkSession, source: dict, connections=None) -> DataFrame:
 
         df = read_delivered_files(
             spark, source["files"], schema=source.get("schema"), options=source.get("options"),
-            tag_preset=source.get("tag_preset", False),
+            tag_preset=source.get("tag_preset", False), every_line=source.get("every_line", False),
         )
         return _apply_source_sql(spark, df, source)
     if kind in CATALOG_TYPES:
