@@ -26,18 +26,18 @@ from conflux.functions.once import with_column_once
 VALIDATION_COLUMNS = ["record_id", "valid", "errors", *V.EMPLOYEE.field_names]
 
 
-def _batch_writer(split, valid_path: str, rejects_path: str, fmt: str = "parquet"):
+def _batch_writer(check, split, valid_path: str, rejects_path: str, fmt: str = "parquet"):
     def write(batch: DataFrame, batch_id: int) -> None:
         from pyspark import StorageLevel
 
-        # The batch feeds two sinks; keep it (memory, then disk) instead of reading its files twice.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # The checked rows feed two sinks; keep them (memory, then disk) instead of checking them twice.
+        checked = check(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            good, bad = split(batch)
+            good, bad = split(checked)
             good.write.format(fmt).mode("overwrite").save(f"{valid_path}/batch_id={batch_id}")
             bad.write.format(fmt).mode("overwrite").save(f"{rejects_path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     return write
 
@@ -66,12 +66,12 @@ def validate_employee_feed(spark: SparkSession, watch_dir: str, schema, valid_pa
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(watch_dir)
 
-    def split(batch: DataFrame):
-        from conflux.workloads.hr import split_validated
+    from conflux.workloads.hr import split_validated
 
-        return split_validated(V.check(batch, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"], raw_prefix="raw_"))
+    def check(batch: DataFrame) -> DataFrame:
+        return V.check(batch, V.EMPLOYEE, keep=["record_id", "file_id", "line_no"], raw_prefix="raw_")
 
-    return _run(stream.writeStream.foreachBatch(_batch_writer(split, valid_path, rejects_path)),
+    return _run(stream.writeStream.foreachBatch(_batch_writer(check, split_validated, valid_path, rejects_path)),
                 checkpoint, available_now, processing_time)
 
 
@@ -110,10 +110,12 @@ def ingest_customer_changes(spark: SparkSession, watch_dir: str, loaded_path: st
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(watch_dir).select("value", "_metadata")
 
-    def split(batch: DataFrame):
+    def check(batch: DataFrame) -> DataFrame:
+        return with_column_once(file_lines(batch), "__v", J.parse_line(F.col("raw")))
+
+    def split(lines: DataFrame):
         from conflux.workloads.crm import api_customer_id
 
-        lines = with_column_once(file_lines(batch), "__v", J.parse_line(F.col("raw")))
         ok = J.is_object(F.col("__v"))
         v = F.col("__v")
         good = lines.filter(ok).select(
@@ -126,7 +128,7 @@ def ingest_customer_changes(spark: SparkSession, watch_dir: str, loaded_path: st
         bad = lines.filter(~ok).select("file_id", "line_no", "raw")
         return good, bad
 
-    return _run(stream.writeStream.foreachBatch(_batch_writer(split, loaded_path, rejects_path)),
+    return _run(stream.writeStream.foreachBatch(_batch_writer(check, split, loaded_path, rejects_path)),
                 checkpoint, available_now, processing_time)
 
 
