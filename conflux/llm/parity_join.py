@@ -14,9 +14,9 @@ enough single shingles to make a miss impossible.
 
 Documents with equal sets are one node from the start. Before whole sets are compared, candidates must
 pass a bit sketch with one parity bit per place, whose Hamming distance bounds the symmetric difference
-from below as well. Where many nodes share a cell, the sketches also show which pairs are certain to
-link; a spanning tree of those stands for all of them, so a large group of near copies gives a number of
-pairs in proportion to its size.
+from below as well. Where many nodes share a cell, each is first compared with one leader, on whole sets.
+Nodes that are linked by then need no further pairs among themselves, so a large group of near copies gives
+a number of pairs in proportion to its size. All others are compared in blocks, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -37,6 +37,10 @@ SHINGLE_WORDS = 5
 CELLS, PER_CELL, TINY = 48, 1.9, 16
 #: Nodes that share a cell and are all compared with each other at once.
 NARROW = 16
+#: Nodes of a widely shared cell that are compared with as many others at once.
+BLOCK = 1000
+#: Leaders are chosen anew as long as more than one in so many nodes links to its leader.
+FEW = 16
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -189,55 +193,63 @@ def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     )
 
 
-def spanning_pairs(members: DataFrame, certain_only: bool) -> DataFrame:
-    """Pairs (a, b) that decide all links among the nodes of each cell.
+def undecided_pairs(wide: DataFrame, trees: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs (a, b) that may link among nodes (node, cell) of shared cells, but for those in one tree.
 
-    `members` has (cell, node, n, parity, tree). Nodes of one tree are taken as linked already. Sets that
-    differ so little that they link for certain join their trees, one pair each. Other pairs that may link
-    are given in full, unless they lie in one tree or only certain ones are asked for.
+    A cell's nodes are dealt to blocks, and every two blocks meet in a group of their own, so the nodes of
+    a hot cell spread over many tasks. Nodes of the largest tree only meet those outside of it.
     """
 
-    def spanned(members: pa.Table) -> pa.RecordBatch:
-        node, size, tree = (members.column(name).to_numpy().copy() for name in ("node", "n", "tree"))
+    def compared(members: pa.Table) -> pa.RecordBatch:
+        node, size, tree, side = (members.column(name).to_numpy() for name in ("node", "n", "tree", "side"))
         bits = folded(members.column("parity").to_pylist())
-        places = 64 * bits.shape[1]
-        pairs, open_pairs = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
+        pairs = [np.zeros((0, 2), np.int64)]
         for i in range(1, len(node)):
-            other = np.flatnonzero(tree[:i] != tree[i])
-            both = size[other] + size[i]
+            other = np.flatnonzero((tree[:i] != tree[i]) & ((side[:i] != side[i]) | (side[i] < 0)))
+            other = other[similar(np.minimum(size[other], size[i]), size[other], size[i])]
             apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            may = (7 * apart <= both) & similar(np.minimum(size[other], size[i]), size[other], size[i])
-            # Two shingles in one place cancel out. Add what is lost that way, plus four deviations.
-            lost = -places / 2 * np.log1p(-np.minimum(2 * apart / places, 0.99)) - apart
-            certain = may & (7 * (apart + lost + 4 * np.sqrt(2 * lost)) <= both)
-            _, first = np.unique(tree[other[certain]], return_index=True)
-            for j in other[certain][first]:
-                pairs.append(np.array([[j, i]]))
-                tree[tree == tree[i]] = tree[j]
-            rest = other[may & ~certain]
-            if not certain_only and len(rest):
-                open_pairs.append(np.stack([rest, np.full(len(rest), i)], axis=1))
-        left = np.concatenate(open_pairs)
-        chosen = np.concatenate([*pairs, left[tree[left[:, 0]] != tree[left[:, 1]]]])
+            other = other[7 * apart <= size[other] + size[i]]
+            pairs.append(np.stack([other, np.full(len(other), i)], axis=1))
+        chosen = np.concatenate(pairs)
         a, b = node[chosen[:, 0]], node[chosen[:, 1]]
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            cells = batch.column(0).to_numpy()
-            changes = [0, *(np.flatnonzero(np.diff(cells)) + 1), len(cells)]
+            groups = batch.column(0).to_numpy()
+            changes = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]
             for begin, end in zip(changes, changes[1:], strict=False):
                 if begin < end:
-                    if held and held[0].column(0)[0].as_py() != cells[begin]:
-                        yield spanned(pa.Table.from_batches(held))
+                    if held and held[0].column(0)[0].as_py() != groups[begin]:
+                        yield compared(pa.Table.from_batches(held))
                         held = []
                     held.append(batch.slice(begin, end - begin))
         if held:
-            yield spanned(pa.Table.from_batches(held))
+            yield compared(pa.Table.from_batches(held))
 
-    members = members.select("cell", "node", "n", "parity", "tree")
-    return members.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(grouped, "a bigint, b bigint")
+    placed = wide.join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node"))
+    per_cell = placed.groupBy("cell", "tree").count().groupBy("cell").agg(
+        F.max_by("tree", "count").alias("main"), F.max("count").alias("n_main"), F.sum("count").alias("n_all")
+    )
+    # Blocks of the largest tree are numbered after those of the rest; a small cell is one block.
+    cells = stored(
+        per_cell.where("n_all > n_main").selectExpr(
+            "cell", "main", f"if(n_all <= {BLOCK}, 1, ceil((n_all - n_main) / {BLOCK})) as n_rest",
+            f"if(n_all <= {BLOCK}, 0, ceil(n_main / {BLOCK})) as n_blocks",
+        ),
+        "undecided-cells",
+    )
+    block = """if(tree = main and n_blocks > 0, n_rest + pmod(xxhash64(node), n_blocks), pmod(xxhash64(node), n_rest))"""
+    members = (
+        placed.join(cells, "cell").join(sketches, "node").withColumn("block", F.expr(block))
+        .withColumn("met", F.expr("explode(sequence(0L, n_rest - 1 + if(block < n_rest, n_blocks, 0L)))"))
+        .selectExpr(
+            "xxhash64(cell, least(block, met), greatest(block, met)) as shared", "node", "n", "parity", "tree",
+            "if(block = met, -1L, block) as side",
+        )
+    )
+    return members.repartition("shared").sortWithinPartitions("shared").mapInArrow(grouped, "a bigint, b bigint")
 
 
 def verified(pairs: DataFrame, described: DataFrame, documents: DataFrame) -> DataFrame:
@@ -281,19 +293,33 @@ def verified(pairs: DataFrame, described: DataFrame, documents: DataFrame) -> Da
     return both.select("a", "b", "found_a", "found_b").mapInArrow(compared, "a bigint, b bigint").distinct()
 
 
-def wide_pairs(wide: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) that decide all links among nodes (node, cell) of widely shared cells.
+def leader_links(
+    wide: DataFrame, sketches: DataFrame, described: DataFrame, documents: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) that join most near copies among nodes (node, cell) of shared cells, and their trees.
 
-    Near copies share many cells. So that they aren't joined anew in each, every node first joins others
-    in one of its cells, and the trees found there are known in all cells.
+    In each pass a node meets one other: the leader of one of its cells. Pairs are verified on whole sets
+    before they count, and passes end when few of them link.
     """
-    once = wide.groupBy("node").agg(F.min("cell").alias("cell")).join(sketches, "node")
-    certain = stored(spanning_pairs(once.withColumn("tree", F.col("node")), certain_only=True), "certain-pairs")
-    trees = components(certain).withColumnRenamed("component", "tree")
-    placed = wide.join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node"))
-    undecided = placed.groupBy("cell").agg(F.min("tree").alias("low"), F.max("tree").alias("high")).where("low <> high")
-    members = placed.join(undecided.select("cell"), "cell").join(sketches, "node")
-    return certain.union(spanning_pairs(members, certain_only=False))
+    links = described.sparkSession.createDataFrame([], "a bigint, b bigint")
+    trees = described.sparkSession.createDataFrame([], "node bigint, tree bigint")
+    turn = 0
+    while True:
+        one = wide.groupBy("node").agg(F.min_by("cell", F.xxhash64("cell", F.lit(turn))).alias("cell"))
+        one = stored(one.join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node")), "one-cell")
+        leaders = one.groupBy("cell").agg(
+            F.min_by(F.struct("node", "tree"), F.xxhash64("node", F.lit(turn))).alias("leader")
+        )
+        met = one.join(stored(leaders, "leaders"), "cell").where("tree <> leader.tree")
+        met = stored(met.selectExpr("least(node, leader.node) as a", "greatest(node, leader.node) as b"), "met")
+        found = stored(verified(stored(plausible(met, sketches), "plausible"), described, documents), "leader-links")
+        n_found = found.count()
+        if n_found:
+            links = links.union(found)
+            trees = stored(components(links).withColumnRenamed("component", "tree"), "trees")
+        if FEW * n_found <= met.count():
+            return links, trees
+        turn += 1
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -340,9 +366,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     )
     met = stored(candidates(described), "candidates")
     narrow = plausible(met.where("a is not null").select("a", "b").distinct(), sketches)
-    wide = wide_pairs(met.where("a is null").select(F.col("b").alias("node"), "cell"), sketches)
-    pairs = stored(narrow.union(wide).distinct(), "pairs")
-    found = stored(components(verified(pairs, described, documents)), "components")
+    wide = met.where("a is null").select(F.col("b").alias("node"), "cell")
+    links, trees = leader_links(wide, sketches, described, documents)
+    pairs = stored(narrow.union(undecided_pairs(wide, trees, sketches)).distinct(), "pairs")
+    found = stored(components(links.union(verified(pairs, described, documents))), "components")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("low"))
     groups = nodes.join(found, "node", "left").select("node", "low", F.coalesce("component", "node").alias("group"))
     lowest = groups.groupBy("group").agg(F.min("low").alias("component_id"))

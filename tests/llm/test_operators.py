@@ -86,6 +86,23 @@ def test_masked_crc32c_known_answer():
     assert (turned >> 17 | turned << 15) & 0xFFFFFFFF == 0xE3069283
 
 
+def near_groups(texts):
+    """(number of shingles, smallest linked index) of every text, by comparing all pairs."""
+    sets = []
+    for text in texts:
+        words = (text or "").lower().split()
+        sets.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set())
+    links = [
+        (i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= 75 * len(a | b)
+    ]
+    low, before = list(range(len(texts))), None
+    while low != before:
+        before = low.copy()
+        for i, j in links:
+            low[i] = low[j] = min(low[i], low[j])
+    return [(len(found), least) for found, least in zip(sets, low, strict=True)]
+
+
 def test_near_duplicates_by_brute_force(spark):
     dice = random.Random(3)
     texts = ["", None, "one two", "One  two", "one two three"]
@@ -96,19 +113,21 @@ def test_near_duplicates_by_brute_force(spark):
             texts.append(" ".join(changed))
     rows = [(i, text, 0) for i, text in enumerate(texts)]
     found = parity_join.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string, node int")).collect()
-    sets = []
-    for text in texts:
-        words = (text or "").lower().split()
-        sets.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set())
-    low = list(range(len(texts)))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    low[i] = low[j] = min(low[i], low[j])
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [
-        (i, len(s), low[i]) for i, s in enumerate(sets)
-    ]
+    assert [(r.n_shingles, r.component_id) for r in sorted(found, key=lambda r: r.doc_id)] == near_groups(texts)
+
+
+def test_large_group_of_barely_linked_copies(spark):
+    dice = random.Random(11)
+    # Each text differs from one template in a few places, so many pairs lie just below the limit.
+    template, texts = prose(11, 72).split(), []
+    for i in range(500):
+        words = template.copy()
+        for place in dice.sample(range(72), dice.choice([1, 2, 3, 3, 3, 3, 4])):
+            words[place] = f"new{i}x{place}"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = parity_join.near_duplicates(rows).collect()
+    assert [(r.n_shingles, r.component_id) for r in sorted(found, key=lambda r: r.doc_id)] == near_groups(texts)
 
 
 def test_phrases_by_brute_force(spark, odd_documents):
