@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conflux.llm.stored import stored
@@ -50,19 +50,23 @@ def trigrams(text: str | None) -> np.ndarray:
 def fit_trigrams(
     documents: DataFrame, sample: int = SAMPLE, text_column: str = "text", language_column: str = "lang"
 ) -> tuple[list[str], np.ndarray]:
-    """Languages and log-probabilities of trigrams, from at most `sample` labelled texts chosen by hash."""
+    """All languages of labelled texts, and log-probabilities of trigrams in each.
+
+    The model is fitted on about `sample` different texts chosen by hash, as many of each language.
+    """
     texts = documents.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).dropna()
-    total = texts.count()
-    # Sorting takes up to `sample` whole texts from every task, so only the front of the order, about
-    # twice the sample, goes into it.
-    front = -(2**63) + (2**64 - 1) * min(2 * sample, total) // max(total, 1)
-    texts = texts.withColumn("place", F.xxhash64("text")).where(F.col("place") <= F.lit(front))
-    chosen = texts.orderBy("place").limit(sample).drop("place")
-    counts: dict[str, np.ndarray] = {}
-    for lang, text in chosen.toLocalIterator():
-        counts.setdefault(lang, np.full(BUCKETS, 0.1))
-        np.add.at(counts[lang], trigrams(text), 1)
-    languages = sorted(counts)
+    texts = texts.withColumn("place", F.xxhash64("text"))
+    places = stored(texts.select("lang", "place").distinct(), "text-places")
+    sizes = places.groupBy("lang").count()
+    languages = sorted(row.lang for row in sizes.select("lang").collect())
+    each = -(-sample // max(len(languages), 1))
+    # Only the front of each language's order, about twice what is needed, is sorted.
+    front = places.join(F.broadcast(sizes), "lang").where(f"(place / 18446744073709551616D + 0.5D) * count <= {2 * each + 50}")
+    order = Window.partitionBy("lang").orderBy("place")
+    chosen = front.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= each).select("lang", "place")
+    counts = {lang: np.full(BUCKETS, 0.1) for lang in languages}
+    for row in texts.join(F.broadcast(chosen), ["lang", "place"]).dropDuplicates(["lang", "place"]).toLocalIterator():
+        np.add.at(counts[row.lang], trigrams(row.text), 1)
     table = np.array([counts[lang] / counts[lang].sum() for lang in languages]).reshape(len(languages), BUCKETS)
     return languages, np.log(table)
 

@@ -220,6 +220,14 @@ def test_page_language_prefers_agreeing_evidence(spark):
     assert len(by_id) == 22 and by_id[0] == "en" and by_id[1] == "de" and by_id[20] == "de"
 
 
+def test_rare_languages_are_known_beside_many_copies(spark):
+    rows = [("en", "the same text again")] * 300 + [("en", prose(i, 9)) for i in range(300)] + [("is", "hvar er bókin mín")]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    languages, log_chances = page_language.fit_trigrams(labelled, sample=4)
+    seen = page_language.trigrams("hvar er bókin")
+    assert languages == ["en", "is"] and log_chances[1, seen].sum() > log_chances[0, seen].sum()
+
+
 def test_empty_tables(spark, odd_documents):
     none = odd_documents.limit(0)
     path = tokenizer_path("word_bpe_49k.json")
