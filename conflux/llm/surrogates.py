@@ -29,7 +29,7 @@ from conflux.session import read_table
 PATTERNS = {
     "email": r"[\w.%+-]{1,64}+(?<![.])@(?:[A-Za-z0-9-]{1,63}+\.)+[A-Za-z]{2,24}",
     "address": r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\w|\.\d)",
-    "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp|gho|ghs)_[A-Za-z0-9]{36}"
+    "secret": r"(?<![A-Za-z0-9])(?:[0-9A-Fa-f]{32,128}|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp|gho|ghs)_[A-Za-z0-9]{36}"
     r"|sk-[A-Za-z0-9_-]{20,128})(?![A-Za-z0-9])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])",
     "card": r"(?<![\w.+-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
@@ -37,7 +37,7 @@ PATTERNS = {
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}"
     r"|\(\d{2,5}\)[ .-]?\d{3,4}(?:[ .-]?\d{2,5}){1,2}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)",
     "name": r"(?<!\w)(?:Mr\.?|Mrs\.?|Ms\.?|Miss|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?\.|Господин|Госпожа|г-н|г-жа)"
-    r" \p{Lu}[\p{L}'-]{1,30}+(?: \p{Lu}[\p{L}'-]{1,30}+)?",
+    r"(?: (?:(?:\p{Lu} )*+\p{Lu}[\p{L}'-]{1,30}+|(?:\p{Lu}\.-?)++(?:\p{Lu}[\p{L}'-]{1,30}+)?+))++",
 }
 
 #: Surrogate names by gender and script.
@@ -131,10 +131,11 @@ def _email_surrogate(key: str) -> str:
 
 def _secret_surrogate(key: str) -> str:
     """Keyed hexadecimal characters; a known prefix stays, upper case stays upper case."""
-    stream = f"concat(sha2(concat_ws('|', {key}, 'secret', entity), 512), sha2(concat_ws('|', {key}, 'more', entity), 512))"
+    plain = "if(entity rlike '^[0-9A-Fa-f]+$', lower(entity), entity)"
+    stream = f"concat(sha2(concat_ws('|', {key}, 'secret', {plain}), 512), sha2(concat_ws('|', {key}, 'more', {plain}), 512))"
     prefix = r"regexp_extract(entity, '^(AKIA|ASIA|gh[pos]_|sk-)?', 0)"
     new = f"substr({stream}, 1, length(entity) - length({prefix}))"
-    return f"concat({prefix}, if(entity rlike '^A[KS]IA', upper({new}), {new}))"
+    return f"concat({prefix}, if(entity rlike '^(A[KS]IA|[0-9]*[A-F][0-9A-F]*$)', upper({new}), {new}))"
 
 
 def _names(lists: dict[str, str], kind: str) -> str:

@@ -198,6 +198,18 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert sum(d if i % 2 else d * 2 // 10 + d * 2 % 10 for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_surrogates_for_long_names_and_upper_case_secrets(spark):
+    # The names and the secret are made up for the test.
+    secret = "9A3B" * 10
+    text = f"Mr. John F. Kenning, Mr. J. Smithers and Mrs Ana Maria Lopera Ruiz met Mr J F Poe I think. {secret} {secret.lower()}"
+    new, n = surrogates.with_surrogates(spark.createDataFrame([(text,)], "text string"), "key").first()
+    assert n == 6 and " I think. " in new
+    for old in ("John", "F.", "Kenning", "J.", "Smithers", "Ana", "Lopera", "Ruiz", "Poe", secret, secret.lower()):
+        assert old not in new
+    upper, lower = new.split()[-2:]
+    assert len(upper) == 40 and upper == lower.upper() and lower == lower.lower()
+
+
 def test_main_text_of_held_out_layouts(spark):
     model, dice, exact = page_text.page_model(), random.Random(99), 0
     for _ in range(150):
