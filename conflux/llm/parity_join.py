@@ -193,12 +193,38 @@ def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     )
 
 
-def undecided_pairs(wide: DataFrame, trees: DataFrame, sketches: DataFrame) -> DataFrame:
-    """All pairs (a, b) that may link among nodes (node, cell) of shared cells, but for those in one tree.
+def in_blocks(wide: DataFrame, trees: DataFrame) -> DataFrame:
+    """Groups of bounded size in which the nodes (node, cell) of shared cells meet: (shared, node, tree, side).
 
     A cell's nodes are dealt to blocks, and every two blocks meet in a group of their own, so the nodes of
-    a hot cell spread over many tasks. Nodes of the largest tree only meet those outside of it.
+    a hot cell spread over many tasks. Nodes of the largest tree only meet those outside of it. Within a
+    group, nodes of different sides are to be compared, and all of side -1.
     """
+    placed = wide.join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node"))
+    per_cell = placed.groupBy("cell", "tree").count().groupBy("cell").agg(
+        F.max_by("tree", "count").alias("main"), F.max("count").alias("n_main"), F.sum("count").alias("n_all")
+    )
+    # Blocks of the largest tree are numbered after those of the rest; a small cell is one block.
+    cells = stored(
+        per_cell.where("n_all > n_main").selectExpr(
+            "cell", "main", f"if(n_all <= {BLOCK}, 1, ceil((n_all - n_main) / {BLOCK})) as n_rest",
+            f"if(n_all <= {BLOCK}, 0, ceil(n_main / {BLOCK})) as n_blocks",
+        ),
+        "undecided-cells",
+    )
+    block = "if(tree = main and n_blocks > 0, n_rest + pmod(xxhash64(node), n_blocks), pmod(xxhash64(node), n_rest))"
+    return (
+        placed.join(cells, "cell").withColumn("block", F.expr(block))
+        .withColumn("met", F.expr("explode(sequence(0L, n_rest - 1 + if(block < n_rest, n_blocks, 0L)))"))
+        .selectExpr(
+            "xxhash64(cell, least(block, met), greatest(block, met)) as shared", "node", "tree",
+            "if(block = met, -1L, block) as side",
+        )
+    )
+
+
+def undecided_pairs(wide: DataFrame, trees: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs (a, b) that may link among nodes (node, cell) of shared cells, but for those in one tree."""
 
     def compared(members: pa.Table) -> pa.RecordBatch:
         node, size, tree, side = (members.column(name).to_numpy() for name in ("node", "n", "tree", "side"))
@@ -228,27 +254,7 @@ def undecided_pairs(wide: DataFrame, trees: DataFrame, sketches: DataFrame) -> D
         if held:
             yield compared(pa.Table.from_batches(held))
 
-    placed = wide.join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node"))
-    per_cell = placed.groupBy("cell", "tree").count().groupBy("cell").agg(
-        F.max_by("tree", "count").alias("main"), F.max("count").alias("n_main"), F.sum("count").alias("n_all")
-    )
-    # Blocks of the largest tree are numbered after those of the rest; a small cell is one block.
-    cells = stored(
-        per_cell.where("n_all > n_main").selectExpr(
-            "cell", "main", f"if(n_all <= {BLOCK}, 1, ceil((n_all - n_main) / {BLOCK})) as n_rest",
-            f"if(n_all <= {BLOCK}, 0, ceil(n_main / {BLOCK})) as n_blocks",
-        ),
-        "undecided-cells",
-    )
-    block = """if(tree = main and n_blocks > 0, n_rest + pmod(xxhash64(node), n_blocks), pmod(xxhash64(node), n_rest))"""
-    members = (
-        placed.join(cells, "cell").join(sketches, "node").withColumn("block", F.expr(block))
-        .withColumn("met", F.expr("explode(sequence(0L, n_rest - 1 + if(block < n_rest, n_blocks, 0L)))"))
-        .selectExpr(
-            "xxhash64(cell, least(block, met), greatest(block, met)) as shared", "node", "n", "parity", "tree",
-            "if(block = met, -1L, block) as side",
-        )
-    )
+    members = in_blocks(wide, trees).join(sketches, "node").select("shared", "node", "n", "parity", "tree", "side")
     return members.repartition("shared").sortWithinPartitions("shared").mapInArrow(grouped, "a bigint, b bigint")
 
 

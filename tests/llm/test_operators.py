@@ -130,6 +130,22 @@ def test_large_group_of_barely_linked_copies(spark):
     assert [(r.n_shingles, r.component_id) for r in sorted(found, key=lambda r: r.doc_id)] == near_groups(texts)
 
 
+def test_hot_cell_meets_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(parity_join, "BLOCK", 20)
+    wide = spark.createDataFrame([(node, 7) for node in range(150)], "node bigint, cell bigint")
+    trees = spark.createDataFrame([(node, 0) for node in range(60)], "node bigint, tree bigint")
+    groups = {}
+    for row in parity_join.in_blocks(wide, trees).collect():
+        groups.setdefault(row.shared, []).append(row)
+    met = Counter(
+        (min(a.node, b.node), max(a.node, b.node))
+        for rows in groups.values() for i, a in enumerate(rows) for b in rows[:i]
+        if a.tree != b.tree and (a.side != b.side or a.side < 0)
+    )
+    assert max(map(len, groups.values())) < 80
+    assert met == Counter((a, b) for b in range(60, 150) for a in range(b))
+
+
 def test_phrases_by_brute_force(spark, odd_documents):
     long = prose(1, 9000).split()
     items = [(1, " ".join(long[50:75])), (2, "A"), (3, None), (4, " ".join([*long[90:95], long[96], long[95], *long[97:103]])), (1, "x y z")]
