@@ -45,10 +45,16 @@ def in_parts(batches: Iterator[pa.RecordBatch], column: int, rows: int) -> Itera
 
 @dataclass
 class Words:
-    """Word hashes of a batch of texts; text i has the words from first[i] up to first[i + 1]."""
+    """Word hashes of a batch of texts; text i has the words from first[i] up to first[i + 1].
+
+    Word w begins at byte starts[w] of data, where text i lies from bounds[i] up to bounds[i + 1].
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    starts: np.ndarray
+    data: np.ndarray
+    bounds: np.ndarray
 
     def of(self, i: int) -> np.ndarray:
         return self.hashes[self.first[i] : self.first[i + 1]]
@@ -90,7 +96,8 @@ def hashed_words(texts: pa.Array, separators: bytes) -> Words:
             hashes.append(mixed(np.add.reduceat(values, start)))
             starts.append(start + at)
         at = stop
-    return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds))
+    starts = np.concatenate(starts)
+    return Words(np.concatenate(hashes), np.searchsorted(starts, bounds), starts, data, bounds)
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
