@@ -23,6 +23,12 @@ Sink config keys:
     Catalog table name; with ``options.path`` the table is stored there.
 ``connection``, ``database_type``
     Named database connection for ``jdbc``; its vendor must match its URL.
+``mode: replace``
+    For ``jdbc``: put the result in the place of the table's rows, all at once
+    (see :mod:`conflux.sinks.table_load`).
+``read_by``
+    A number, date or time column of a database table; what was written is
+    read back in as many ranges of it as ``parallelism`` says (default 8).
 ``batch_size``, ``parallelism``
     Rows per database batch, and the number of tasks writing (a round-robin
     repartition; Spark's ``numPartitions`` option still caps connections).
@@ -139,6 +145,10 @@ def _writer(df: DataFrame, sink: dict, connections=None):
 def write_sink(df: DataFrame, sink: dict, *, connections=None) -> None:
     """Write ``df`` to one sink; the save mode defaults to failing if the target exists."""
     kind = sink["type"]
+    if kind == "jdbc" and sink.get("mode") == "replace":
+        from conflux.sinks.table_load import replace_table
+
+        return replace_table(df, sink, connections)
     writer, options = _writer(df, sink, connections)
     if kind in CATALOG_TYPES or sink.get("bucket_by"):
         name = _table_name(sink)
@@ -204,6 +214,19 @@ def write_sinks(df: DataFrame, sinks, *, job: str = "job", connections=None, mat
     return written
 
 
+def range_options(spark: SparkSession, options: dict, column: str, partitions: int) -> dict:
+    """JDBC options that read a table in ranges of ``column``, from its least to its greatest value."""
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options["url"])
+    name = dialect.quoteIdentifier(column)
+    query = {k: v for k, v in options.items() if k != "dbtable"} | {
+        "query": f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {options['dbtable']}"
+    }
+    low, high = spark.read.format("jdbc").options(**query).load().first()
+    if low is None:
+        return options
+    return options | {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high), "numPartitions": str(partitions)}
+
+
 def read_back(spark: SparkSession, sink: dict, *, schema=None, connections=None) -> DataFrame:
     """Read what a sink wrote, with the same format and options."""
     kind = sink["type"]
@@ -223,6 +246,8 @@ def read_back(spark: SparkSession, sink: dict, *, schema=None, connections=None)
         options.setdefault("preferTimestampNTZ", "true")
         for k in ("batchsize", "truncate", "createTableColumnTypes", "createTableOptions", "isolationLevel"):
             options.pop(k, None)
+        if sink.get("read_by"):
+            options = range_options(spark, options, sink["read_by"], int(sink.get("parallelism") or 8))
     reader = spark.read.format(kind)
     if schema is not None:
         reader = reader.schema(schema)

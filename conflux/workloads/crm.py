@@ -143,6 +143,19 @@ def customer_snapshot_from_extracts(spark: SparkSession, tables_dir: str, path:
     return table.read().select(*CUSTOMER_FIELDS, "file_id")
 
 
+def refresh_customer_table(spark: SparkSession, tables_dir: str, sink: dict) -> DataFrame:
+    """Replace the database table of ``sink`` by all loaded extract lines and read it back.
+
+    Readers see the earlier table until the new one is complete; running again gives the same rows.
+    """
+    manifest = extract_manifest(spark, tables_dir).select("file_id", "preset", "header")
+    check_presets(manifest)
+    typed = typed_extract_lines(_t(spark, tables_dir, "customer_lines"), manifest)
+    sink = {"read_by": "signup_date", **sink, "type": "jdbc", "mode": "replace"}
+    write_sink(typed.filter(F.col("status") == "loaded").select(*CUSTOMER_FIELDS), sink)
+    return read_back(spark, sink).select(*CUSTOMER_FIELDS)
+
+
 def customer_extracts_to_lake(spark: SparkSession, tables_dir: str, audit: dict | None = None) -> DataFrame:
     """Loaded extract lines as Parquet partitioned by extract date; rejects apart; counts audited.
 

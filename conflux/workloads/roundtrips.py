@@ -210,6 +210,6 @@ def jdbc_sink(table: str, *, batch_size: int = 1000, parallelism: int = 4) -> di
 def sink_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A new database table written in batches from several partitions, read back."""
     df = read_table(spark, tables_dir, "employee_raw")
-    sink = jdbc_sink(new_table_name("employee_raw"))
+    sink = jdbc_sink(new_table_name("employee_raw")) | {"read_by": "record_id"}
     write_sink(df, sink)
     return read_back(spark, sink).select(*df.columns)
