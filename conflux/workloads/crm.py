@@ -24,7 +24,7 @@ from conflux.functions.validation import parse_date
 from conflux.operators.latest import latest_per_key, merge_latest
 from conflux.plans.audit import audit_rows
 from conflux.session import read_table, scratch_path
-from conflux.sinks.stored_table import StoredTable
+from conflux.sinks.parted_table import KeyedTable
 from conflux.sinks.writers import materialise, read_back, write_sink
 from conflux.sources.delimited import check_presets, parse_landed_lines
 
@@ -137,7 +137,7 @@ def customer_snapshot(current: DataFrame | None, changes: DataFrame) -> DataFram
 
 def customer_snapshot_from_extracts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Merge the extracts, in batches of files, into the current table stored at ``path`` and read it back."""
-    table = StoredTable(spark, path or scratch_path(spark, "customer-current"))
+    table = KeyedTable(spark, path or scratch_path(spark, "customer-current"), "customer_id")
     for lines in file_batches(_t(spark, tables_dir, "customer_lines")):
         table.merge(extract_changes(spark, tables_dir, lines), customer_snapshot)
     return table.read().select(*CUSTOMER_FIELDS, "file_id")
@@ -304,7 +304,7 @@ def upsert_customers(current: DataFrame | None, changes: DataFrame) -> DataFrame
 
 def customer_upsert_from_api(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Merge the API changes, in batches of files, into the customer table stored at ``path`` and read it back."""
-    table = StoredTable(spark, path or scratch_path(spark, "api-current"))
+    table = KeyedTable(spark, path or scratch_path(spark, "api-current"), "customer_id")
     for lines in file_batches(_t(spark, tables_dir, "customer_json_lines")):
         table.merge(api_changes(lines), upsert_customers)
     return table.read().select(*UPSERT_COLUMNS)
@@ -345,7 +345,7 @@ def merge_master(current: DataFrame | None, versions: DataFrame) -> DataFrame:
 
 def customer_master_merge(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Fill the customer table stored at ``path`` from the extracts, merge the API changes and read it back."""
-    table = StoredTable(spark, path or scratch_path(spark, "customer-master"))
+    table = KeyedTable(spark, path or scratch_path(spark, "customer-master"), "customer_id")
     table.merge(master_versions_from_extracts(extract_changes(spark, tables_dir)), merge_master)
     for lines in file_batches(_t(spark, tables_dir, "customer_json_lines")):
         table.merge(master_versions_from_api(api_changes(lines)), merge_master)

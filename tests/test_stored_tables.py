@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conflux.sinks.stored_table import StoredTable
+from conflux.sinks.parted_table import KeyedTable, PartedTable
 from conflux.workloads import crm
 from conflux.workloads.payroll import PAYROLL_BY_MONTH_END_DUCKDB_SQL, payroll_by_month_end
 from conflux.workloads.sales_mart import SALES_MART_MONTHLY_DUCKDB_SQL, sales_mart_monthly
-from tests.crosscheck import assert_same, norm
+from tests.crosscheck import duckdb_rows, norm
 
 
 def rows(df):
@@ -15,16 +15,42 @@ def rows(df):
 
 
 def test_failed_merge_leaves_the_table_readable(spark, tmp_dir):
-    table = StoredTable(spark, f"{tmp_dir}/t")
+    table = KeyedTable(spark, f"{tmp_dir}/t", "id")
     assert table.read() is None
     table.merge(spark.range(3), lambda current, changes: changes)
     with pytest.raises(Exception):
-        table.merge(spark.range(5), lambda current, changes: changes.select(F.raise_error(F.lit("stop")).alias("id")))
+        table.merge(spark.range(5), lambda current, changes: changes.select(F.raise_error(F.lit("stop")).cast("long").alias("id")))
     assert rows(table.read()) == [(0,), (1,), (2,)]
     table.merge(spark.range(3, 5), lambda current, changes: current.union(changes))
     assert table.read().count() == 5
 
 
+def test_merging_one_key_rewrites_one_bucket(spark, tmp_dir):
+    people = spark.range(1000).withColumn("age", F.lit(1))
+    table = KeyedTable(spark, f"{tmp_dir}/t", "id", buckets=8)
+    table.merge(people, lambda current, changes: changes)
+    before = table.table.parts()
+    change = people.where("id = 7").withColumn("age", F.lit(2))
+    again = KeyedTable(spark, f"{tmp_dir}/t", "id")  # keeps its eight buckets
+    again.merge(change, lambda current, changes: current.join(changes, "id", "left_anti").union(changes))
+    after = again.table.parts()
+    assert len(after) == 8 and sum(after[part] != before[part] for part in after) == 1
+    assert rows(again.read()) == sorted(((i, 2 if i == 7 else 1) for i in range(1000)), key=repr)
+
+
+def test_parts_are_replaced_alone(spark, tmp_dir):
+    table = PartedTable(spark, f"{tmp_dir}/t")
+    assert table.read() is None and table.parts() == {}
+    days = spark.createDataFrame([("2026-01-01", 1), ("2026-01-02", 2), ("a:b/c%", 3)], "day string, n int")
+    table.replace(days, F.col("day"), ["2026-01-01", "2026-01-02", "a:b/c%", "none"])
+    table.replace(days.where("n = 2").withColumn("n", F.lit(5)), F.col("day"), ["2026-01-02", "2026-01-01"])
+    assert rows(table.read()) == [("2026-01-02", 5), ("a:b/c%", 3)]
+    assert rows(table.read(["2026-01-01"])) == [] and table.read(["2026-01-09"]) is None
+    with pytest.raises(ValueError):
+        table.replace(days, F.col("day"), ["2026-01-01"])
+    assert table.read().count() == 2
+
+
 @pytest.mark.parametrize("job", [crm.customer_snapshot_from_extracts, crm.customer_upsert_from_api, crm.customer_master_merge])
 def test_merging_everything_again_changes_nothing(spark, odd, tmp_dir, job):
     first = rows(job(spark, odd, f"{tmp_dir}/t"))
@@ -56,5 +82,12 @@ def test_master_equals_a_search_through_all_versions(spark, sf0001):
 ], ids=["sales_mart", "payroll"])
 def test_monthly_tables_match_crosscheck_sql(spark, request, tables, job, sql, money):
     tables_dir = request.getfixturevalue(tables)
-    rounded = job(spark, tables_dir).withColumn(money, F.round(money, 1))
-    assert_same(rounded, tables_dir, f"SELECT * REPLACE (round({money}, 1) AS {money}) FROM ({sql})")
+    df = job(spark, tables_dir)
+    columns, expected = duckdb_rows(tables_dir, sql)
+    assert df.columns == columns
+    at = columns.index(money)
+    got = sorted((tuple(map(norm, row)) for row in df.collect()), key=lambda row: repr((*row[:at], *row[at + 1 :])))
+    expected.sort(key=lambda row: repr((*row[:at], *row[at + 1 :])))
+    assert [(*row[:at], *row[at + 1 :]) for row in got] == [(*row[:at], *row[at + 1 :]) for row in expected]
+    # Sums of doubles depend on the order of adding.
+    assert [row[at] for row in got] == [row[at] if row[at] is None else pytest.approx(row[at], rel=1e-9) for row in expected]
