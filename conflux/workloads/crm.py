@@ -13,6 +13,8 @@ recomputed from the same deterministic plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,14 +61,18 @@ def file_batches(rows: DataFrame) -> list[DataFrame]:
 
 
 def typed_extract_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Data lines of every delivery, typed, with ``status`` loaded or rejected.
+    """Data lines of every delivery, typed, with ``status`` loaded or rejected as in ``typed_customers``."""
+    return typed_customers(parse_landed_lines(lines, manifest, CUSTOMER_FIELDS), [c for c in manifest.columns if c != "file_id"])
+
+
+def typed_customers(parsed: DataFrame, carried: Sequence[str], faulty: Column | None = None) -> DataFrame:
+    """Customer fields still in text, typed, with ``status`` loaded or rejected; ``carried`` columns stay.
 
-    A line is rejected when it has other than eight fields or a non-empty
+    A row is rejected when ``faulty`` is true, when it has other than eight fields or when a non-empty
     field fails its type: balance a plain amount with at most two decimals,
     signup_date ``yyyy-MM-dd``, active true or false in any case. Empty
-    fields are NULL and acceptable. Typed values are NULL on rejected lines.
+    fields are NULL and acceptable. Typed values are NULL on rejected rows.
     """
-    parsed = parse_landed_lines(lines, manifest, CUSTOMER_FIELDS)
     balance = F.when(F.col("balance").rlike(AMOUNT_PATTERN), F.col("balance").try_cast("decimal(18,2)"))
     signup = parse_date(F.col("signup_date"))
     active_text = F.lower(F.col("active"))
@@ -75,17 +81,17 @@ def typed_extract_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         parsed, "__t", F.struct(balance.alias("balance"), signup.alias("signup_date"), active.alias("active"))
     )
     bad = (
-        (F.col("n_fields") != 8)
+        (F.lit(False) if faulty is None else faulty)
+        | (F.col("n_fields") != 8)
         | (F.col("balance").isNotNull() & F.col("__t.balance").isNull())
         | (F.col("signup_date").isNotNull() & F.col("__t.signup_date").isNull())
         | (F.col("active").isNotNull() & F.col("__t.active").isNull())
     )
     typed = with_column_once(typed, "__loaded", ~bad)
     loaded = F.col("__loaded")
-    manifest_cols = [c for c in manifest.columns if c != "file_id"]
     return typed.select(
         "file_id",
-        *manifest_cols,
+        *carried,
         "line_no",
         "line",
         F.when(loaded, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
