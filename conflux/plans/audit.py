@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.operators.profile import count_rows
+from conflux.sinks.writers import CATALOG_TYPES, read_back, write_sink
 
 AUDIT_SCHEMA = "run_id string, job string, stage string, name string, row_count bigint"
 
@@ -38,11 +39,12 @@ def audit_rows(spark: SparkSession, job: str, entries, run_id: str | None = None
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
-def append_audit(rows: DataFrame, sink: dict) -> None:
-    """Append audit rows to the audit sink (a file, database or catalog table)."""
-    from conflux.sinks.writers import write_sink
-
+def append_audit(rows: DataFrame, sink: dict) -> DataFrame:
+    """Append the audit rows of a run to the audit sink and return what the sink now holds of that run."""
+    run_id = rows.first()["run_id"]
     write_sink(rows.coalesce(1), {**sink, "mode": "append"})
+    schema = None if sink["type"] == "jdbc" or sink["type"] in CATALOG_TYPES else AUDIT_SCHEMA
+    return select_audit(read_back(rows.sparkSession, sink, schema=schema).where(F.col("run_id") == run_id))
 
 
 def select_audit(rows: DataFrame, columns=("run_id", "job", "stage", "name", "row_count")) -> DataFrame:

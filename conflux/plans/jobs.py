@@ -34,7 +34,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from conflux.errors import ConfigError, JobError
 from conflux.operators.steps import ViewScope, apply_steps, normalise_steps
+from conflux.operators.profile import computed_once
 from conflux.plans.audit import append_audit, audit_rows, new_run_id
+from conflux.plans.config import check_config
 from conflux.sinks.writers import materialise, normalise_sinks, read_back, write_sinks
 from conflux.sources.readers import read_sources
 
@@ -76,38 +78,6 @@ class JobRun:
     built: BuiltJob | None = None
 
 
-def _get(config, key, default=None):
-    if isinstance(config, dict):
-        return config.get(key, default)
-    return getattr(config, key, default)
-
-
-def check_config(config) -> dict:
-    """Check the configuration's shape before any data is read; return it as a dict."""
-    etl_config = _get(config, "etl_config")
-    if etl_config is None:
-        raise ConfigError("configuration must contain 'etl_config'")
-    if not isinstance(etl_config, dict):
-        raise ConfigError("'etl_config' must be a dictionary")
-    for name, job in etl_config.items():
-        if not isinstance(job, dict):
-            raise ConfigError(f"job {name!r} must be a dictionary")
-        if "source" not in job and "extract_callback" not in job:
-            raise ConfigError(f"job {name!r} must contain 'source'")
-        if "sink" not in job and "load_callback" not in job:
-            raise ConfigError(f"job {name!r} must contain 'sink'")
-        normalise_steps(job.get("transformations"))
-        if "sink" in job and "load_callback" not in job:
-            normalise_sinks(job["sink"])
-    dags = _get(config, "etl_dags") or {}
-    order = dags.get("jobs_order") if isinstance(dags, dict) else None
-    if order is not None:
-        unknown = [j for j in order if j not in etl_config]
-        if unknown:
-            raise ConfigError(f"jobs_order names unknown jobs: {unknown}")
-    return {"etl_config": etl_config, "etl_dags": dags}
-
-
 def _source_names(source) -> list:
     names = []
     for src in _source_list(source):
@@ -251,10 +221,9 @@ def _audit(spark, built: BuiltJob, job: dict, name: str, written: list, connecti
         entries.append(("reject", src_name, bad))
     rows = audit_rows(spark, name, entries, run_id or new_run_id())
     try:
-        append_audit(rows, audit)
+        return append_audit(rows, audit)
     except Exception as exc:
         raise JobError(name, "audit", f"{type(exc).__name__}", written) from None
-    return rows
 
 
 def run_job(
@@ -271,15 +240,18 @@ def run_job(
 
     With ``audit`` (a sink dict) one row per source, step and sink is
     appended there: ``(run_id, job, stage, name, row_count)``, sink counts
-    taken from what is read back. The rows are also returned.
+    taken from what is read back. The run's rows are read back from there and
+    returned. Steps are kept while the job runs, so each is computed once for
+    the sinks and its count.
     """
     logger.info("job %s: extract %s", name, ", ".join(sorted(k for k in _source_names(job.get("source")))))
     built = build_job(spark, job, name, connections=connections, shared_context=shared_context)
     logger.info("job %s: transform %d step(s)", name, len(built.steps))
     try:
-        written = _load(built, job, connections)
-        logger.info("job %s: load wrote %s", name, ", ".join(written) or "nothing")
-        audit_df = _audit(spark, built, job, name, written, connections, audit, run_id)
+        with computed_once(built.steps.values() if audit is not None else ()):
+            written = _load(built, job, connections)
+            logger.info("job %s: load wrote %s", name, ", ".join(written) or "nothing")
+            audit_df = _audit(spark, built, job, name, written, connections, audit, run_id)
     finally:
         for frame in built.persisted:
             frame.unpersist()

@@ -24,7 +24,7 @@ from conflux.functions import paths as P
 from conflux.functions.once import with_column_once
 from conflux.functions.validation import parse_date
 from conflux.operators.latest import latest_per_key, merge_latest
-from conflux.plans.audit import audit_rows
+from conflux.plans.audit import append_audit, audit_rows
 from conflux.session import read_table, scratch_path
 from conflux.sinks.parted_table import KeyedTable
 from conflux.sinks.writers import materialise, read_back, write_sink
@@ -186,7 +186,7 @@ def customer_extracts_to_lake(spark: SparkSession, tables_dir: str, audit: dict
         "customer_extracts_to_lake",
         [("read", "customer_lines", typed), ("load", "lake", back), ("reject", "rejects", read_back(spark, rejects))],
     )
-    write_sink(rows, {**audit, "mode": "append"})
+    append_audit(rows, audit)
     typed.unpersist()
     return back.select("file_id", "extract_date", *CUSTOMER_FIELDS)
 

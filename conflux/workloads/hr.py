@@ -515,7 +515,7 @@ def employee_load_with_quarantine(spark: SparkSession, tables_dir: str, valid_pa
     sink reads back, in one Spark job; read equals valid plus rejected and
     each sink equals its validate count.
     """
-    from conflux.plans.audit import audit_rows
+    from conflux.plans.audit import append_audit, audit_rows
     from conflux.session import scratch_path
     from conflux.sinks.writers import read_back, write_sink
 
@@ -543,6 +543,6 @@ def employee_load_with_quarantine(spark: SparkSession, tables_dir: str, valid_pa
         ],
     )
     audit = audit or {"name": "audit", "type": "parquet", "options": {"path": scratch_path(spark, "employee-audit")}}
-    write_sink(rows, {**audit, "mode": "append"})
+    appended = append_audit(rows, audit)
     checked.unpersist()
-    return rows.select("job", "stage", "name", "row_count")
+    return appended.select("job", "stage", "name", "row_count")

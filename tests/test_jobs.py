@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conflux import ConfigError, JobError, build_job, run_job, run_jobs
+from conflux import ConfigError, JobError, build_job, check_config, run_job, run_jobs
 from conflux.operators.profile import preview, profile
 from conflux.session import table_path
 
@@ -25,6 +25,43 @@ def test_bad_configurations_fail_before_reading(spark, config):
         run_jobs(spark, config)
 
 
+def test_all_faults_of_a_configuration_are_told():
+    jobs = {
+        "a": {"source": {"type": "parquet"}, "sink": [], "transformations": [{"type": "map"}]},
+        "b": {"source": [], "load_callback": print},
+        "c": {"extract_callback": print, "sink": {"type": "noop"}},
+    }
+    with pytest.raises(ConfigError) as err:
+        check_config({"etl_config": jobs, "etl_dags": {"jobs_order": ["c", "x"]}})
+    told = str(err.value)
+    assert all(place in told for place in ("a.sink", "a.transformations", "b.source", "'x'"))
+    assert "etl_config.c" not in told and "a.source" not in told
+
+
+def test_an_audited_job_runs_each_step_once(spark, sf0001, tmp_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def seen(value):
+        read.add(1)
+        return value
+
+    spark.udf.register("seen", seen.asNondeterministic())
+    steps = [
+        {"name": "a", "sql": "select seen(file_id) as file_id from df"},
+        {"name": "b", "sql": "select a.file_id from a join df on a.file_id = df.file_id"},
+        {"name": "c", "sql": "select * from b limit 2"},
+    ]
+    job = {"source": landing(sf0001), "transformations": steps, "sink": {"name": "out", "type": "parquet", "options": {"path": f"{tmp_dir}/out"}}}
+    audit = {"type": "parquet", "options": {"path": f"{tmp_dir}/audit"}}
+    n = spark.read.parquet(table_path(sf0001, "landing_files")).count()
+    for _ in range(2):  # the second run returns its own rows only
+        rows = {row["name"]: row["row_count"] for row in run_job(spark, job, audit=audit).audit.collect()}
+        job = {**job, "sink": {**job["sink"], "mode": "overwrite"}}
+    assert rows == {"df": n, "a": n, "b": n, "c": 2, "out": 2}
+    assert read.value == 2 * n and spark.read.parquet(f"{tmp_dir}/audit").count() == 10
+
+
 def test_unknown_step_type_fails(spark, sf0001):
     with pytest.raises(ValueError):
         build_job(spark, {"source": landing(sf0001), "transformations": [{"type": "explode"}]})
