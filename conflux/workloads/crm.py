@@ -195,6 +195,7 @@ def customer_extracts_to_lake(spark: SparkSession, tables_dir: str, audit: dict
 
 JSON_TEXT_FIELDS = ["customer_id", "name", "email", "segment", "updated_at"]
 ADDRESS_FIELDS = ["street", "city", "country"]
+BLANK = r"^\s*\z"
 
 
 def api_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,34 +203,53 @@ def api_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir, "landing_files").filter(F.col("source_system") == "crm_api").select("file_id")
 
 
-def json_line_status(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with ``status``: rejected when not an object or a present value has the wrong kind.
+def json_misfits(vv: Column) -> dict[str, Column]:
+    """For each field of a change object, whether it has a value of the wrong kind.
 
     Schema: text for customer_id, name, email, segment and updated_at; an
     object of text street, city and country for address; an array of text
     for tags; a number fitting decimal(18,2) for balance; a boolean for
     active. Missing keys and nulls are acceptable; unknown keys are ignored.
     """
-    staged = with_column_once(lines.filter(~F.col("line").rlike(r"^\s*\z")), "__v", J.parse_line(F.col("line")))
-    vv = F.col("__v")
-    bad = ~J.is_object(vv)
-    for f in JSON_TEXT_FIELDS:
-        k = J.kind(vv, f"$.{f}")
-        bad = bad | (~J.absent_or_null(k) & (k != F.lit(J.TEXT)))
-    addr = J.kind(vv, "$.address")
-    bad = bad | (~J.absent_or_null(addr) & ~addr.startswith("OBJECT"))
+    kinds = {f: J.kind(vv, f"$.{f}") for f in (*JSON_TEXT_FIELDS, "address", "tags", "balance", "active")}
+    misfits = {f: ~J.absent_or_null(kinds[f]) & (kinds[f] != F.lit(J.TEXT)) for f in JSON_TEXT_FIELDS}
+    is_object = kinds["address"].startswith("OBJECT")
+    address = ~J.absent_or_null(kinds["address"]) & ~is_object
     for f in ADDRESS_FIELDS:
         k = J.kind(vv, f"$.address.{f}")
-        bad = bad | (addr.startswith("OBJECT") & ~J.absent_or_null(k) & (k != F.lit(J.TEXT)))
-    tags = J.kind(vv, "$.tags")
-    bad = bad | (~J.absent_or_null(tags) & ~tags.isin("ARRAY<STRING>", "ARRAY<VOID>"))
-    bal = J.kind(vv, "$.balance")
-    bad = bad | (~J.absent_or_null(bal) & (~J.is_number_kind(bal) | J.get(vv, "$.balance", "decimal(18,2)").isNull()))
-    act = J.kind(vv, "$.active")
-    bad = bad | (~J.absent_or_null(act) & (act != F.lit("BOOLEAN")))
+        address = address | (is_object & ~J.absent_or_null(k) & (k != F.lit(J.TEXT)))
+    fits = J.is_number_kind(kinds["balance"]) & J.get(vv, "$.balance", "decimal(18,2)").isNotNull()
+    misfits |= {
+        "address": address,
+        "tags": ~J.absent_or_null(kinds["tags"]) & ~kinds["tags"].isin("ARRAY<STRING>", "ARRAY<VOID>"),
+        "balance": ~J.absent_or_null(kinds["balance"]) & ~fits,
+        "active": ~J.absent_or_null(kinds["active"]) & (kinds["active"] != F.lit("BOOLEAN")),
+    }
+    return misfits
+
+
+def json_line_status(lines: DataFrame) -> DataFrame:
+    """Non-blank lines with ``status``: rejected when not an object or when a field doesn't fit (``json_misfits``)."""
+    staged = with_column_once(lines.filter(~F.col("line").rlike(BLANK)), "__v", J.parse_line(F.col("line")))
+    bad = ~J.is_object(F.col("__v"))
+    for misfit in json_misfits(F.col("__v")).values():
+        bad = bad | misfit
     return staged.withColumn("status", F.when(bad, F.lit("rejected")).otherwise(F.lit("loaded")))
 
 
+def faulty_json_lines(lines: DataFrame) -> DataFrame:
+    """(file_line, fields, raw) of the numbered ``lines`` that the schema rejects.
+
+    ``fields`` names those that don't fit, in the order of the schema; it is NULL if the line is no object.
+    """
+    staged = with_column_once(lines.filter(~F.col("line").rlike(BLANK)), "__v", J.parse_line(F.col("line")))
+    misfits = json_misfits(F.col("__v"))
+    order = ["customer_id", "name", "email", "segment", "address", "tags", "balance", "active", "updated_at"]
+    named = F.array_compact(F.array(*[F.when(misfits[f], F.lit(f)) for f in order]))
+    found = with_column_once(staged, "fields", F.when(J.is_object(F.col("__v")), named))
+    return found.where("fields IS NULL OR size(fields) > 0").select(F.col("line_no").alias("file_line"), "fields", F.col("line").alias("raw"))
+
+
 def typed_json_columns(v: Column) -> list:
     """The change object's fields, typed by the fixed schema."""
     return [
