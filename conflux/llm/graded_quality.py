@@ -136,17 +136,21 @@ def fit_grades(
             found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(feature[order], pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["grade", "features"])
 
-    # The sample is bounded, so it can be broadcast and its features can be gathered.
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, schema=pa.schema({"grade": pa.int32(), "features": pa.list_(pa.int32())}))
+        if table.num_rows:
+            found = table.column("features").combine_chunks()
+            document = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
+            model = fit(table.column("grade").to_numpy(), document, found.flatten().to_numpy(), n_grades)
+            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tolist()]), pa.array([model.thresholds.tolist()])], ["weights", "thresholds"])
+
+    # The sample is bounded, so it can be broadcast, and one task can fit the model on its features.
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    table = (
-        texts.join(F.broadcast(chosen), "id").select("grade", "text")
-        .mapInArrow(described, "grade int, features array<int>").limit(2 * sample).toArrow()
-    )
-    if not table.num_rows:
+    described_sample = texts.join(F.broadcast(chosen), "id").select("grade", "text").mapInArrow(described, "grade int, features array<int>")
+    model = described_sample.repartition(1).mapInArrow(fitted, "weights array<double>, thresholds array<double>").toArrow()
+    if not model.num_rows:
         return GradeModel(np.zeros(FEATURES), np.arange(n_grades - 1) - 30.0)
-    found = table.column("features").combine_chunks()
-    document = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
-    return fit(table.column("grade").to_numpy(), document, found.flatten().to_numpy(), n_grades)
+    return GradeModel(*(model.column(name)[0].values.to_numpy() for name in ("weights", "thresholds")))
 
 
 def graded(documents: DataFrame, model: GradeModel, text_column: str = "text") -> DataFrame:

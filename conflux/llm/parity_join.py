@@ -15,8 +15,9 @@ enough single shingles to make a miss impossible.
 Documents with equal sets are one node from the start. Before whole sets are compared, candidates must
 pass a bit sketch with one parity bit per place, whose Hamming distance bounds the symmetric difference
 from below as well. Where many nodes share a cell, each is first compared with one leader, on whole sets.
-Nodes that are linked by then need no further pairs among themselves, so a large group of near copies gives
-a number of pairs in proportion to its size. All others are compared in blocks, spread over many tasks.
+Nodes that are linked by then need no further comparison among themselves. All others meet in blocks of
+bounded size, spread over many tasks. A block compares whole sets itself and gives only links that join
+two groups, so it never gives more links than it has nodes.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ SHINGLE_WORDS = 5
 CELLS, PER_CELL, TINY = 48, 1.9, 16
 #: Nodes that share a cell and are all compared with each other at once.
 NARROW = 16
-#: Nodes of a widely shared cell that are compared with as many others at once.
-BLOCK = 1000
+#: Nodes of a widely shared cell, and shingles of them, that are compared with as many others at once.
+BLOCK, BLOCK_SHINGLES = 1000, 2_000_000
 #: Leaders are chosen anew as long as more than one in so many nodes links to its leader.
 FEW = 16
 
@@ -131,13 +132,13 @@ def shingle_nodes(documents: DataFrame) -> DataFrame:
 
 
 def candidates(described: DataFrame) -> DataFrame:
-    """Nodes that share a cell: pairs (a, b), a < b, or rows (b, cell) where more than NARROW share it."""
+    """Nodes that share a cell: pairs (a, b), a < b, or rows (b, cell, n) where more than NARROW share it."""
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, members = None, []
         for batch in batches:
             cells, nodes, sizes = (column.to_numpy() for column in batch.columns)
-            a, b, shared = [], [], []
+            a, b, shared, n = [], [], [], []
             changes = np.flatnonzero(np.diff(cells)) + 1
             for begin, end in zip([0, *changes], [*changes, len(cells)], strict=True):
                 if cells[begin] != cell:
@@ -149,10 +150,12 @@ def candidates(described: DataFrame) -> DataFrame:
                         a += [None] * NARROW
                         b += [other for other, _ in members]
                         shared += [cell] * NARROW
+                        n += [other_size for _, other_size in members]
                     if len(members) >= NARROW:
                         a.append(None)
                         b.append(node)
                         shared.append(cell)
+                        n.append(size)
                         # From here on only the last member is needed, to pass over its repetitions.
                         members = [*[(None, 0)] * NARROW, (node, size)]
                         continue
@@ -161,14 +164,15 @@ def candidates(described: DataFrame) -> DataFrame:
                             a.append(other)
                             b.append(node)
                             shared.append(None)
+                            n.append(None)
                     members.append((node, size))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(values, pa.int64()) for values in (a, b, shared)], ["a", "b", "cell"]
+                [pa.array(values, pa.int64()) for values in (a, b, shared, n)], ["a", "b", "cell", "n"]
             )
 
     shown = described.where("cells is not null").select(F.explode("cells").alias("cell"), "node", "n_shingles")
     return shown.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(
-        paired, "a bigint, b bigint, cell bigint"
+        paired, "a bigint, b bigint, cell bigint, n bigint"
     )
 
 
@@ -194,21 +198,22 @@ def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def in_blocks(wide: DataFrame, trees: DataFrame) -> DataFrame:
-    """Groups of bounded size in which the nodes (node, cell) of shared cells meet: (shared, node, tree, side).
+    """Groups of bounded size in which the nodes (node, n, cell) of shared cells meet: (shared, node, tree, side).
 
     A cell's nodes are dealt to blocks, and every two blocks meet in a group of their own, so the nodes of
     a hot cell spread over many tasks. Nodes of the largest tree only meet those outside of it. Within a
     group, nodes of different sides are to be compared, and all of side -1.
     """
     placed = wide.join(trees, "node", "left").withColumn("tree", F.coalesce("tree", "node"))
-    per_cell = placed.groupBy("cell", "tree").count().groupBy("cell").agg(
-        F.max_by("tree", "count").alias("main"), F.max("count").alias("n_main"), F.sum("count").alias("n_all")
+    # A tree counts as many times a block as its nodes or its shingles fill.
+    fill = F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)
+    per_cell = placed.groupBy("cell", "tree").agg(fill.alias("fill")).groupBy("cell").agg(
+        F.max_by("tree", "fill").alias("main"), F.max("fill").alias("main_fill"), F.sum("fill").alias("fill"), F.count("*").alias("n_trees")
     )
     # Blocks of the largest tree are numbered after those of the rest; a small cell is one block.
     cells = stored(
-        per_cell.where("n_all > n_main").selectExpr(
-            "cell", "main", f"if(n_all <= {BLOCK}, 1, ceil((n_all - n_main) / {BLOCK})) as n_rest",
-            f"if(n_all <= {BLOCK}, 0, ceil(n_main / {BLOCK})) as n_blocks",
+        per_cell.where("n_trees > 1").selectExpr(
+            "cell", "main", "if(fill <= 1, 1, ceil(fill - main_fill)) as n_rest", "if(fill <= 1, 0, ceil(main_fill)) as n_blocks",
         ),
         "undecided-cells",
     )
@@ -223,44 +228,87 @@ def in_blocks(wide: DataFrame, trees: DataFrame) -> DataFrame:
     )
 
 
-def undecided_pairs(wide: DataFrame, trees: DataFrame, sketches: DataFrame) -> DataFrame:
-    """All pairs (a, b) that may link among nodes (node, cell) of shared cells, but for those in one tree."""
-
-    def compared(members: pa.Table) -> pa.RecordBatch:
-        node, size, tree, side = (members.column(name).to_numpy() for name in ("node", "n", "tree", "side"))
-        bits = folded(members.column("parity").to_pylist())
-        pairs = [np.zeros((0, 2), np.int64)]
-        for i in range(1, len(node)):
-            other = np.flatnonzero((tree[:i] != tree[i]) & ((side[:i] != side[i]) | (side[i] < 0)))
-            other = other[similar(np.minimum(size[other], size[i]), size[other], size[i])]
-            apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            other = other[7 * apart <= size[other] + size[i]]
-            pairs.append(np.stack([other, np.full(len(other), i)], axis=1))
-        chosen = np.concatenate(pairs)
-        a, b = node[chosen[:, 0]], node[chosen[:, 1]]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            groups = batch.column(0).to_numpy()
-            changes = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]
-            for begin, end in zip(changes, changes[1:], strict=False):
-                if begin < end:
-                    if held and held[0].column(0)[0].as_py() != groups[begin]:
-                        yield compared(pa.Table.from_batches(held))
-                        held = []
-                    held.append(batch.slice(begin, end - begin))
-        if held:
-            yield compared(pa.Table.from_batches(held))
+def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each value of the first column, by which they are sorted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        groups = batch.column(0).to_numpy()
+        changes = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]
+        for begin, end in zip(changes, changes[1:], strict=False):
+            if begin < end:
+                if held and held[0].column(0)[0].as_py() != groups[begin]:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(begin, end - begin))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def partners(i: int, size: np.ndarray, bits: np.ndarray, tree: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Which of the nodes before node i may link to it, by size and sketch, and aren't in its tree yet."""
+    other = np.flatnonzero((tree[:i] != tree[i]) & ((side[:i] != side[i]) | (side[i] < 0)))
+    other = other[similar(np.minimum(size[other], size[i]), size[other], size[i])]
+    apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
+    return other[7 * apart <= size[other] + size[i]]
+
+
+def undecided(wide: DataFrame, trees: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The nodes of in_blocks() that may link to a node of another tree in their group."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in by_group(batches):
+            size, tree, side = (members.column(name).to_numpy() for name in ("n", "tree", "side"))
+            bits = folded(members.column("parity").to_pylist())
+            found = np.zeros(len(size), bool)
+            for i in range(1, len(size)):
+                other = partners(i, size, bits, tree, side)
+                found[other] = True
+                found[i] |= len(other) > 0
+            yield from members.select(["shared", "node", "tree", "side"]).filter(pa.array(found)).combine_chunks().to_batches()
 
     members = in_blocks(wide, trees).join(sketches, "node").select("shared", "node", "n", "parity", "tree", "side")
-    return members.repartition("shared").sortWithinPartitions("shared").mapInArrow(grouped, "a bigint, b bigint")
+    return members.repartition("shared").sortWithinPartitions("shared").mapInArrow(
+        compared, "shared bigint, node bigint, tree bigint, side bigint"
+    )
 
 
-def verified(pairs: DataFrame, described: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs of nodes (a, b) whose whole sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def joining_links(members: DataFrame, described: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes of undecided(), found on whole sets: in each group just enough to join its trees."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in by_group(batches):
+            node, tree, side = (group.column(name).to_numpy() for name in ("node", "tree", "side"))
+            sets = [np.frombuffer(found.as_buffer(), np.uint64) for found in group.column("found")]
+            size, bits = np.array(list(map(len, sets))), folded([parity(found).tobytes() for found in sets])
+            tree, links = tree.copy(), []
+            for i in range(1, len(sets)):
+                other = partners(i, size, bits, tree, side)
+                while len(other):
+                    if linked(sets[i], sets[other[0]]):
+                        links.append((node[i], node[other[0]]))
+                        tree[tree == tree[other[0]]] = tree[i]
+                        other = other[tree[other] != tree[i]]
+                    else:
+                        other = other[1:]
+            pairs = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], ["a", "b"])
+
+    found = whole_sets(members.select("node").distinct(), described, documents)
+    return (
+        members.join(found, "node").select("shared", "node", "tree", "side", "found")
+        .repartition("shared").sortWithinPartitions("shared").mapInArrow(compared, "a bigint, b bigint").distinct()
+    )
+
+
+def linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets of shingles, each sorted, are similar enough."""
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    return bool(similar(int((both[1:] == both[:-1]).sum()), len(a), len(b)))
+
+
+def whole_sets(wanted: DataFrame, described: DataFrame, documents: DataFrame) -> DataFrame:
+    """(node, found) with the whole set of each wanted node, from one of its documents."""
     sources = (
         described.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "text_hash")).alias("source"))
         .join(wanted, "node", "left_semi").select("source.*")
@@ -281,17 +329,21 @@ def verified(pairs: DataFrame, described: DataFrame, documents: DataFrame) -> Da
                 ["node", "found"],
             )
 
+    return texts.select("text").mapInArrow(sets, "node bigint, found binary")
+
+
+def verified(pairs: DataFrame, described: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs of nodes (a, b) whose whole sets are similar enough."""
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = (np.frombuffer(each.as_buffer(), np.uint64) for each in (a, b))
-                both = np.concatenate([a, b])
-                both.sort()
-                keep.append(bool(similar(int((both[1:] == both[:-1]).sum()), len(a), len(b))))
+            keep = [
+                linked(*(np.frombuffer(each.as_buffer(), np.uint64) for each in both))
+                for both in zip(batch.column(2), batch.column(3), strict=True)
+            ]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    found = texts.select("text").mapInArrow(sets, "node bigint, found binary")
+    found = whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), described, documents)
     both = (
         pairs.join(found.select(F.col("node").alias("a"), F.col("found").alias("found_a")), "a")
         .join(found.select(F.col("node").alias("b"), F.col("found").alias("found_b")), "b")
@@ -372,10 +424,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     )
     met = stored(candidates(described), "candidates")
     narrow = plausible(met.where("a is not null").select("a", "b").distinct(), sketches)
-    wide = met.where("a is null").select(F.col("b").alias("node"), "cell")
+    wide = met.where("a is null").select(F.col("b").alias("node"), "cell", "n")
     links, trees = leader_links(wide, sketches, described, documents)
-    pairs = stored(narrow.union(undecided_pairs(wide, trees, sketches)).distinct(), "pairs")
-    found = stored(components(links.union(verified(pairs, described, documents))), "components")
+    joining = joining_links(stored(undecided(wide, trees, sketches), "undecided"), described, documents)
+    links = links.union(joining).union(verified(stored(narrow, "pairs"), described, documents))
+    found = stored(components(links), "components")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("low"))
     groups = nodes.join(found, "node", "left").select("node", "low", F.coalesce("component", "node").alias("group"))
     lowest = groups.groupBy("group").agg(F.min("low").alias("component_id"))

@@ -132,7 +132,7 @@ def test_large_group_of_barely_linked_copies(spark):
 
 def test_hot_cell_meets_in_bounded_groups(spark, monkeypatch):
     monkeypatch.setattr(parity_join, "BLOCK", 20)
-    wide = spark.createDataFrame([(node, 7) for node in range(150)], "node bigint, cell bigint")
+    wide = spark.createDataFrame([(node, 7, 50) for node in range(150)], "node bigint, cell bigint, n bigint")
     trees = spark.createDataFrame([(node, 0) for node in range(60)], "node bigint, tree bigint")
     groups = {}
     for row in parity_join.in_blocks(wide, trees).collect():
@@ -146,6 +146,16 @@ def test_hot_cell_meets_in_bounded_groups(spark, monkeypatch):
     assert met == Counter((a, b) for b in range(60, 150) for a in range(b))
 
 
+def test_groups_give_fewer_links_than_nodes(spark):
+    template = prose(12, 120).split()
+    texts = [" ".join([*template[:50], f"new{i}", *template[51:]]) for i in range(300)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    described = parity_join.shingle_nodes(documents).persist()
+    members = described.selectExpr("1L as shared", "node", "node as tree", "-1L as side")
+    links = parity_join.joining_links(members, described, documents).collect()
+    assert len(links) == 299 and len({node for link in links for node in link}) == 300
+
+
 def test_phrases_by_brute_force(spark, odd_documents):
     long = prose(1, 9000).split()
     items = [(1, " ".join(long[50:75])), (2, "A"), (3, None), (4, " ".join([*long[90:95], long[96], long[95], *long[97:103]])), (1, "x y z")]
