@@ -7,10 +7,12 @@ never exceeds the symmetric difference of the sets, and linked documents agree i
 their cells. Documents are joined on equal cells within bands of set size and every candidate pair
 is then verified on the whole sets.
 
-A document shows 48 cells to its band, and 48 to the next one if a partner may be that large. At a
-similarity of exactly 0.75 a cell agrees, and is not empty, with a probability above 0.4. A link is
-missed only if all 48 differ, which has a probability below 1e-10. Sets of up to 16 shingles show
-enough single shingles to make a miss impossible.
+A document shows 96 cells to its band, and 96 to the next one if a partner may be that large. At a
+similarity of exactly 0.75 a cell agrees, and is not empty, with a probability above 0.4. Linked documents
+agree in fewer than 10 cells with a probability below 1e-10, and only then is a link missed. So each may leave
+out its 9 most common cells: two that agree in 10 still meet in the rarest of these. Documents that merely
+share a common passage agree in little more than its cells, and rarely meet. Sets of up to 16 shingles show
+enough single shingles to make a miss impossible, and leave out none.
 
 Documents with equal sets are one node from the start. Before whole sets are compared, candidates must
 pass a bit sketch with one parity bit per place, whose Hamming distance bounds the symmetric difference
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conflux.llm.stored import stored
@@ -35,7 +37,9 @@ from conflux.session import read_table
 
 SHINGLE_WORDS = 5
 #: Cells shown per band, shingles per cell in the largest sets of a band, and sets shown by shingle.
-CELLS, PER_CELL, TINY = 48, 1.9, 16
+CELLS, PER_CELL, TINY = 96, 1.9, 16
+#: Cells in which linked sets agree at least.
+AGREEING = 10
 #: Nodes that share a cell and are all compared with each other at once.
 NARROW = 16
 #: Nodes of a widely shared cell, and shingles of them, that are compared with as many others at once.
@@ -176,6 +180,14 @@ def candidates(described: DataFrame) -> DataFrame:
     )
 
 
+def without_common(wide: DataFrame) -> DataFrame:
+    """Nodes (node, cell, n) of shared cells without the most common cells of each node, which no link needs."""
+    counted = wide.join(wide.groupBy("cell").agg(F.count("*").alias("nodes")), "cell")
+    order = Window.partitionBy("node").orderBy(F.desc("nodes"), "cell")
+    ranked = counted.withColumn("rank", F.row_number().over(order))
+    return ranked.where((F.col("n") <= TINY) | (F.col("rank") >= AGREEING)).select("node", "cell", "n")
+
+
 def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sketches differ in no more places than linked sets can."""
 
@@ -424,7 +436,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     )
     met = stored(candidates(described), "candidates")
     narrow = plausible(met.where("a is not null").select("a", "b").distinct(), sketches)
-    wide = met.where("a is null").select(F.col("b").alias("node"), "cell", "n")
+    wide = stored(without_common(met.where("a is null").select(F.col("b").alias("node"), "cell", "n")), "shared-cells")
     links, trees = leader_links(wide, sketches, described, documents)
     joining = joining_links(stored(undecided(wide, trees, sketches), "undecided"), described, documents)
     links = links.union(joining).union(verified(stored(narrow, "pairs"), described, documents))
