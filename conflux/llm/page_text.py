@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -29,7 +30,7 @@ from conflux.session import read_table
 
 #: Elements whose content is never shown as text, and those without content.
 HIDDEN = {
-    "head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas", "audio", "video",
+    "head", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "audio", "video",
     "textarea", "select", "button", "datalist", "title",
 }
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template"}
@@ -53,7 +54,11 @@ ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+#: Quotes enclose a value only right after an equals sign; elsewhere they are part of a faulty tag.
+_TAG = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)(?:>|$)", re.S,
+)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
@@ -72,10 +77,14 @@ def parse(page: str) -> Element:
     """The element tree of a page. A tag that is never closed ends with the element around it."""
     root = Element("html")
     stack, at = [root], 0
+    n_open: Counter[str] = Counter()
 
     def close(tags: set[str], barriers: set[str]) -> None:
+        if not any(n_open[tag] for tag in tags):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in tags:
+                n_open.subtract(element.tag for element in stack[i:])
                 del stack[i:]
                 return
             if stack[i].tag in barriers:
@@ -110,6 +119,7 @@ def parse(page: str) -> Element:
             at = end.end() if end else len(page)
         elif name not in VOID:
             stack.append(element)
+            n_open[name] += 1
     # What looks like a tag but never ends was read to the end of the page; the rest is text.
     add_text(page[at:])
     return root

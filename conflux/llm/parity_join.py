@@ -188,6 +188,20 @@ def without_common(wide: DataFrame) -> DataFrame:
     return ranked.where((F.col("n") <= TINY) | (F.col("rank") >= AGREEING)).select("node", "cell", "n")
 
 
+def agreeing(narrow: DataFrame, wide: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The different pairs of `narrow` (a, b), one row per shared cell, that can agree in enough cells for a link.
+
+    Cells in `wide` may be shared as well, so a pair needs fewer others by as many as both nodes have there. Pairs of
+    tiny sets need one cell only.
+    """
+    common = wide.groupBy("node").agg(F.count("*").alias("wide"))
+    nodes = sketches.select("node", "n").join(common, "node", "left").selectExpr("node", f"if(n <= {TINY}, {AGREEING}, coalesce(wide, 0)) as wide")
+    counted = narrow.groupBy("a", "b").agg(F.count("*").alias("cells"))
+    for end in ("a", "b"):
+        counted = counted.join(nodes.selectExpr(f"node as {end}", f"wide as wide_{end}"), end)
+    return counted.where(F.col("cells") + F.least("wide_a", "wide_b") >= AGREEING).select("a", "b")
+
+
 def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sketches differ in no more places than linked sets can."""
 
@@ -435,8 +449,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         F.min("n_shingles").alias("n"), F.min("parity").alias("parity")
     )
     met = stored(candidates(described), "candidates")
-    narrow = plausible(met.where("a is not null").select("a", "b").distinct(), sketches)
-    wide = stored(without_common(met.where("a is null").select(F.col("b").alias("node"), "cell", "n")), "shared-cells")
+    shared = met.where("a is null").select(F.col("b").alias("node"), "cell", "n")
+    narrow = plausible(stored(agreeing(met.where("a is not null"), shared, sketches), "agreeing"), sketches)
+    wide = stored(without_common(shared), "shared-cells")
     links, trees = leader_links(wide, sketches, described, documents)
     joining = joining_links(stored(undecided(wide, trees, sketches), "undecided"), described, documents)
     links = links.union(joining).union(verified(stored(narrow, "pairs"), described, documents))

@@ -1,7 +1,7 @@
 """Personal data in texts, replaced by surrogates of the same kind.
 
 Each detected entity gets a replacement that depends only on a secret key and the entity itself, so
-the same person, number or address has the same surrogate wherever it occurs, however it is written:
+the same number or address has the same surrogate wherever it occurs, however it is written:
 
 - phone, card and other long numbers keep their punctuation, length and leading digits; the digits
   that identify are permuted by a keyed Feistel network, and cards get a right check digit again,
@@ -10,34 +10,38 @@ the same person, number or address has the same surrogate wherever it occurs, ho
 - secrets become keyed characters of the same length and alphabet,
 - names after a title get first and last names of the title's gender and the name's script.
 
-A permutation never gives two entities one surrogate. Names come from short lists, so within a
-document each is checked against those already given and moves on to the next free one.
+A permutation never gives two entities one surrogate. Names come from short lists, so they are distinct and
+consistent within a document only: each is checked against those already given there and moves on to the next
+free one, and a last name alone follows the full name that has it.
 
 Everything is a column expression; texts without entities are passed through.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.functions.once import with_column_once
 from conflux.session import read_table
 
+_TITLE = r"(?:Mr\.?|Mrs\.?|Ms\.?|Miss|Dr\.?|Prof\.?|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?\.|Господин|Госпожа|г-н|г-жа)"
+
 #: What counts as an entity, by kind, in order of preference where several could start. The patterns
 #: have one group each and never backtrack into long runs.
 PATTERNS = {
     "email": r"[\w.%+-]{1,64}+(?<![.])@(?:[A-Za-z0-9-]{1,63}+\.)+[A-Za-z]{2,24}",
     "address": r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\w|\.\d)",
-    "secret": r"(?<![A-Za-z0-9])(?:[0-9A-Fa-f]{32,128}|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp|gho|ghs)_[A-Za-z0-9]{36}"
-    r"|sk-[A-Za-z0-9_-]{20,128})(?![A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9])(?:[0-9A-Fa-f]{32,}+|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp|gho|ghs)_[A-Za-z0-9]{36}"
+    r"|sk-[A-Za-z0-9_-]{20,}+|xox[abprs]-[A-Za-z0-9-]{10,}+)(?![A-Za-z0-9])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])",
     "card": r"(?<![\w.+-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}"
     r"|\(\d{2,5}\)[ .-]?\d{3,4}(?:[ .-]?\d{2,5}){1,2}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)",
-    "name": r"(?<!\w)(?:Mr\.?|Mrs\.?|Ms\.?|Miss|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?\.|Господин|Госпожа|г-н|г-жа)"
-    r"(?: (?:(?:\p{Lu} )*+\p{Lu}[\p{L}'-]{1,30}+|(?:\p{Lu}\.-?)++(?:\p{Lu}[\p{L}'-]{1,30}+)?+))++",
+    "name": rf"(?<!\w){_TITLE}(?: (?!{_TITLE} )(?:(?:\p{{Lu}} )*+\p{{Lu}}[\p{{L}}'-]{{1,30}}+|(?:\p{{Lu}}\.-?)++(?:\p{{Lu}}[\p{{L}}'-]{{1,30}}+)?+))++",
 }
 
 #: Surrogate names by gender and script.
@@ -132,8 +136,10 @@ def _email_surrogate(key: str) -> str:
 def _secret_surrogate(key: str) -> str:
     """Keyed hexadecimal characters; a known prefix stays, upper case stays upper case."""
     plain = "if(entity rlike '^[0-9A-Fa-f]+$', lower(entity), entity)"
-    stream = f"concat(sha2(concat_ws('|', {key}, 'secret', {plain}), 512), sha2(concat_ws('|', {key}, 'more', {plain}), 512))"
-    prefix = r"regexp_extract(entity, '^(AKIA|ASIA|gh[pos]_|sk-)?', 0)"
+    stream = (
+        f"array_join(transform(sequence(0, length(entity) div 128), part -> sha2(concat_ws('|', {key}, 'secret', part, {plain}), 512)), '')"
+    )
+    prefix = r"regexp_extract(entity, '^(AKIA|ASIA|gh[pos]_|sk-|xox[abprs]-)?', 0)"
     new = f"substr({stream}, 1, length(entity) - length({prefix}))"
     return f"concat({prefix}, if(entity rlike '^(A[KS]IA|[0-9]*[A-F][0-9A-F]*$)', upper({new}), {new}))"
 
@@ -161,8 +167,12 @@ def _name_surrogates(key: str) -> str:
             _number(key, "'name', name"), "start", f"coalesce(({free})[0], concat('N. ', substr(sha2(name, 256), 1, 12)))"
         ))),
     )
+    # A last name alone takes that of the first full name with it; full names therefore come first.
+    known = "split(get(filter(map_entries(given), one -> endswith(one.key, concat(' ', name))), 0).value, ' ')"
+    pick = f"coalesce(element_at({known}, -1), {pick})"
     named = _with("substr(entity, instr(entity, ' ') + 1)", "name", f"if(map_contains_key(given, name), given, map_concat(given, map(name, {pick})))")
     people = f"filter(__found, entity -> entity rlike {_quoted(_whole('name'))})"
+    people = _with(people, "all", "concat(filter(all, entity -> entity like '% % %'), filter(all, entity -> entity not like '% % %'))")
     return f"aggregate({people}, cast(map() as map<string, string>), (given, entity) -> {named})"
 
 
@@ -194,9 +204,9 @@ def with_surrogates(documents: DataFrame, key: str, text_column: str = "text") -
     held = with_column_once(held, "__found", F.coalesce(entities(F.col(text_column)), F.array().cast("array<string>")))
     held = with_column_once(held, "__people", F.expr(_name_surrogates(secret)))
     between = f"split(`{text_column}`, {_quoted('|'.join(PATTERNS.values()))}, -1)"
-    # A full name that was once introduced by a title is also replaced where it stands alone.
-    again = """aggregate(filter(map_entries(__people), one -> instr(one.key, ' ') > 0), text,
-        (text, one) -> replace(text, one.key, one.value))"""
+    # A name that was once introduced by a title is also replaced where it stands alone, full names first.
+    again = r"""aggregate(map_entries(__people), text, (text, one) -> regexp_replace(
+        text, concat('(?<![\\p{L}])', replace(one.key, '.', '[.]'), '(?![\\p{L}])'), one.value))"""
     rebuilt = (
         f"if(size(__found) = 0, `{text_column}`, array_join(flatten(zip_with({between}, "
         f"transform(__found, entity -> case {cases} else {name} end), "
@@ -214,8 +224,14 @@ def _whole(kind: str) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret of this deployment, from spark.conflux.surrogateKey."""
-    return spark.conf.get("spark.conflux.surrogateKey", "example key")
+    """The secret of this deployment, from spark.conflux.surrogateKey.
+
+    Where none is set, the session gets a random one: surrogates then agree within it, but not with others'.
+    """
+    name = "spark.conflux.surrogateKey"
+    if not spark.conf.get(name, None):
+        spark.conf.set(name, secrets.token_hex(32))
+    return spark.conf.get(name)
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:

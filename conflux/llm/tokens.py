@@ -97,12 +97,15 @@ class TextEncoder:
 
     `drops_space` says that the tokenizer discards white space, so that words can be cut out of
     it. Otherwise a chunk keeps the space before it, which is where byte-level patterns cut.
-    Strings of special tokens in a text count as ordinary text. A null text is empty.
+    Where a text holds the string of a special token it gets that token's id, as the library does by
+    default. A null text is empty.
     """
 
     def __init__(self, path: str, drops_space: bool):
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        added = {token.content: struct.pack("<I", i) for i, token in tokenizer.get_added_tokens_decoder().items()}
+        self.special = added
+        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
         self.drops_space = drops_space
         self.known = _Chunks(tokenizer, drops_space)
 
@@ -116,12 +119,21 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text."""
-        result = b"".join(map(self.known.__getitem__, self.cut(text or "")))
+        text = text or ""
+        if self.special_pattern is not None and self.special_pattern.search(text):
+            parts = self.special_pattern.split(text)
+            result = b"".join(self.special[part] if i % 2 else self.plain(part) for i, part in enumerate(parts))
+        else:
+            result = self.plain(text)
         for memory in (self.known, self.known.pieces):
             if len(memory) > REMEMBERED:
                 memory.clear()
         return result
 
+    def plain(self, text: str) -> bytes:
+        """The ids of a text without special tokens."""
+        return b"".join(map(self.known.__getitem__, self.cut(text))) if text else b""
+
 
 _encoders: dict[tuple[str, bool], TextEncoder] = {}
 

@@ -5,6 +5,7 @@ All documents, names and numbers here are made up for the tests.
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -37,9 +38,8 @@ def odd_documents(spark):
 @pytest.mark.parametrize(("name", "drops_space"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_ids_equal_those_of_the_whole_text(name, drops_space):
     whole = Tokenizer.from_file(tokenizer_path(name))
-    whole.encode_special_tokens = True
     encode = TextEncoder(tokenizer_path(name), drops_space).encode
-    for text in [*ODD_TEXTS, " x", "x ", "　a  \tb", "Éa ü \x85 y"]:
+    for text in [*ODD_TEXTS, " x", "x ", "　a  \tb", "Éa ü \x85 y", "a <|endoftext|><|endoftext|> B<|endoftext|>é", "[UNK] [SEP]x"]:
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
@@ -224,6 +224,16 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert sum(d if i % 2 else d * 2 // 10 + d * 2 % 10 for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_names_stay_apart_and_together(spark):
+    # People and secrets made up for the test.
+    text = "Mr. Smith met Mr. John Smith and Dr. Aabaa Mr. Cobb. Later Smith and John Smith left, not Smithson. " + "0a" * 90 + " xoxb-12345678-abc"
+    new = surrogates.with_surrogates(spark.createDataFrame([(1, text)], "doc_id int, text string"), "k").first().text
+    assert not re.search("Smith(?!son)|Aabaa|Cobb|John|0a0a|12345678", new) and "Smithson" in new
+    full = re.search(r"met Mr\. (\w+) (\w+) and Dr\. (\w+) Mr\. (\w+)\. Later (\w+) and (\w+ \w+) left", new)
+    assert full and full[5] == full[2] and full[6] == f"{full[1]} {full[2]}" and new.startswith(f"Mr. {full[2]} met")
+    assert len({full[2], full[3], full[4]}) == 3 and len(new.split()[-2]) == 180
+
+
 def test_surrogates_for_long_names_and_upper_case_secrets(spark):
     # The names and the secret are made up for the test.
     secret = "9A3B" * 10
@@ -248,6 +258,16 @@ def test_main_text_of_held_out_layouts(spark):
     assert [row.text for row in page_text.with_main_text(df).collect()] == ["T & U\nOne two.\nThree four.", "", ""]
 
 
+def test_faulty_markup_costs_no_text_and_little_time():
+    page = """<article><p>One <a href="/x"">two</a>.</p><p class=it's>Three</p><p title="a > b">Four <math><mi>x</mi></math></p></article>"""
+    def text(element):
+        return element if isinstance(element, str) else "".join(map(text, element.children))
+    assert text(page_text.parse(page)) == "One two.ThreeFour x"
+    start = time.time()
+    page_text.parse("<b>" * 100_000 + "</i>" * 100_000)
+    assert time.time() - start < 20
+
+
 def test_page_language_prefers_agreeing_evidence(spark):
     samples = {"en": "the cat sat on the mat and the dog ran with them", "de": "der Hund und die Katze sind nicht auf der Matte"}
     labelled = spark.createDataFrame([(lang, text) for lang, text in samples.items()] * 5 + [(None, "x")], "lang string, text string")
