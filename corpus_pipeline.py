@@ -27,9 +27,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates, and all without words."""
     groups = stored(near_duplicates(docs), "groups").where("group is not null")
-    first = groups.groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    first = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
     spare = (
         groups.join(first, "group").where("not (doc_id <=> first.doc_id and text_hash = first.text_hash)")
         .select("doc_id", "text_hash").distinct()
@@ -45,10 +45,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = contaminated_words(docs, read_table(spark, tables_dir, "benchmark"))
-    leaked = found.where("n_hit > 0").select("doc_id").distinct()
-    return docs.alias("docs").join(leaked.alias("leaked"), F.expr("docs.doc_id <=> leaked.doc_id"), "left_anti")
+    """Drop documents that hold a passage of a benchmark item.
+
+    Documents are told apart by id and text, so one without such a passage stays even if it shares its id, or
+    the lack of one, with one that goes.
+    """
+    key = F.sha2(F.concat_ws("|", F.xxhash64("doc_id"), F.col("doc_id").isNull(), "text"), 256)
+    found = contaminated_words(docs.select(key.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaked = found.where("n_hit > 0").select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaked, key == F.col("leaked"), "left_anti")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
