@@ -234,7 +234,6 @@ def column_profile(df: DataFrame, rsd: float = 0.02, buckets: int = 64) -> DataF
     points; empties count text that is empty after trimming spaces.
     """
     fields = df.schema.fields
-    names = F.array(*[F.lit(f.name) for f in fields])
     pairs = df.select(
         F.inline(
             F.array(
@@ -263,9 +262,11 @@ def column_profile(df: DataFrame, rsd: float = 0.02, buckets: int = 64) -> DataF
         F.min("min_len").alias("min_len"),
         F.max("max_len").alias("max_len"),
     )
-    return stats.orderBy("position").select(
-        F.element_at(names, F.col("position") + 1).alias("column_name"),
-        "rows", "nulls", "empties", "distinct_approx", "min_len", "max_len",
+    # Every column has its row, also in an empty table.
+    columns = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "position int, column_name string")
+    counts = ["rows", "nulls", "empties", "distinct_approx"]
+    return columns.join(stats, "position", "left").fillna(0, counts).orderBy("position").select(
+        "column_name", *counts, "min_len", "max_len"
     )
 
 

@@ -148,3 +148,10 @@ def test_load_with_quarantine_reconciles(spark, sf0001):
     assert rows[("validate", "valid")] + rows[("validate", "rejected")] == read
     assert rows[("write", "valid_parquet")] == rows[("validate", "valid")]
     assert rows[("write", "rejects_json")] == rows[("validate", "rejected")]
+
+
+def test_an_empty_table_has_a_profile_of_every_column(spark):
+    from conflux.workloads.hr import column_profile
+
+    rows = column_profile(spark.createDataFrame([], "a int, b string")).collect()
+    assert [tuple(row) for row in rows] == [("a", 0, 0, 0, 0, None, None), ("b", 0, 0, 0, 0, None, None)]
