@@ -106,15 +106,20 @@ def page_language(
 
     `documents` holds labelled texts (lang, text), which also say which languages there are. A page
     with neither text nor other evidence gets the commonest language of its host. Null pages and
-    addresses count as empty. Repeated rows are judged each; other columns are ignored.
+    addresses count as empty. Repeated rows are judged each; other columns are ignored. Without labelled
+    texts there are no languages to name, so lang, probability and text_lang are null.
     """
     languages, log_chances = fit_trigrams(documents)
-    if not languages:
-        raise ValueError("there are no labelled texts to learn languages from")
     n = len(languages)
     pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]*)", 1))
     path_code = F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://[^/]*/([a-z]{2})(?:[/?#-]|$)", 1)
+    if not languages:
+        declared = page_evidence(pages, languages, log_chances).select("id", F.coalesce("declared", F.lit("")).alias("declared"))
+        return declared.selectExpr(
+            f"id AS `{id_column}`", "CAST(NULL AS string) AS lang", "CAST(NULL AS double) AS probability",
+            "CAST(NULL AS string) AS text_lang", "declared",
+        )
     known = page_evidence(pages, languages, log_chances).select(
         "id",
         F.coalesce("declared", F.lit("")).alias("declared"),

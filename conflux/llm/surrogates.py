@@ -5,7 +5,8 @@ the same number or address has the same surrogate wherever it occurs, however it
 
 - phone, card and other long numbers keep their punctuation, length and leading digits; the digits
   that identify are permuted by a keyed Feistel network, and cards get a right check digit again,
-- network addresses are permuted likewise and stay valid,
+- network addresses are permuted likewise and stay valid; those of eight groups move to the range for examples,
+- bank accounts are permuted too, and their check digits stay right, or wrong,
 - e-mail addresses get a new name of their own at an example domain,
 - secrets become keyed characters of the same length and alphabet,
 - names after a title get first and last names of the title's gender and the name's script.
@@ -34,13 +35,16 @@ _TITLE = r"(?:Mr\.?|Mrs\.?|Ms\.?|Miss|Dr\.?|Prof\.?|Herr|Frau|Monsieur|Madame|Mm
 PATTERNS = {
     "email": r"[\w.%+-]{1,64}+(?<![.])@(?:[A-Za-z0-9-]{1,63}+\.)+[A-Za-z]{2,24}",
     "address": r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\w|\.\d)",
+    "long address": r"(?<![\w:.])(?=[0-9A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9A-Fa-f]{32,}+|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp|gho|ghs)_[A-Za-z0-9]{36}"
     r"|sk-[A-Za-z0-9_-]{20,}+|xox[abprs]-[A-Za-z0-9-]{10,}+)(?![A-Za-z0-9])",
-    "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])",
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z]{4}(?: ?\d{4}){2,4} ?\d{2}|(?: ?\d{4}){3,7}(?: ?\d{1,3})?)(?![A-Za-z0-9])",
     "card": r"(?<![\w.+-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}"
-    r"|\(\d{2,5}\)[ .-]?\d{3,4}(?:[ .-]?\d{2,5}){1,2}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)",
+    r"|\(\d{2,5}\)[ .-]?\d{3,4}(?:[ .-]?\d{2,5}){1,2}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+    r"|(?<![/:+-])(?=(?:[ /-]?\d){9,15}(?![ /-]?\d))(?:00\d{1,3}[ -]\d{1,5}[ -]\d{2,8}|0\d{1,4}[ /-]\d{3,8})(?:[ -]\d{2,5}){0,3})(?!\w)",
     "name": rf"(?<!\w){_TITLE}(?: (?!{_TITLE} )(?:(?:\p{{Lu}} )*+\p{{Lu}}[\p{{L}}'-]{{1,30}}+|(?:\p{{Lu}}\.-?)++(?:\p{{Lu}}[\p{{L}}'-]{{1,30}}+)?+))++",
 }
 
@@ -129,6 +133,33 @@ def _address_surrogate(key: str) -> str:
     )
 
 
+def _long_address_surrogate(key: str) -> str:
+    """An address for examples, the same however zeros are left out of the entity."""
+    groups = "filter(split(coalesce(get(sides, {}), ''), ':'), part -> part <> '')"
+    whole = _with(groups.format(0), "first", _with(groups.format(1), "last", (
+        "array_join(transform(concat(first, array_repeat('0', 8 - size(first) - size(last)), last), part -> lpad(part, 4, '0')), ':')"
+    )))
+    new = _with(whole, "plain", f"sha2(concat_ws('|', {key}, 'long address', plain), 256)")
+    new = _with(new, "hashed", "concat('2001:db8:', array_join(transform(sequence(0, 5), i -> substr(hashed, 4 * i + 1, 4)), ':'))")
+    return _with("split(lower(entity), '::')", "sides", new)
+
+
+def _account_surrogate(key: str) -> str:
+    """A permuted account number whose check digits are as far from the right ones as before."""
+    def remainder(account: str) -> str:
+        return (
+            f"aggregate(split(concat(substr({account}, 5), substr({account}, 1, 2)), ''), 0, (rest, letter) -> "
+            "if(letter rlike '[0-9]', rest * 10 + ascii(letter) - 48, rest * 100 + ascii(letter) - 55) % 97)"
+        )
+
+    # Two digits follow the rearranged number, where the check digits belong.
+    apart = f"100 * ({remainder("replace(entity, ' ', '')")} - {remainder("replace(moved, ' ', '')")})"
+    check = "cast(substr(entity, 3, 2) as int)"
+    check = f"if({check} between 2 and 98, 2 + pmod({check} - 2 + {apart}, 97), {check})"
+    new = f"concat(substr(moved, 1, 2), lpad(cast({check} as string), 2, '0'), substr(moved, 5))"
+    return _with(_number_surrogate(key, "account", check_digit=False), "moved", new)
+
+
 def _email_surrogate(key: str) -> str:
     return f"concat('user.', substr(sha2(concat_ws('|', {key}, 'email', lower(entity)), 256), 1, 20), '@example.com')"
 
@@ -191,8 +222,9 @@ def with_surrogates(documents: DataFrame, key: str, text_column: str = "text") -
     kinds = {
         "email": _email_surrogate(secret),
         "address": _address_surrogate(secret),
+        "long address": _long_address_surrogate(secret),
         "secret": _secret_surrogate(secret),
-        "account": _number_surrogate(secret, "account", check_digit=False),
+        "account": _account_surrogate(secret),
         "card": _number_surrogate(secret, "card", check_digit=True),
         "social": _number_surrogate(secret, "social", check_digit=False),
         "phone": _number_surrogate(secret, "phone", check_digit=False),

@@ -3,6 +3,7 @@
 All documents, names and numbers here are made up for the tests.
 """
 
+import ipaddress
 import random
 import re
 import time
@@ -246,6 +247,29 @@ def test_surrogates_for_long_names_and_upper_case_secrets(spark):
     assert len(upper) == 40 and upper == lower.upper() and lower == lower.lower()
 
 
+def test_surrogates_of_accounts_and_long_addresses_stay_valid(spark):
+    # Account numbers from public format examples; addresses and telephone numbers made up for this test.
+    def valid(account):
+        plain = account.replace(" ", "")
+        return int("".join(str(int(letter, 36)) for letter in plain[4:] + plain[:4])) % 97 == 1
+
+    texts = [
+        "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "DE90 3704 0044 0532 0130 00",
+        "2001:db8:85a3::8a2e:370:7334", "2001:0DB8:85a3:0:0:8a2e:0370:7334", "fe80::1", "0171 5554321", "030/555 12345", "0044 20 5555 0199",
+    ]
+    df = spark.createDataFrame([(i, f"at {text}, then") for i, text in enumerate(texts)], "doc_id int, text string")
+    found = {row.doc_id: row for row in surrogates.with_surrogates(df, "key").collect()}
+    new = [found[i].text.removeprefix("at ").removesuffix(", then") for i in range(len(texts))]
+    assert all(found[i].n_entities == 1 and new[i] != text for i, text in enumerate(texts))
+    assert [valid(each) for each in new[:4]] == [True, True, True, False] and new[0].replace(" ", "") == new[1]
+    assert new[4] == new[5] != new[6] and all(ipaddress.ip_address(each) for each in new[4:7])
+    assert [re.sub(r"\d", "0", each) for each in new[7:]] == [re.sub(r"\d", "0", each) for each in texts[7:]]
+
+    plain = ["std::vector", "12:30:45", "01.02.2024 12:30", "2024-01-15 123456", "0.1234 5678", "AB12 CDEF GHIJ", "01-02-2024", "a::b"]
+    df = spark.createDataFrame([(text,) for text in plain], "text string")
+    assert [row.text for row in surrogates.with_surrogates(df, "key").collect()] == plain
+
+
 def test_main_text_of_held_out_layouts(spark):
     model, dice, exact = page_text.page_model(), random.Random(99), 0
     for _ in range(150):
@@ -293,3 +317,7 @@ def test_empty_tables(spark, odd_documents):
     assert license_scan.license_spans(none).isEmpty() and quality_votes.judged(none.select("doc_id", "text")).isEmpty()
     assert phrase_index.contaminated_words(none, none.withColumnRenamed("doc_id", "item_id")).isEmpty()
     assert len(page_text.extract([], page_text.page_model())) == 0
+    assert surrogates.with_surrogates(none, "key").isEmpty()
+    pages = spark.createDataFrame([(1, None, "<p>Hello"), (2, "http://a.example", None)], "page_id int, url string, html string")
+    unlabelled = page_language.page_language(pages, none.selectExpr("text", "'en' AS lang"))
+    assert sorted(map(tuple, unlabelled.collect())) == [(1, None, None, None, ""), (2, None, None, None, "")]
