@@ -30,7 +30,8 @@ _GRAM_PLACES = _random.integers(0, 1 << 64, 64, dtype=np.uint64) | np.uint64(1)
 def in_parts(batches: Iterator[pa.RecordBatch], column: int, rows: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has at most `rows` rows and about PART_BYTES of text in a column.
 
-    A longer text is alone in its batch.
+    A longer text is alone in its batch. At the end, memory of earlier batches goes back to the system, as the
+    worker process waits for other tasks and would keep it from them.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -41,6 +42,7 @@ def in_parts(batches: Iterator[pa.RecordBatch], column: int, rows: int) -> Itera
             stop = min(max(int(full), at + 1), at + rows)
             yield batch.slice(at, stop - at)
             at = stop
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
