@@ -70,3 +70,22 @@ def test_lake_holds_the_latest_delivery_of_every_date(spark, request, tmp_dir, t
     after = table.parts()
     assert {part for part in after if after[part] != before[part]} == {part for part in before if before[part]["note"] == last}
     assert counted(table.read()) == want
+
+
+def test_a_longer_series_of_runs_adds_one_job_for_each(spark, sf001, tmp_dir):
+    spark.sparkContext.setJobGroup("lake-runs", "daily runs")
+    customer_lake_daily_refresh(spark, sf001, f"{tmp_dir}/lake")
+    spark.sparkContext.setJobGroup("other", "other")
+    notes = spark.read.parquet(f"{tmp_dir}/lake/log").select("note").distinct().count()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("lake-runs")
+    assert notes > 5 and notes < len(jobs) < notes + 40
+
+
+def test_changes_in_turn_take_effect_one_by_one(spark, tmp_dir):
+    table = PartedTable(spark, f"{tmp_dir}/t")
+    rows = spark.sql("SELECT * FROM VALUES (0, 'a'), (0, 'b'), (1, 'b'), (1, 'b') AS t(turn, part)")
+    turns = table.replace_in_turn(rows, F.col("part"), F.col("turn"), [("ab", "first"), ("bc", "second")])
+    assert next(turns) == 0 and table.read() is None
+    assert next(turns) == 1 and counted(table.read()) == Counter({(0, "a"): 1, (0, "b"): 1})
+    assert next(turns, None) is None and counted(table.read()) == Counter({(0, "a"): 1, (1, "b"): 2})
+    assert {part: row["n_rows"] for part, row in table.parts().items()} == {"a": 1, "b": 2, "c": 0}
