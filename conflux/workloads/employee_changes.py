@@ -31,7 +31,7 @@ def pay_periods(spark: SparkSession, tables_dir: str, ranges: int | None = None)
         positions(changes, ["employee_id", "field"], "valid_from", "change_id", following={"valid_to": "valid_from"}, ranges=ranges)
         .select("employee_id", "field", "change_id", "value", "valid_from", "valid_to")
     )
-    pairs = overlapping(periods.where("field = 'salary'"), periods.where("field = 'department'"), ["employee_id"])
+    pairs = overlapping(periods.where("field = 'salary'"), periods.where("field = 'department'"), ["employee_id"], ranges=ranges)
     return pairs.select(
         F.col("left.change_id").alias("salary_change_id"), F.col("right.change_id").alias("department_change_id"), "left.employee_id",
         F.greatest("left.valid_from", "right.valid_from").alias("valid_from"), F.least("left.valid_to", "right.valid_to").alias("valid_to"),
