@@ -1,9 +1,11 @@
 """Every kind of sink returns the rows it was given, compared with the tables as DuckDB reads them."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
+from conflux.sinks.writers import write_sink
 from conflux.workloads import roundtrips
 from tests.crosscheck import assert_same, duckdb_rows, norm
 
@@ -34,3 +36,8 @@ def test_copies_of_one_result_agree(spark, odd):
     assert copies["csv"] == copies["json"] == copies["parquet"] and max(copies["csv"].values()) == 1
     _, rows = duckdb_rows(odd, "SELECT record_id, employee_id, name, email, department FROM employee_raw")
     assert Counter(row[1:] for row in copies["csv"]) == Counter(rows)
+
+
+def test_delimited_files_are_compressed(spark, tmp_dir):
+    write_sink(spark.range(1000).selectExpr("repeat('a', 100) AS text"), roundtrips.lossless_csv_sink(f"{tmp_dir}/t"))
+    assert 0 < sum(path.stat().st_size for path in Path(f"{tmp_dir}/t").glob("part-*")) < 10_000
