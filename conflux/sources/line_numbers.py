@@ -40,4 +40,5 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = placed.groupBy("path", "split").agg(F.max("place").alias("n")).select(
         "path", "split", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
-    return placed.join(splits, ["path", "split"]).select("path", (F.col("before") + F.col("place")).alias("line_no"), F.col("value").alias("line"))
+    # Stored, so that its true size is known: there are few splits, and the lines need no shuffle to meet them.
+    return placed.join(materialise(splits), ["path", "split"]).select("path", (F.col("before") + F.col("place")).alias("line_no"), F.col("value").alias("line"))

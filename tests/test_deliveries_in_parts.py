@@ -26,6 +26,12 @@ def test_lines_are_numbered_whatever_the_splits(spark, tmp_path, monkeypatch, sp
     assert got == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
 
 
+def test_numbering_lines_shuffles_none(spark, tmp_path):
+    (tmp_path / "lines").write_text("a\nb\n" * 50, encoding="utf-8")
+    plan = numbered_lines(spark, f"file://{tmp_path}")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_faulty_lines_name_their_fields(spark, odd):
     # Change objects made up for the test.
     cases = [
