@@ -9,14 +9,13 @@ is then verified on the whole sets.
 
 A document shows 96 cells to its band, and 96 to the next one if a partner may be that large. At a
 similarity of exactly 0.75 a cell agrees, and is not empty, with a probability above 0.4. Linked documents
-agree in fewer than 10 cells with a probability below 1e-10, and only then is a link missed. So each may leave
-out its 9 most common cells: two that agree in 10 still meet in the rarest of these. Documents that merely
-share a common passage agree in little more than its cells, and rarely meet. Sets of up to 16 shingles show
-enough single shingles to make a miss impossible, and leave out none.
+agree in fewer than 10 cells with a probability below 1e-10, and only then is a link missed. Sets of up to 16
+shingles show enough single shingles to make a miss impossible.
 
 Documents with equal sets are one node from the start. Before whole sets are compared, candidates must
 pass a bit sketch with one parity bit per place, whose Hamming distance bounds the symmetric difference
-from below as well. Where many nodes share a cell, each is first compared with one leader, on whole sets.
+from below as well. Where many nodes share a cell, they meet in their rarest shingles instead, so documents that
+merely share a common passage rarely meet. Each is first compared with one leader, on whole sets.
 Nodes that are linked by then need no further comparison among themselves. All others meet in blocks of
 bounded size, spread over many tasks. A block compares whole sets itself and gives only links that join
 two groups, so it never gives more links than it has nodes.
@@ -181,12 +180,28 @@ def candidates(described: DataFrame) -> DataFrame:
     )
 
 
-def without_common(wide: DataFrame) -> DataFrame:
-    """Nodes (node, cell, n) of shared cells without the most common cells of each node, which no link needs."""
-    counted = wide.join(wide.groupBy("cell").agg(F.count("*").alias("nodes")), "cell")
+def rare_shingles(shared: DataFrame, described: DataFrame, documents: DataFrame) -> DataFrame:
+    """Nodes (node, cell, n) of widely shared cells by those of their shingles in which linked nodes meet.
+
+    With all shingles in one order, rarest first, linked sets share one of the first quarter and one more of each. So
+    these take the place of the cells, except shingles that no other node has.
+    """
+    wanted = shared.groupBy("node").agg(F.count("*").alias("cells"), F.min("n").alias("n")).where(f"n <= {TINY} or cells >= {AGREEING}")
+    sets = stored(whole_sets(wanted.select("node"), described, documents), "shared-sets")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, found in zip(*batch.columns, strict=True):
+                cell = np.frombuffer(found.as_buffer(), np.int64)
+                columns = [np.full(len(cell), node.as_py()), cell, np.full(len(cell), len(cell))]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["node", "cell", "n"])
+
+    shown = sets.mapInArrow(each, "node bigint, cell bigint, n bigint")
+    counted = shown.groupBy("cell").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    # Repeated rows of a document give its set again, which takes no further rank.
     order = Window.partitionBy("node").orderBy(F.desc("nodes"), "cell")
-    ranked = counted.withColumn("rank", F.row_number().over(order))
-    return ranked.where((F.col("n") <= TINY) | (F.col("rank") >= AGREEING)).select("node", "cell", "n")
+    ranked = shown.join(stored(counted, "shared-shingles"), "cell").withColumn("rank", F.dense_rank().over(order))
+    return ranked.where("rank >= n - n div 4").select("node", "cell", "n").distinct()
 
 
 def agreeing(narrow: DataFrame, wide: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -423,7 +438,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     met = stored(candidates(described), "candidates")
     shared = met.where("a is null").select(F.col("b").alias("node"), "cell", "n")
     narrow = plausible(stored(agreeing(met.where("a is not null"), shared, sketches), "agreeing"), sketches)
-    wide = stored(without_common(shared), "shared-cells")
+    wide = stored(rare_shingles(shared, described, documents), "shared-cells")
     links, trees = leader_links(wide, sketches, described, documents)
     joining = joining_links(stored(undecided(wide, trees, sketches), "undecided"), described, documents)
     links = links.union(joining).union(verified(stored(narrow, "pairs"), described, documents))

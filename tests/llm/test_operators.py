@@ -104,6 +104,16 @@ def near_groups(texts):
     return [(len(found), least) for found, least in zip(sets, low, strict=True)]
 
 
+def test_documents_that_share_a_passage_do_not_meet(spark, monkeypatch):
+    dice = random.Random(8)
+    passage = " ".join(f"common{i}" for i in range(30))
+    texts = [f"{passage} {' '.join(str(dice.random()) for _ in range(50))}" for _ in range(60)]
+    met, in_blocks = [], parity_join.in_blocks
+    monkeypatch.setattr(parity_join, "in_blocks", lambda wide, trees: met.append(wide.count()) or in_blocks(wide, trees))
+    found = parity_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert met == [0] and all(row.component_id == row.doc_id for row in found)
+
+
 def test_near_duplicates_by_brute_force(spark):
     dice = random.Random(3)
     texts = ["", None, "one two", "One  two", "one two three"]
